@@ -44,17 +44,21 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # --- catalog builders over DataFrames -------------------------------------------------
 
 
-def catalog(chart: DataFrame, ref_km: DataFrame, combine=R.weighted(R.TOTAL_WEIGHTS),
-            distance=R.nearest_distance, decay=None) -> DataFrame:
+def catalog_from_song_region(song_region: DataFrame, ref_km: DataFrame, combine=R.weighted(R.TOTAL_WEIGHTS),
+                             distance=R.nearest_distance, decay=R.exp_decay) -> DataFrame:
+    """(ref_country, artist, song, ranking) from the (song, region) aggregate of a chart."""
+    signals = R.popularity_signals(song_region)
+    dist = R.distance_signal(distance(song_region, ref_km), decay)
+    return R.blend(signals, dist, combine)
+
+
+def catalog(chart: DataFrame, ref_km: DataFrame, **kw) -> DataFrame:
     """(ref_country, artist, song, ranking) for every reference market in ``ref_km``.
 
     ``chart`` is the cleaned chart, ``ref_km`` (ref_country, region, km) the
     distances from each reference market.
     """
-    sr = song_region_totals(chart)
-    signals = R.popularity_signals(sr)
-    dist = R.distance_signal(distance(sr, ref_km)) if decay is None else R.distance_signal(distance(sr, ref_km), decay)
-    return R.blend(signals, dist, combine)
+    return catalog_from_song_region(song_region_totals(chart), ref_km, **kw)
 
 
 def country_catalog(chart: DataFrame, markets: DataFrame, country: str, **kw) -> DataFrame:

@@ -117,34 +117,48 @@ def search_across_countries(spark: SparkSession, data_dir: str, query: str = DEF
     return ranked_hits(song_index(chart), req, cats, k).select("ref_country", *HIT_COLUMNS)
 
 
-def answer_searches(index: S.SearchIndex, searches: DataFrame, chart: DataFrame, markets: DataFrame,
+def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFrame,
                     plain_k: int = PLAIN_K, ranked_k: int = RANKED_K) -> DataFrame:
     """(query_id, rank, artist, song, score) for a log of searches (query_id, ref_country, query).
 
     Repeated query ids are one search; blank or null queries give no rows. A
     search without a market is answered by relevance alone, one with a market
-    by relevance times that market's ranking. Identical searches are answered
-    once and fanned back out to their ids.
+    by relevance times that market's ranking from ``catalogs`` (ref_country,
+    artist, song, ranking); a market without a catalog gives no rows. Identical
+    searches are answered once and fanned back out to their ids.
     """
     s = (searches.dropDuplicates(["query_id"])
          .select("query_id", "ref_country", S.query_key("query").alias("q_key"))
          .filter(F.col("q_key").isNotNull()))
     plain = plain_hits(index, s.filter(F.col("ref_country").isNull()), plain_k) \
         .withColumn("ref_country", F.lit(None).cast("string"))
-    ranked_req = s.filter(F.col("ref_country").isNotNull())
-    cats = all_country_catalogs(chart, markets, ranked_req.select(F.col("ref_country").alias("region")))
-    ranked = ranked_hits(index, ranked_req, cats, ranked_k)
+    ranked = ranked_hits(index, s.filter(F.col("ref_country").isNotNull()), catalogs, ranked_k)
     hits = plain.select("q_key", "ref_country", *HIT_COLUMNS).unionByName(
         ranked.select("q_key", "ref_country", *HIT_COLUMNS))
     joined = s.join(hits, (s.q_key == hits.q_key) & s.ref_country.eqNullSafe(hits.ref_country))
     return joined.select(s.query_id, hits.rank, hits.artist, hits.song, hits.score)
 
 
+def asked_catalogs(chart: DataFrame, markets: DataFrame, searches: DataFrame) -> DataFrame:
+    """Catalogs of the markets that some search asks for, built in one job."""
+    asked = searches.filter(F.col("ref_country").isNotNull()).select(F.col("ref_country").alias("region"))
+    return all_country_catalogs(chart, markets, asked)
+
+
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search answered in one job, plain or boosted by the asker's market."""
     chart, markets = _inputs(spark, data_dir)
     log = read_table(spark, data_dir, "search_log")
-    return answer_searches(song_index(chart), log, chart, markets)
+    return answer_searches(song_index(chart), log, asked_catalogs(chart, markets, log))
+
+
+def answer_searches_with(spark: SparkSession, chart: DataFrame, markets: DataFrame, work_dir: str):
+    """Stores the song index and every market's catalog once; returns a function answering a batch of searches."""
+    write_index(song_index(chart), f"{work_dir}/index")
+    all_country_catalogs(chart, markets).write.mode("overwrite").parquet(f"{work_dir}/catalogs")
+    index = read_index(spark, f"{work_dir}/index")
+    catalogs = spark.read.parquet(f"{work_dir}/catalogs")
+    return lambda batch: answer_searches(index, batch, catalogs)
 
 
 def explain_hits(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,
