@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartrank.functions.scalars import haversine_km, parse_decimal
 from chartrank.operators.common import checked_broadcast, top_k_per_group
 from chartrank.operators.geo import charted_regions, market_points, pair_distances, reference_markets
-from chartrank.plans.ranking import CATALOG_ORDER, all_country_catalogs
+from chartrank.plans.ranking import catalog_order, all_country_catalogs
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.tables import market_chart, read_table
 
@@ -81,7 +81,7 @@ def country_top_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """For each pair of ranked markets: their distance and how many top-``k`` songs they share."""
     chart = market_chart(spark, data_dir)
     markets = read_table(spark, data_dir, "markets")
-    tops = top_k_per_group(all_country_catalogs(chart, markets), ["ref_country"], CATALOG_ORDER, k) \
+    tops = top_k_per_group(all_country_catalogs(chart, markets), ["ref_country"], catalog_order(), k) \
         .select("ref_country", "artist", "song")
     a = tops.select(F.col("ref_country").alias("market_a"), "artist", "song")
     b = tops.select(F.col("ref_country").alias("market_b"), "artist", "song")

@@ -86,11 +86,15 @@ def ingest_chart_files(spark: SparkSession, data_dir: str, chart_dir: str | None
 
 
 def latest_chart_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per (region, date, position): the latest loaded version; written as a table."""
+    """One row per (region, date, position): the latest loaded version; written as a table.
+
+    Among rows loaded at the same time the one with the most streams wins, then
+    the smallest artist, title and link, so the choice never depends on row order.
+    """
     chart = chart_rows(spark, data_dir).filter(F.col("position").isNotNull())
     w = Window.partitionBy("region", "date", "position").orderBy(
         F.col("loaded_at").desc(), F.col("streams").desc_nulls_last(),
-        F.col("artist").asc_nulls_first(), F.col("track_name").asc_nulls_first())
+        F.col("artist").asc_nulls_first(), F.col("track_name").asc_nulls_first(), F.col("url").asc_nulls_first())
     out = (chart.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
            .select("region", "date", "position", "track_name", "artist", "streams", "url", "loaded_at"))
     path = out_dir or job_dir(spark, "chart", "latest")

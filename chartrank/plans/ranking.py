@@ -18,7 +18,7 @@ from chartrank.functions.scalars import CHART_SIZE, linear_decay, parse_decimal
 from chartrank.operators import ranking as R
 from chartrank.operators.chart import SONG, song_region_totals, song_totals
 from chartrank.operators.common import attach_totals, score_order, top_k_per_group
-from chartrank.operators.geo import distances_from, reference_distances, reference_markets
+from chartrank.operators.geo import distances_from, market_points, reference_distances, reference_markets
 from chartrank.session import job_dir
 from chartrank.sources.tables import market_chart, read_table
 from chartrank.sources.text import read_partition, write_partitioned, write_tsv
@@ -33,8 +33,14 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("ref_country", T.StringType()),
 ])
 
-SONG_ORDER = score_order("ranking", ("artist", "track_name"))
-CATALOG_ORDER = score_order("ranking", ("artist", "song"))
+def song_order():
+    """Ranking descending with NULLs last, then artist and title ascending."""
+    return score_order("ranking", ("artist", "track_name"))
+
+
+def catalog_order():
+    """Ranking descending with NULLs last, then artist and song ascending."""
+    return score_order("ranking", ("artist", "song"))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,14 +76,16 @@ def all_country_catalogs(chart: DataFrame, markets: DataFrame, countries: Sequen
                          **kw) -> DataFrame:
     """Catalogs of many markets in one job: P and S are shared, only D depends on the market.
 
-    ``countries`` defaults to every charted market with coordinates; a list or a
-    DataFrame with a ``region`` column restricts it.
+    ``countries`` defaults to every charted market with coordinates. A list, or a
+    DataFrame with a ``region`` column, names the markets instead; each named
+    market with coordinates gets the catalog ``country_catalog`` would give it.
     """
-    refs = reference_markets(chart, markets)
-    if isinstance(countries, DataFrame):
-        refs = refs.join(countries.select("region").distinct(), "region", "left_semi")
-    elif countries is not None:
-        refs = refs.filter(F.col("region").isin(list(countries)))
+    if countries is None:
+        refs = reference_markets(chart, markets)
+    else:
+        named = (countries.select("region") if isinstance(countries, DataFrame)
+                 else markets.sparkSession.createDataFrame([(c,) for c in countries], "region string"))
+        refs = market_points(markets).select("region").join(named.distinct(), "region", "left_semi")
     return catalog(chart, reference_distances(refs, markets), **kw)
 
 
@@ -88,7 +96,7 @@ def position_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Position signal per song: ``(200 - mean position) / sum of mean positions``; stored as TSV."""
     chart = market_chart(spark, data_dir)
     out = (R.popularity_signals(song_region_totals(chart))
-           .select(*SONG, F.col("P").alias("ranking")).orderBy(*SONG_ORDER))
+           .select(*SONG, F.col("P").alias("ranking")).orderBy(*song_order()))
     write_tsv(out, out_dir or job_dir(spark, "scores", "position"))
     return out
 
@@ -97,7 +105,7 @@ def stream_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Stream signal per song: mean streams per chart row as a share of all songs' means; stored as TSV."""
     chart = market_chart(spark, data_dir)
     out = (R.popularity_signals(song_region_totals(chart))
-           .select(*SONG, F.col("S").alias("ranking")).orderBy(*SONG_ORDER))
+           .select(*SONG, F.col("S").alias("ranking")).orderBy(*song_order()))
     write_tsv(out, out_dir or job_dir(spark, "scores", "streams"))
     return out
 
@@ -106,7 +114,7 @@ def _distance_job(spark, data_dir, country, distance, decay, out_kind, out_dir):
     chart, markets = _inputs(spark, data_dir)
     sr = song_region_totals(chart)
     sig = R.distance_signal(distance(sr, distances_from(markets, country)), decay)
-    out = sig.select(*SONG, F.col("D").alias("ranking")).orderBy(*SONG_ORDER)
+    out = sig.select(*SONG, F.col("D").alias("ranking")).orderBy(*song_order())
     if out_kind:
         write_tsv(out, out_dir or job_dir(spark, "scores", out_kind, country))
     return out
@@ -138,7 +146,7 @@ def nearest_charted_distance(spark: SparkSession, data_dir: str, country: str =
 def normalized_position_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position signal normalised to sum to 1: ``(200 - m) / sum(200 - m)``."""
     chart = market_chart(spark, data_dir)
-    return R.normalized_position_signal(song_region_totals(chart)).orderBy(*SONG_ORDER)
+    return R.normalized_position_signal(song_region_totals(chart)).orderBy(*song_order())
 
 
 def _points_per_song(chart: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
@@ -155,7 +163,7 @@ def persistence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     span = songs.agg((F.datediff(F.max("last_date"), F.min("first_date")) + 1).alias("span"))
     return (attach_totals(songs, span)
             .select(*SONG, F.try_divide(F.col("points"), F.col("span").cast("double")).alias("ranking"))
-            .orderBy(*SONG_ORDER))
+            .orderBy(*song_order()))
 
 
 def persistence_ranking_by_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +172,7 @@ def persistence_ranking_by_peak(spark: SparkSession, data_dir: str) -> DataFrame
     peak = songs.agg(F.max("n_rows").alias("peak"))
     return (attach_totals(songs, peak)
             .select(*SONG, F.try_divide(F.col("points"), F.col("peak").cast("double")).alias("ranking"))
-            .orderBy(*SONG_ORDER))
+            .orderBy(*song_order()))
 
 
 # --- blends -----------------------------------------------------------------------------
@@ -174,7 +182,7 @@ def total_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COU
                   out_dir: str | None = None) -> DataFrame:
     """``0.1 P + 0.2 S + 0.7 D`` per song for a market; stored as TSV under a folder named by the market."""
     chart, markets = _inputs(spark, data_dir)
-    out = country_catalog(chart, markets, country).select("artist", "song", "ranking").orderBy(*CATALOG_ORDER)
+    out = country_catalog(chart, markets, country).select("artist", "song", "ranking").orderBy(*catalog_order())
     write_tsv(out, out_dir or job_dir(spark, "scores", "total", country))
     return out
 
@@ -183,13 +191,13 @@ def equal_weight_ranking(spark: SparkSession, data_dir: str, country: str = DEFA
     """``(P + S + D) / 3``: the equal blend."""
     chart, markets = _inputs(spark, data_dir)
     return (country_catalog(chart, markets, country, combine=R.equal_blend)
-            .select("artist", "song", "ranking").orderBy(*CATALOG_ORDER))
+            .select("artist", "song", "ranking").orderBy(*catalog_order()))
 
 
 def popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """``0.3 P + 0.7 S``: popularity without geography."""
     chart = market_chart(spark, data_dir)
-    return R.popularity_blend(R.popularity_signals(song_region_totals(chart))).orderBy(*CATALOG_ORDER)
+    return R.popularity_blend(R.popularity_signals(song_region_totals(chart))).orderBy(*catalog_order())
 
 
 def ranked_catalog(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
@@ -209,7 +217,7 @@ def ranked_catalog(spark: SparkSession, data_dir: str, country: str = DEFAULT_CO
 def read_catalog(spark: SparkSession, path: str, country: str) -> DataFrame:
     """One market's stored catalog, best first."""
     return (read_partition(spark, path, "ref_country", country, CATALOG_SCHEMA)
-            .select("ref_country", "artist", "song", "ranking").orderBy(*CATALOG_ORDER))
+            .select("ref_country", "artist", "song", "ranking").orderBy(*catalog_order()))
 
 
 def rank_all_countries(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
@@ -226,7 +234,7 @@ def top_by_country(spark: SparkSession, data_dir: str, countries: Sequence[str]
     """The ``k`` best songs of each listed market, in one job."""
     chart, markets = _inputs(spark, data_dir)
     cat = all_country_catalogs(chart, markets, countries)
-    return (top_k_per_group(cat, ["ref_country"], CATALOG_ORDER, k)
+    return (top_k_per_group(cat, ["ref_country"], catalog_order(), k)
             .select("ref_country", "rank", "artist", "song", "ranking"))
 
 
