@@ -49,3 +49,17 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     head = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return head.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the session's checkpoint folder and returns a frame over the written copy.
+
+    For an aggregate that several branches of one plan read (for example the
+    rows and the normalising totals): Catalyst prunes each branch differently, so
+    without this each branch would scan and shuffle the chart again. The copy
+    also cuts the lineage, so a lost executor recomputes from it, not from the
+    raw chart.
+    """
+    from chartrank.session import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import CHART_SIZE, exp_decay, position_score, share_of_total
-from chartrank.operators.chart import SONG, song_totals
+from chartrank.operators.chart import SONG, song_totals, with_song_identity
 from chartrank.operators.common import attach_totals
 
 # Weights of position, streams and distance in the total ranking.
@@ -35,6 +35,53 @@ TOTAL_WEIGHTS = (0.1, 0.2, 0.7)
 POPULARITY_WEIGHTS = (0.3, 0.7)
 
 
+def song_distance_totals(chart: DataFrame, km: DataFrame) -> DataFrame:
+    """One pass over the chart for one reference market: per song, the position and
+    stream sums and counts with the nearest (``d``) and mean (``d_mean``) km.
+
+    ``km`` is (region, km) from the reference market, at most one row per market,
+    so it is broadcast and the chart is shuffled once, already aggregated to songs.
+    """
+    return (with_song_identity(chart).join(F.broadcast(km.select("region", "km")), "region", "left")
+            .groupBy(*SONG)
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum("position").alias("pos_sum"), F.count("position").alias("pos_n"),
+                 F.sum("streams").alias("str_sum"), F.count("streams").alias("str_n"),
+                 F.min("km").alias("d"), F.avg("km").alias("d_mean")))
+
+
+def country_signals(songs: DataFrame, decay: Callable[[Column], Column] = exp_decay,
+                    distance: str = "d", chart_size: int = CHART_SIZE) -> DataFrame:
+    """(artist, track_name, P, S, D, d, pos_total, str_total, e_total) from ``song_distance_totals``.
+
+    All three normalising sums come from one one-row aggregate over the same
+    song table, so Spark reads that table's shuffle output for both the rows
+    and the sums. D is NULL for songs without a distance.
+    """
+    songs = (songs.withColumn("mean_position", F.when(F.col("pos_n") > 0, F.col("pos_sum") / F.col("pos_n")))
+             .withColumn("mean_streams", F.when(F.col("str_n") > 0, F.col("str_sum") / F.col("str_n")))
+             .withColumn("d", F.col(distance))
+             .withColumn("e", decay(F.col("d"))))
+    totals = songs.agg(F.sum("mean_position").alias("pos_total"), F.sum("mean_streams").alias("str_total"),
+                       F.sum("e").alias("e_total"))
+    return (attach_totals(songs, totals)
+            .withColumn("P", position_score(F.col("mean_position"), F.col("pos_total"), chart_size))
+            .withColumn("S", share_of_total(F.col("mean_streams"), F.col("str_total")))
+            .withColumn("D", F.when(F.col("d").isNotNull(), share_of_total(F.col("e"), F.col("e_total")))))
+
+
+def country_blend(signals: DataFrame, ref_country: str,
+                  combine: Callable[..., Column] | None = None) -> DataFrame:
+    """(ref_country, artist, song, ranking) for songs with artist, title and a distance."""
+    combine = combine or weighted(TOTAL_WEIGHTS)
+    # One condition that reads the distance: Spark keeps it above the song aggregate,
+    # so the rows and the totals share one scan and one shuffle of the chart.
+    ranked = F.when(F.col("d").isNotNull(), F.col("artist").isNotNull() & F.col("track_name").isNotNull())
+    return (signals.filter(F.coalesce(ranked, F.lit(False)))
+            .select(F.lit(ref_country).alias("ref_country"), "artist", F.col("track_name").alias("song"),
+                    combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking")))
+
+
 def popularity_signals(song_region: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """(artist, track_name, mean_position, mean_streams, P, S, pos_total, str_total) for every song."""
     songs = song_totals(song_region)

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from chartrank.functions.scalars import CHART_SIZE, linear_decay, parse_decimal
 from chartrank.operators import ranking as R
-from chartrank.operators.chart import SONG, song_region_totals, song_totals
-from chartrank.operators.common import attach_totals, score_order, top_k_per_group
+from chartrank.operators.chart import SONG, song_region_totals, with_song_identity
+from chartrank.operators.common import attach_totals, materialize, score_order, top_k_per_group
 from chartrank.operators.geo import distances_from, market_points, reference_distances, reference_markets
 from chartrank.session import job_dir
 from chartrank.sources.tables import market_chart, read_table
@@ -64,12 +64,20 @@ def catalog(chart: DataFrame, ref_km: DataFrame, **kw) -> DataFrame:
     ``chart`` is the cleaned chart, ``ref_km`` (ref_country, region, km) the
     distances from each reference market.
     """
-    return catalog_from_song_region(song_region_totals(chart), ref_km, **kw)
+    return catalog_from_song_region(materialize(song_region_totals(chart)), ref_km, **kw)
 
 
-def country_catalog(chart: DataFrame, markets: DataFrame, country: str, **kw) -> DataFrame:
+def country_signals(chart: DataFrame, km: DataFrame, **kw) -> DataFrame:
+    """Per song: P, S and (for songs with a distance) D for one reference market.
+
+    ``km`` is (region, km) from that market; the chart is read and shuffled once.
+    """
+    return R.country_signals(R.song_distance_totals(chart, km), **kw)
+
+
+def country_catalog(chart: DataFrame, markets: DataFrame, country: str, combine=None) -> DataFrame:
     """The catalog of one reference market; empty when the market is unknown or lacks coordinates."""
-    return catalog(chart, distances_from(markets, country), **kw)
+    return R.country_blend(country_signals(chart, distances_from(markets, country)), country, combine)
 
 
 def all_country_catalogs(chart: DataFrame, markets: DataFrame, countries: Sequence[str] | DataFrame | None = None,
@@ -112,9 +120,8 @@ def stream_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def _distance_job(spark, data_dir, country, distance, decay, out_kind, out_dir):
     chart, markets = _inputs(spark, data_dir)
-    sr = song_region_totals(chart)
-    sig = R.distance_signal(distance(sr, distances_from(markets, country)), decay)
-    out = sig.select(*SONG, F.col("D").alias("ranking")).orderBy(*song_order())
+    sig = country_signals(chart, distances_from(markets, country), decay=decay, distance=distance)
+    out = sig.filter(F.col("d").isNotNull()).select(*SONG, F.col("D").alias("ranking")).orderBy(*song_order())
     if out_kind:
         write_tsv(out, out_dir or job_dir(spark, "scores", out_kind, country))
     return out
@@ -123,24 +130,26 @@ def _distance_job(spark, data_dir, country, distance, decay, out_kind, out_dir):
 def distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
                      out_dir: str | None = None) -> DataFrame:
     """Distance signal for a market: exp(-km to the nearest charted market / 2000), as a share; stored per market."""
-    return _distance_job(spark, data_dir, country, R.nearest_distance, R.exp_decay, "distance", out_dir)
+    return _distance_job(spark, data_dir, country, "d", R.exp_decay, "distance", out_dir)
 
 
 def mean_distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Distance signal variant: decay of the mean km over the song's chart rows."""
-    return _distance_job(spark, data_dir, country, R.mean_distance, R.exp_decay, None, None)
+    return _distance_job(spark, data_dir, country, "d_mean", R.exp_decay, None, None)
 
 
 def linear_distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Distance signal variant: ``max(0, 1 - d / 20015)`` instead of the exponential decay."""
-    return _distance_job(spark, data_dir, country, R.nearest_distance, linear_decay, None, None)
+    return _distance_job(spark, data_dir, country, "d", linear_decay, None, None)
 
 
 def nearest_charted_distance(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """km from a market to the nearest market where each song charted."""
     chart, markets = _inputs(spark, data_dir)
-    d = R.nearest_distance(song_region_totals(chart), distances_from(markets, country))
-    return d.select(*SONG, F.col("d").alias("km"))
+    km = distances_from(markets, country)
+    d = (with_song_identity(chart).join(F.broadcast(km.select("region", "km")), "region")
+         .groupBy(*SONG).agg(F.min("km").alias("km")))
+    return d.filter(F.col("km").isNotNull())
 
 
 def normalized_position_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +159,6 @@ def normalized_position_ranking(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _points_per_song(chart: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
-    from chartrank.operators.chart import with_song_identity
     return (with_song_identity(chart).groupBy(*SONG)
             .agg(F.coalesce(F.sum(F.lit(float(chart_size)) - F.col("position")), F.lit(0.0)).alias("points"),
                  F.count(F.lit(1)).alias("n_rows"),
@@ -190,7 +198,7 @@ def total_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COU
 def equal_weight_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """``(P + S + D) / 3``: the equal blend."""
     chart, markets = _inputs(spark, data_dir)
-    return (country_catalog(chart, markets, country, combine=R.equal_blend)
+    return (country_catalog(chart, markets, country, R.equal_blend)
             .select("artist", "song", "ranking").orderBy(*catalog_order()))
 
 
@@ -242,25 +250,24 @@ def rank_with_stored_matrix(spark: SparkSession, data_dir: str, country: str = D
     """Total ranking with distances taken from the stored distance matrix instead of centroids."""
     chart = market_chart(spark, data_dir)
     pairs = read_table(spark, data_dir, "distance_pairs")
-    ref_km = (pairs.filter(F.col("country1") == country)
-              .select(F.col("country1").alias("ref_country"), F.col("country2").alias("region"),
-                      parse_decimal("distance").alias("km"))
-              .filter(F.col("km").isNotNull()))
-    # One origin's slice: at most one row per stored pair of that origin.
-    return catalog(chart, F.broadcast(ref_km)).select("ref_country", "artist", "song", "ranking")
+    # One origin's slice, folded to one distance per destination (the minimum, as the ranking takes).
+    km = (pairs.filter(F.col("country1") == country)
+          .select(F.col("country2").alias("region"), parse_decimal("distance").alias("km"))
+          .filter(F.col("km").isNotNull())
+          .groupBy("region").agg(F.min("km").alias("km")))
+    return R.country_blend(country_signals(chart, km), country).select("ref_country", "artist", "song", "ranking")
 
 
 def ranking_denominators(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """The three normalising sums behind a market's ranking, with song and ranked-song counts."""
     chart, markets = _inputs(spark, data_dir)
-    sr = song_region_totals(chart)
-    signals = R.popularity_signals(sr)
-    dist = R.distance_signal(R.nearest_distance(sr, distances_from(markets, country)))
-    ranked = R.blend(signals, dist)
-    pop = signals.agg(F.first("pos_total").alias("sum_mean_position"),
-                      F.first("str_total").alias("sum_mean_streams"),
-                      F.count(F.lit(1)).alias("n_songs"))
-    geo = dist.agg(F.first("e_total").alias("sum_exp_distance"), F.count(F.lit(1)).alias("n_dist"))
-    n_ranked = ranked.agg(F.count(F.lit(1)).alias("n_ranked"))
-    return (pop.crossJoin(geo).crossJoin(n_ranked).filter(F.col("n_dist") > 0)
+    sig = country_signals(chart, distances_from(markets, country))
+    ranked = F.col("artist").isNotNull() & F.col("track_name").isNotNull() & F.col("d").isNotNull()
+    return (sig.agg(F.first("pos_total").alias("sum_mean_position"),
+                    F.first("str_total").alias("sum_mean_streams"),
+                    F.first("e_total").alias("sum_exp_distance"),
+                    F.count(F.lit(1)).alias("n_songs"),
+                    F.count_if(ranked).alias("n_ranked"),
+                    F.count_if(F.col("d").isNotNull()).alias("n_dist"))
+            .filter(F.col("n_dist") > 0)
             .select("sum_mean_position", "sum_mean_streams", "sum_exp_distance", "n_songs", "n_ranked"))

@@ -152,3 +152,13 @@ def test_ranked_search_multiplies_before_the_cut(spark, chart, ref_km, index, co
         assert h.score == pytest.approx(want[(h.artist, h.song)], abs=1e-6)
     scores = [h.score for h in hits]
     assert scores == sorted(scores, reverse=True)
+
+
+@pytest.mark.parametrize("country, d_col, r_col", [("cl", 2, 3), ("de", 4, 5)])
+def test_one_pass_country_signals(chart, ref_km, country, d_col, r_col):
+    km = ref_km.filter(F.col("ref_country") == country).select("region", "km")
+    sig = R.country_signals(R.song_distance_totals(chart, km))
+    got_d = {(r.artist, r.track_name): r.D for r in sig.collect() if r.D is not None}
+    assert got_d == pytest.approx({k: v[d_col] for k, v in EXPECTED.items() if v[d_col] is not None}, abs=1e-9)
+    got_r = {(r.artist, r.song): r.ranking for r in R.country_blend(sig, country).collect()}
+    assert got_r == pytest.approx({k: v[r_col] for k, v in EXPECTED.items() if v[r_col] is not None}, abs=1e-9)
