@@ -37,7 +37,7 @@ POPULARITY_WEIGHTS = (0.3, 0.7)
 
 def song_distance_totals(chart: DataFrame, km: DataFrame) -> DataFrame:
     """One pass over the chart for one reference market: per song, the position and
-    stream sums and counts with the nearest (``d``) and mean (``d_mean``) km.
+    stream sums and counts with the nearest (``dist``) and mean (``dist_mean``) km.
 
     ``km`` is (region, km) from the reference market, at most one row per market,
     so it is broadcast and the chart is shuffled once, already aggregated to songs.
@@ -47,12 +47,12 @@ def song_distance_totals(chart: DataFrame, km: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.sum("position").alias("pos_sum"), F.count("position").alias("pos_n"),
                  F.sum("streams").alias("str_sum"), F.count("streams").alias("str_n"),
-                 F.min("km").alias("d"), F.avg("km").alias("d_mean")))
+                 F.min("km").alias("dist"), F.avg("km").alias("dist_mean")))
 
 
 def country_signals(songs: DataFrame, decay: Callable[[Column], Column] = exp_decay,
-                    distance: str = "d", chart_size: int = CHART_SIZE) -> DataFrame:
-    """(artist, track_name, P, S, D, d, pos_total, str_total, e_total) from ``song_distance_totals``.
+                    distance: str = "dist", chart_size: int = CHART_SIZE) -> DataFrame:
+    """(artist, track_name, P, S, D, dist, pos_total, str_total, e_total) from ``song_distance_totals``.
 
     All three normalising sums come from one one-row aggregate over the same
     song table, so Spark reads that table's shuffle output for both the rows
@@ -60,14 +60,14 @@ def country_signals(songs: DataFrame, decay: Callable[[Column], Column] = exp_de
     """
     songs = (songs.withColumn("mean_position", F.when(F.col("pos_n") > 0, F.col("pos_sum") / F.col("pos_n")))
              .withColumn("mean_streams", F.when(F.col("str_n") > 0, F.col("str_sum") / F.col("str_n")))
-             .withColumn("d", F.col(distance))
-             .withColumn("e", decay(F.col("d"))))
+             .withColumn("dist", F.col(distance))
+             .withColumn("e", decay(F.col("dist"))))
     totals = songs.agg(F.sum("mean_position").alias("pos_total"), F.sum("mean_streams").alias("str_total"),
                        F.sum("e").alias("e_total"))
     return (attach_totals(songs, totals)
             .withColumn("P", position_score(F.col("mean_position"), F.col("pos_total"), chart_size))
             .withColumn("S", share_of_total(F.col("mean_streams"), F.col("str_total")))
-            .withColumn("D", F.when(F.col("d").isNotNull(), share_of_total(F.col("e"), F.col("e_total")))))
+            .withColumn("D", F.when(F.col("dist").isNotNull(), share_of_total(F.col("e"), F.col("e_total")))))
 
 
 def country_blend(signals: DataFrame, ref_country: str,
@@ -76,7 +76,7 @@ def country_blend(signals: DataFrame, ref_country: str,
     combine = combine or weighted(TOTAL_WEIGHTS)
     # One condition that reads the distance: Spark keeps it above the song aggregate,
     # so the rows and the totals share one scan and one shuffle of the chart.
-    ranked = F.when(F.col("d").isNotNull(), F.col("artist").isNotNull() & F.col("track_name").isNotNull())
+    ranked = F.when(F.col("dist").isNotNull(), F.col("artist").isNotNull() & F.col("track_name").isNotNull())
     return (signals.filter(F.coalesce(ranked, F.lit(False)))
             .select(F.lit(ref_country).alias("ref_country"), "artist", F.col("track_name").alias("song"),
                     combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking")))
@@ -100,31 +100,78 @@ def normalized_position_signal(song_region: DataFrame, chart_size: int = CHART_S
 
 
 def nearest_distance(song_region: DataFrame, ref_km: DataFrame) -> DataFrame:
-    """(ref_country, artist, track_name, d): km from each reference market to the song's nearest charted market.
+    """(ref_country, artist, track_name, dist): km from each reference market to the song's nearest charted market.
 
     ``ref_km`` is (ref_country, region, km) over markets with coordinates; rows of
     regions without coordinates drop out of the inner join, so NULL km never counts.
     """
     return (song_region.select(*SONG, "region").join(ref_km, "region")
-            .groupBy("ref_country", *SONG).agg(F.min("km").alias("d")))
+            .groupBy("ref_country", *SONG).agg(F.min("km").alias("dist")))
 
 
 def mean_distance(song_region: DataFrame, ref_km: DataFrame) -> DataFrame:
-    """(ref_country, artist, track_name, d): mean km over the song's chart rows, repeats weighted."""
+    """(ref_country, artist, track_name, dist): mean km over the song's chart rows, repeats weighted."""
     return (song_region.select(*SONG, "region", "n_rows").join(ref_km, "region")
             .groupBy("ref_country", *SONG)
-            .agg((F.sum(F.col("km") * F.col("n_rows")) / F.sum("n_rows")).alias("d")))
+            .agg((F.sum(F.col("km") * F.col("n_rows")) / F.sum("n_rows")).alias("dist")))
 
 
 def distance_signal(distances: DataFrame, decay: Callable[[Column], Column] = exp_decay) -> DataFrame:
-    """(ref_country, artist, track_name, d, e, e_total, D): decayed distance as a share per reference market."""
-    scored = distances.withColumn("e", decay(F.col("d")))
+    """(ref_country, artist, track_name, dist, e, e_total, D): decayed distance as a share per reference market."""
+    scored = distances.withColumn("e", decay(F.col("dist")))
     totals = scored.groupBy("ref_country").agg(F.sum("e").alias("e_total"))
     # One row per reference market: bounded by the markets table.
     return (scored.join(F.broadcast(totals), "ref_country")
             .withColumn("D", share_of_total(F.col("e"), F.col("e_total"))))
 
 
+def song_region_sets(song_region: DataFrame) -> DataFrame:
+    """(artist, track_name, regions): each song with the sorted set of regions where it charted.
+
+    A set holds at most one entry per market, so it is bounded by the markets table.
+    """
+    return song_region.groupBy(*SONG).agg(F.array_sort(F.collect_set("region")).alias("regions"))
+
+
+def set_distance_signal(song_sets: DataFrame, ref_km: DataFrame,
+                        decay: Callable[[Column], Column] = exp_decay) -> DataFrame:
+    """(regions, ref_country, dist, D) for every distinct region set and reference market.
+
+    Songs that charted in the same markets are equally far from every reference
+    market, so distances are worked out once per distinct set (most songs chart
+    in one or a few markets, so sets are far fewer than songs). The per-market
+    sum of ``exp(-d / 2000)`` over songs is the sum over sets weighted by how
+    many songs share each set.
+    """
+    sets = song_sets.groupBy("regions").agg(F.count(F.lit(1)).alias("n_songs"))
+    per_set = (sets.select("regions", "n_songs", F.explode("regions").alias("region"))
+               .join(ref_km, "region")
+               .groupBy("regions", "ref_country")
+               .agg(F.min("km").alias("dist"), F.max("n_songs").alias("n_songs"))
+               .withColumn("e", decay(F.col("dist"))))
+    totals = per_set.groupBy("ref_country").agg(F.sum(F.col("e") * F.col("n_songs")).alias("e_total"))
+    # One row per reference market: bounded by the markets table.
+    return (per_set.join(F.broadcast(totals), "ref_country")
+            .select("regions", "ref_country", "dist", share_of_total(F.col("e"), F.col("e_total")).alias("D")))
+
+
+def multi_market_blend(signals: DataFrame, song_sets: DataFrame, set_signal: DataFrame,
+                       combine: Callable[..., Column] | None = None, songs: DataFrame | None = None) -> DataFrame:
+    """(ref_country, artist, song, ranking) for every song with artist and title and every market with a D.
+
+    ``songs`` (artist, song), when given, limits the output rows to those songs
+    (for example the candidates of a search) without changing any denominator.
+    """
+    combine = combine or weighted(TOTAL_WEIGHTS)
+    per_song = signals.select(*SONG, "P", "S").join(song_sets, SONG)
+    if songs is not None:
+        per_song = per_song.join(songs.select("artist", F.col("song").alias("track_name")).distinct(), SONG,
+                                 "left_semi")
+    return (per_song.join(set_signal, "regions")
+            .select("ref_country", "artist", F.col("track_name").alias("song"),
+                    combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking")))
+
+
 def weighted(weights: tuple[float, ...]) -> Callable[..., Column]:
     """``w1*x1 + w2*x2 + ...``, added left to right; NULL if any term is NULL."""
     def combine(*signals: Column) -> Column:

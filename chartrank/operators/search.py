@@ -136,6 +136,12 @@ def match_scores(index: SearchIndex, queries: DataFrame, key_col: str = "q_key")
     return relevance(index, score_parts(index, qterms, key_col), key_col)
 
 
+def candidates(index: SearchIndex, queries: DataFrame, key_col: str = "q_key") -> DataFrame:
+    """Distinct documents holding any term of any query: the only ones a search can return."""
+    terms = query_terms(queries, key_col).select("term").distinct()
+    return index.postings.join(terms, "term", "left_semi").select(*index.id_cols).distinct()
+
+
 def single_query(spark, query: str) -> DataFrame:
     """A one-row frame holding the key of one query string."""
     return spark.createDataFrame([(query,)], "query string").select(query_key("query").alias("q_key"))

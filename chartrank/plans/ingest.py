@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import parse_decimal
 from chartrank.operators import cleaning as C
-from chartrank.session import job_dir
+from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.catalog import load_catalog
-from chartrank.sources.tables import CHART_COLUMNS, chart_rows, read_table
+from chartrank.sources.tables import CHART_COLUMNS, CHART_SCHEMA, chart_rows, read_table
 from chartrank.sources.text import write_lines, write_tsv
 
 log = logging.getLogger(__name__)
@@ -65,24 +66,48 @@ def raw_lines_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lines(chart: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged chart, quarantined lines) for delivered lines over an existing chart."""
+    """(merged chart, quarantined lines) for delivered lines over an existing chart, as one lazy plan."""
     valid, bad = C.split_parsed(C.parse_chart_lines(lines))
     return C.merge_deliveries(chart, C.latest_deliveries(valid)), bad
 
 
+def merge_into_chart_table(spark: SparkSession, chart_dir: str, lines: DataFrame, work: str) -> DataFrame:
+    """Merges delivered lines into the chart table at ``chart_dir`` (partitioned by date).
+
+    Only the date partitions that a delivery touches are rewritten: the winning
+    files' rows and the untouched markets of those days are staged under
+    ``work`` first (so the table is never read and overwritten by one job), then
+    swapped in with a dynamic partition overwrite. Rerunning with the same lines
+    rewrites the same partitions with the same rows. Returns the quarantined lines.
+    """
+    valid, bad = C.split_parsed(C.parse_chart_lines(lines))
+    C.latest_deliveries(valid).write.mode("overwrite").parquet(f"{work}/winners")
+    winners = spark.read.schema(CHART_SCHEMA).parquet(f"{work}/winners")
+    touched = winners.select("date").distinct()
+    current = spark.read.schema(CHART_SCHEMA).parquet(chart_dir).join(touched, "date", "left_semi")
+    C.merge_deliveries(current, winners).write.mode("overwrite").parquet(f"{work}/merged")
+    (spark.read.schema(CHART_SCHEMA).parquet(f"{work}/merged")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(chart_dir))
+    return bad
+
+
 def ingest_chart_files(spark: SparkSession, data_dir: str, chart_dir: str | None = None,
                        quarantine_dir: str | None = None) -> DataFrame:
     """Parses delivered chart files, quarantines bad lines and merges each delivered market-day.
 
-    The merged chart is written as a new table (replacing ``chart_dir``) and read
-    back, so a rerun after a stop leaves the same table.
+    The chart table lives at ``chart_dir``, partitioned by date; it is created
+    from ``chart_rows`` when absent, and each run rewrites only the days its
+    deliveries touch. Without ``chart_dir`` a new table is made for the run.
     """
-    merged, bad = ingest_lines(chart_rows(spark, data_dir), read_table(spark, data_dir, "chart_lines"))
-    qpath = quarantine_dir or job_dir(spark, "ingest", "quarantine")
-    cpath = chart_dir or job_dir(spark, "ingest", "chart")
-    bad.write.mode("overwrite").parquet(qpath)
-    merged.write.mode("overwrite").parquet(cpath)
-    return spark.read.parquet(cpath).select(*CHART_COLUMNS)
+    work = fresh_dir(spark, "ingest")
+    cpath = chart_dir or f"{work}/chart"
+    try:
+        spark.read.parquet(cpath)
+    except AnalysisException:
+        chart_rows(spark, data_dir).write.mode("errorifexists").partitionBy("date").parquet(cpath)
+    bad = merge_into_chart_table(spark, cpath, read_table(spark, data_dir, "chart_lines"), work)
+    bad.write.mode("overwrite").parquet(quarantine_dir or f"{work}/quarantine")
+    return spark.read.schema(CHART_SCHEMA).parquet(cpath).select(*CHART_COLUMNS)
 
 
 def latest_chart_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

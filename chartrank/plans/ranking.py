@@ -50,19 +50,23 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # --- catalog builders over DataFrames -------------------------------------------------
 
 
-def catalog_from_song_region(song_region: DataFrame, ref_km: DataFrame, combine=R.weighted(R.TOTAL_WEIGHTS),
-                             distance=R.nearest_distance, decay=R.exp_decay) -> DataFrame:
-    """(ref_country, artist, song, ranking) from the (song, region) aggregate of a chart."""
+def catalog_from_song_region(song_region: DataFrame, ref_km: DataFrame, combine=None, decay=R.exp_decay,
+                             songs: DataFrame | None = None) -> DataFrame:
+    """(ref_country, artist, song, ranking) from the (song, region) aggregate of a chart.
+
+    ``ref_km`` is (ref_country, region, km); ``songs`` optionally limits the rows.
+    """
     signals = R.popularity_signals(song_region)
-    dist = R.distance_signal(distance(song_region, ref_km), decay)
-    return R.blend(signals, dist, combine)
+    sets = R.song_region_sets(song_region)
+    return R.multi_market_blend(signals, sets, R.set_distance_signal(sets, ref_km, decay), combine, songs)
 
 
 def catalog(chart: DataFrame, ref_km: DataFrame, **kw) -> DataFrame:
     """(ref_country, artist, song, ranking) for every reference market in ``ref_km``.
 
     ``chart`` is the cleaned chart, ``ref_km`` (ref_country, region, km) the
-    distances from each reference market.
+    distances from each reference market. The (song, region) aggregate is
+    written once and read by every branch.
     """
     return catalog_from_song_region(materialize(song_region_totals(chart)), ref_km, **kw)
 
@@ -81,12 +85,13 @@ def country_catalog(chart: DataFrame, markets: DataFrame, country: str, combine=
 
 
 def all_country_catalogs(chart: DataFrame, markets: DataFrame, countries: Sequence[str] | DataFrame | None = None,
-                         **kw) -> DataFrame:
+                         songs: DataFrame | None = None, **kw) -> DataFrame:
     """Catalogs of many markets in one job: P and S are shared, only D depends on the market.
 
     ``countries`` defaults to every charted market with coordinates. A list, or a
     DataFrame with a ``region`` column, names the markets instead; each named
     market with coordinates gets the catalog ``country_catalog`` would give it.
+    ``songs`` (artist, song) limits the rows to those songs, denominators unchanged.
     """
     if countries is None:
         refs = reference_markets(chart, markets)
@@ -94,7 +99,7 @@ def all_country_catalogs(chart: DataFrame, markets: DataFrame, countries: Sequen
         named = (countries.select("region") if isinstance(countries, DataFrame)
                  else markets.sparkSession.createDataFrame([(c,) for c in countries], "region string"))
         refs = market_points(markets).select("region").join(named.distinct(), "region", "left_semi")
-    return catalog(chart, reference_distances(refs, markets), **kw)
+    return catalog(chart, reference_distances(refs, markets), songs=songs, **kw)
 
 
 # --- single signals -----------------------------------------------------------------
@@ -121,7 +126,7 @@ def stream_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _distance_job(spark, data_dir, country, distance, decay, out_kind, out_dir):
     chart, markets = _inputs(spark, data_dir)
     sig = country_signals(chart, distances_from(markets, country), decay=decay, distance=distance)
-    out = sig.filter(F.col("d").isNotNull()).select(*SONG, F.col("D").alias("ranking")).orderBy(*song_order())
+    out = sig.filter(F.col("dist").isNotNull()).select(*SONG, F.col("D").alias("ranking")).orderBy(*song_order())
     if out_kind:
         write_tsv(out, out_dir or job_dir(spark, "scores", out_kind, country))
     return out
@@ -130,17 +135,17 @@ def _distance_job(spark, data_dir, country, distance, decay, out_kind, out_dir):
 def distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
                      out_dir: str | None = None) -> DataFrame:
     """Distance signal for a market: exp(-km to the nearest charted market / 2000), as a share; stored per market."""
-    return _distance_job(spark, data_dir, country, "d", R.exp_decay, "distance", out_dir)
+    return _distance_job(spark, data_dir, country, "dist", R.exp_decay, "distance", out_dir)
 
 
 def mean_distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Distance signal variant: decay of the mean km over the song's chart rows."""
-    return _distance_job(spark, data_dir, country, "d_mean", R.exp_decay, None, None)
+    return _distance_job(spark, data_dir, country, "dist_mean", R.exp_decay, None, None)
 
 
 def linear_distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Distance signal variant: ``max(0, 1 - d / 20015)`` instead of the exponential decay."""
-    return _distance_job(spark, data_dir, country, "d", linear_decay, None, None)
+    return _distance_job(spark, data_dir, country, "dist", linear_decay, None, None)
 
 
 def nearest_charted_distance(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -262,12 +267,12 @@ def ranking_denominators(spark: SparkSession, data_dir: str, country: str = DEFA
     """The three normalising sums behind a market's ranking, with song and ranked-song counts."""
     chart, markets = _inputs(spark, data_dir)
     sig = country_signals(chart, distances_from(markets, country))
-    ranked = F.col("artist").isNotNull() & F.col("track_name").isNotNull() & F.col("d").isNotNull()
+    ranked = F.col("artist").isNotNull() & F.col("track_name").isNotNull() & F.col("dist").isNotNull()
     return (sig.agg(F.first("pos_total").alias("sum_mean_position"),
                     F.first("str_total").alias("sum_mean_streams"),
                     F.first("e_total").alias("sum_exp_distance"),
                     F.count(F.lit(1)).alias("n_songs"),
                     F.count_if(ranked).alias("n_ranked"),
-                    F.count_if(F.col("d").isNotNull()).alias("n_dist"))
+                    F.count_if(F.col("dist").isNotNull()).alias("n_dist"))
             .filter(F.col("n_dist") > 0)
             .select("sum_mean_position", "sum_mean_streams", "sum_exp_distance", "n_songs", "n_ranked"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_documents
+from chartrank.operators.geo import reference_markets
 from chartrank.plans.ranking import DEFAULT_COUNTRY, _inputs, all_country_catalogs, country_catalog
 from chartrank.session import job_dir
 from chartrank.sources.catalog import load_catalog
@@ -112,9 +113,12 @@ def search_across_countries(spark: SparkSession, data_dir: str, query: str = DEF
                             k: int = RANKED_K) -> DataFrame:
     """One query answered for every charted market with coordinates, to compare hits across markets."""
     chart, markets = _inputs(spark, data_dir)
-    cats = all_country_catalogs(chart, markets)
-    req = S.single_query(spark, query).crossJoin(cats.select("ref_country").distinct())
-    return ranked_hits(song_index(chart), req, cats, k).select("ref_country", *HIT_COLUMNS)
+    index = song_index(chart)
+    q = S.single_query(spark, query)
+    # Catalog rows are needed only for songs the query can match.
+    cats = all_country_catalogs(chart, markets, songs=S.candidates(index, q))
+    req = q.crossJoin(reference_markets(chart, markets).select(F.col("region").alias("ref_country")))
+    return ranked_hits(index, req, cats, k).select("ref_country", *HIT_COLUMNS)
 
 
 def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFrame,
@@ -139,17 +143,26 @@ def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFra
     return joined.select(s.query_id, hits.rank, hits.artist, hits.song, hits.score)
 
 
-def asked_catalogs(chart: DataFrame, markets: DataFrame, searches: DataFrame) -> DataFrame:
-    """Catalogs of the markets that some search asks for, built in one job."""
-    asked = searches.filter(F.col("ref_country").isNotNull()).select(F.col("ref_country").alias("region"))
-    return all_country_catalogs(chart, markets, asked)
+def asked_catalogs(chart: DataFrame, markets: DataFrame, searches: DataFrame,
+                   index: S.SearchIndex | None = None) -> DataFrame:
+    """Catalog rows of the markets that some search asks for, built in one job.
+
+    With ``index``, rows are built only for songs that some asked query can
+    match; the denominators still cover every song.
+    """
+    asked = searches.filter(F.col("ref_country").isNotNull())
+    songs = None
+    if index is not None:
+        songs = S.candidates(index, asked.select(S.query_key("query").alias("q_key")))
+    return all_country_catalogs(chart, markets, asked.select(F.col("ref_country").alias("region")), songs=songs)
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search answered in one job, plain or boosted by the asker's market."""
     chart, markets = _inputs(spark, data_dir)
     log = read_table(spark, data_dir, "search_log")
-    return answer_searches(song_index(chart), log, asked_catalogs(chart, markets, log))
+    index = song_index(chart)
+    return answer_searches(index, log, asked_catalogs(chart, markets, log, index))
 
 
 def answer_searches_with(spark: SparkSession, chart: DataFrame, markets: DataFrame, work_dir: str):

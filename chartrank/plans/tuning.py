@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chartrank.operators import ranking as R
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_documents, song_region_totals
+from chartrank.operators.common import materialize
 from chartrank.operators.geo import reference_distances, reference_markets
 from chartrank.plans.search import SONG_FIELDS, SONG_ID
 
@@ -35,11 +36,12 @@ def weight_grid(step: float = WEIGHT_STEP) -> list[tuple[float, float, float]]:
 def fit_blend_weights(chart: DataFrame, markets: DataFrame, judged: DataFrame, step: float = WEIGHT_STEP,
                       k: int = NDCG_K) -> DataFrame:
     """(rank, w_position, w_streams, w_distance, ndcg, n_searches): grid triples, best first."""
-    sr = song_region_totals(chart)
+    sr = materialize(song_region_totals(chart))
     signals = R.popularity_signals(sr).select(F.col("artist"), F.col("track_name").alias("song"), "P", "S")
     refs = reference_markets(chart, markets).join(
         judged.select(F.col("ref_country").alias("region")).distinct(), "region", "left_semi")
-    dist = (R.distance_signal(R.nearest_distance(sr, reference_distances(refs, markets)))
+    sets = R.song_region_sets(sr)
+    dist = (sets.join(R.set_distance_signal(sets, reference_distances(refs, markets)), "regions")
             .select("ref_country", "artist", F.col("track_name").alias("song"), "D"))
     index = S.build_index(song_documents(chart), SONG_ID, SONG_FIELDS)
     j = judged.withColumn("q_key", S.query_key("query"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartrank.functions.scalars import fail_on_unwritable, parse_decimal
+from chartrank.sources.tables import CHART_SCHEMA
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,3 +76,28 @@ def read_partition(spark: SparkSession, path: str, partition_col: str, value: st
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path).filter(F.col(partition_col) == value)
+
+
+def read_chart_csv(spark: SparkSession, path: str, header: bool = True, quoted: bool = True) -> DataFrame:
+    """Reads raw chart CSV files with the seven-column chart schema.
+
+    Quoted fields may hold commas and doubled quotes. ``quoted=False`` splits on
+    every comma instead, keeping quote characters in the values, and a short
+    line leaves its last columns NULL.
+    """
+    schema = T.StructType([f for f in CHART_SCHEMA.fields if f.name != "loaded_at"])
+    reader = (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+              .option("dateFormat", "yyyy-MM-dd"))
+    reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "")
+    return reader.csv(path)
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog TSV files under ``path`` (plain or ``.gz``) as (file, line_no, value) lines for the loader.
+
+    Line numbers count from 1 within each file, in file order.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = raw.select(F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("_pos"))
+    w = Window.partitionBy("file").orderBy("_pos")
+    return lines.select("file", F.row_number().over(w).cast("int").alias("line_no"), "value")

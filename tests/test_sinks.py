@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartrank.plans import exports, geography, ranking, search
 from chartrank.sources.catalog import load_catalog
-from chartrank.sources.text import read_tsv, write_tsv
+from chartrank.sources.text import read_catalog_files, read_chart_csv, read_tsv, write_tsv
 
 
 def test_catalog_partition_rewrite_leaves_other_markets(spark, sf001, scratch):
@@ -94,3 +94,29 @@ def test_index_rebuild_overwrites(spark, sf001, scratch):
     assert a == b
     assert spark.read.parquet(os.path.join(path, "docs")).count() == \
         spark.read.parquet(os.path.join(path, "docs")).distinct().count()
+
+
+def test_chart_csv_reader(spark, scratch):
+    # Made-up chart lines: a quoted comma, doubled quotes and a short line.
+    path = os.path.join(scratch, "raw.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Position,Track Name,Artist,Streams,URL,Date,Region\n")
+        fh.write('1,"Hola, Sol",Ana,100,u,2017-01-01,cl\n')
+        fh.write('2,"Di ""Si""",Bo,5,u,2017-01-01,cl\n')
+        fh.write("4,Short\n")
+    rows = read_chart_csv(spark, path).collect()
+    assert (rows[0].track_name, rows[0].artist) == ("Hola, Sol", "Ana")
+    assert rows[1].track_name == 'Di "Si"'
+    assert rows[2].track_name == "Short" and rows[2].artist is None and rows[2].region is None
+    raw = read_chart_csv(spark, path, quoted=False).collect()
+    assert (raw[0].track_name, raw[0].artist, raw[0].streams, raw[0].region) == ('"Hola', ' Sol"', None, "2017-01-01")
+
+
+def test_catalog_files_reader_numbers_lines(spark, scratch):
+    root = os.path.join(scratch, "catalog", "cl")
+    os.makedirs(root)
+    with open(os.path.join(root, "part-r-00000"), "w", encoding="utf-8") as fh:
+        fh.write("Ana\tLuz\t0.5\n\nBo\tSol\t0.25\n")
+    lines = read_catalog_files(spark, os.path.join(scratch, "catalog"))
+    good, bad = load_catalog(lines)
+    assert sorted((r.ref_country, r.line_no, r.artist) for r in good.collect()) == [("cl", 1, "Ana"), ("cl", 3, "Bo")]
