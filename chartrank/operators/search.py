@@ -79,13 +79,18 @@ def build_index(docs: DataFrame, id_cols: Sequence[str], fields: Sequence[str],
     tok = tokenize_fields(docs, id_cols, fields, corpus_cols)
     df = tok.groupBy(*keys, "field", "term").agg(F.count(F.lit(1)).alias("df"))
     postings = tok.join(df, [*keys, "field", "term"])
-    stats = (field_lengths(docs, id_cols, fields, corpus_cols)
-             .groupBy(*keys, "field")
-             .agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")))
+    stats = field_statistics(postings, id_cols, corpus_cols)
     return SearchIndex(postings=postings, fields=stats, docs=docs, id_cols=tuple(id_cols),
                        field_names=tuple(fields), corpus_cols=tuple(corpus_cols))
 
 
+def field_statistics(postings: DataFrame, id_cols: Sequence[str], corpus_cols: Sequence[str] = ()) -> DataFrame:
+    """(corpus..., field, n_docs, avgdl) from postings: every document with a token in a field has a posting there."""
+    keys = list(corpus_cols)
+    per_doc = postings.select(*keys, *id_cols, "field", "dl").distinct()
+    return per_doc.groupBy(*keys, "field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+
+
 def query_key(text: str | Column) -> Column:
     """A canonical form of a query: its sorted tokens joined by blanks.
 

@@ -51,9 +51,12 @@ def write_index(index: S.SearchIndex, path: str) -> None:
     """
     (index.postings.repartition("term").sortWithinPartitions("field", "term")
      .write.mode("overwrite").parquet(f"{path}/postings"))
+    stored = index.postings.sparkSession.read.parquet(f"{path}/postings")
     index.docs.write.mode("overwrite").parquet(f"{path}/docs")
-    index.terms.write.mode("overwrite").parquet(f"{path}/terms")
-    index.fields.write.mode("overwrite").parquet(f"{path}/fields")
+    # Term and field tables are derived from the written postings, not recomputed from the documents.
+    stored.select(*index.corpus_cols, "field", "term", "df").distinct() \
+        .write.mode("overwrite").parquet(f"{path}/terms")
+    S.field_statistics(stored, index.id_cols, index.corpus_cols).write.mode("overwrite").parquet(f"{path}/fields")
 
 
 def read_index(spark: SparkSession, path: str, id_cols=SONG_ID, fields=SONG_FIELDS, corpus_cols=()) -> S.SearchIndex:
