@@ -55,7 +55,9 @@ def tokenize_fields(docs: DataFrame, id_cols: Sequence[str], fields: Sequence[st
                     corpus_cols: Sequence[str] = ()) -> DataFrame:
     """(corpus..., id..., field, term, tf, dl): one row per document, field and distinct token."""
     keys = [*corpus_cols, *id_cols]
-    per_field = field_lengths(docs, id_cols, fields, corpus_cols, keep_tokens=True)
+    # Documents are spread by id before tokenizing: token counts per document then
+    # need no second shuffle, and long documents are tokenized in parallel.
+    per_field = field_lengths(docs.repartition(*keys), id_cols, fields, corpus_cols, keep_tokens=True)
     return (per_field.select(*keys, "field", "dl", F.explode("toks").alias("term"))
             .groupBy(*keys, "field", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
             .select(*keys, "field", "term", "tf", "dl"))

@@ -7,12 +7,15 @@ so one index serves every market; only the ranking joined at query time does.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_documents
+from chartrank.operators.common import materialize
 from chartrank.operators.geo import reference_markets
 from chartrank.plans.ranking import DEFAULT_COUNTRY, _inputs, all_country_catalogs, country_catalog
 from chartrank.session import job_dir
@@ -32,9 +35,21 @@ RANKED_K = 20
 HIT_COLUMNS = ["rank", "artist", "song", "score"]
 
 
-def song_index(chart: DataFrame) -> S.SearchIndex:
-    """The inverted index over the songs of a cleaned chart."""
-    return S.build_index(song_documents(chart), SONG_ID, SONG_FIELDS)
+def song_index(chart: DataFrame, path: str | None = None) -> S.SearchIndex:
+    """The inverted index over the songs of a cleaned chart.
+
+    Scoring, candidate lookup and statistics all read the postings; they are
+    computed once, either stored as a reusable index under ``path`` or written
+    to the checkpoint folder for this job, so no reader tokenizes the chart again.
+    """
+    index = S.build_index(song_documents(chart), SONG_ID, SONG_FIELDS)
+    return stored(index, path) if path else checkpointed(index)
+
+
+def checkpointed(index: S.SearchIndex) -> S.SearchIndex:
+    """The index with its postings written to the checkpoint folder and its field statistics derived from them."""
+    postings = materialize(index.postings)
+    return replace(index, postings=postings, fields=S.field_statistics(postings, index.id_cols, index.corpus_cols))
 
 
 def song_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +58,8 @@ def song_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.tokenize_fields(docs, SONG_ID, SONG_FIELDS).select("artist", "song", "field", "term", "tf")
 
 
-def write_index(index: S.SearchIndex, path: str) -> None:
-    """Stores the postings, document, term and field tables, replacing any previous index.
+def write_index(index: S.SearchIndex, path: str, with_docs: bool = True) -> None:
+    """Stores the postings, term and field tables (and the documents), replacing any previous index.
 
     Postings are clustered by term and sorted within files, so a term lookup
     skips row groups by their min/max statistics.
@@ -52,24 +67,34 @@ def write_index(index: S.SearchIndex, path: str) -> None:
     (index.postings.repartition("term").sortWithinPartitions("field", "term")
      .write.mode("overwrite").parquet(f"{path}/postings"))
     stored = index.postings.sparkSession.read.parquet(f"{path}/postings")
-    index.docs.write.mode("overwrite").parquet(f"{path}/docs")
+    if with_docs:
+        index.docs.write.mode("overwrite").parquet(f"{path}/docs")
     # Term and field tables are derived from the written postings, not recomputed from the documents.
     stored.select(*index.corpus_cols, "field", "term", "df").distinct() \
         .write.mode("overwrite").parquet(f"{path}/terms")
     S.field_statistics(stored, index.id_cols, index.corpus_cols).write.mode("overwrite").parquet(f"{path}/fields")
 
 
-def read_index(spark: SparkSession, path: str, id_cols=SONG_ID, fields=SONG_FIELDS, corpus_cols=()) -> S.SearchIndex:
+def read_index(spark: SparkSession, path: str, id_cols=SONG_ID, fields=SONG_FIELDS, corpus_cols=(),
+               docs: DataFrame | None = None) -> S.SearchIndex:
+    """An index stored by ``write_index``; ``docs`` stands in for a documents table that was not stored."""
     return S.SearchIndex(postings=spark.read.parquet(f"{path}/postings"), fields=spark.read.parquet(f"{path}/fields"),
-                         docs=spark.read.parquet(f"{path}/docs"), id_cols=tuple(id_cols), field_names=tuple(fields),
-                         corpus_cols=tuple(corpus_cols))
+                         docs=docs if docs is not None else spark.read.parquet(f"{path}/docs"),
+                         id_cols=tuple(id_cols), field_names=tuple(fields), corpus_cols=tuple(corpus_cols))
+
+
+def stored(index: S.SearchIndex, path: str, with_docs: bool = True) -> S.SearchIndex:
+    """Writes an index and returns it read back from storage."""
+    write_index(index, path, with_docs)
+    return read_index(index.postings.sparkSession, path, index.id_cols, index.field_names, index.corpus_cols,
+                      docs=None if with_docs else index.docs)
 
 
 def build_search_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Builds and stores the song index; returns its postings with tf, dl and df."""
+    """Builds and stores the song index, replacing any previous one; returns its postings with tf, dl and df."""
     path = index_dir or job_dir(spark, "index", "songs")
-    write_index(song_index(market_chart(spark, data_dir)), path)
-    return read_index(spark, path).postings.select("artist", "song", "field", "term", "tf", "dl", "df")
+    index = song_index(market_chart(spark, data_dir), path)
+    return index.postings.select("artist", "song", "field", "term", "tf", "dl", "df")
 
 
 def match_scores(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
@@ -83,13 +108,15 @@ def plain_hits(index: S.SearchIndex, queries: DataFrame, k: int = PLAIN_K) -> Da
     return S.top_hits(S.match_scores(index, queries), ["q_key"], k)
 
 
-def ranked_hits(index: S.SearchIndex, requests: DataFrame, catalogs: DataFrame, k: int = RANKED_K) -> DataFrame:
+def ranked_hits(index: S.SearchIndex, requests: DataFrame, catalogs: DataFrame, k: int = RANKED_K,
+                relevance: DataFrame | None = None) -> DataFrame:
     """(q_key, ref_country, rank, artist, song, score): relevance times the market's ranking, best ``k``.
 
     ``requests`` holds (q_key, ref_country); songs without a ranking never appear,
-    and the cut to ``k`` is taken after the multiplication.
+    and the cut to ``k`` is taken after the multiplication. ``relevance`` may be
+    passed when already computed for these query keys.
     """
-    rel = S.match_scores(index, requests)
+    rel = relevance if relevance is not None else S.match_scores(index, requests)
     req = requests.select("q_key", "ref_country").filter(F.col("q_key").isNotNull()).distinct()
     scored = (rel.join(req, "q_key")
               .join(catalogs.select("ref_country", "artist", "song", "ranking"), ["ref_country", "artist", "song"])
@@ -137,9 +164,12 @@ def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFra
     s = (searches.dropDuplicates(["query_id"])
          .select("query_id", "ref_country", S.query_key("query").alias("q_key"))
          .filter(F.col("q_key").isNotNull()))
-    plain = plain_hits(index, s.filter(F.col("ref_country").isNull()), plain_k) \
-        .withColumn("ref_country", F.lit(None).cast("string"))
-    ranked = ranked_hits(index, s.filter(F.col("ref_country").isNotNull()), catalogs, ranked_k)
+    # Relevance is scored once per distinct query key, for plain and ranked searches alike.
+    rel = S.match_scores(index, s)
+    plain_keys = s.filter(F.col("ref_country").isNull()).select("q_key").distinct()
+    plain = (S.top_hits(rel.join(plain_keys, "q_key", "left_semi"), ["q_key"], plain_k)
+             .withColumn("ref_country", F.lit(None).cast("string")))
+    ranked = ranked_hits(index, s.filter(F.col("ref_country").isNotNull()), catalogs, ranked_k, relevance=rel)
     hits = plain.select("q_key", "ref_country", *HIT_COLUMNS).unionByName(
         ranked.select("q_key", "ref_country", *HIT_COLUMNS))
     joined = s.join(hits, (s.q_key == hits.q_key) & s.ref_country.eqNullSafe(hits.ref_country))
@@ -170,9 +200,8 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_searches_with(spark: SparkSession, chart: DataFrame, markets: DataFrame, work_dir: str):
     """Stores the song index and every market's catalog once; returns a function answering a batch of searches."""
-    write_index(song_index(chart), f"{work_dir}/index")
+    index = song_index(chart, f"{work_dir}/index")
     all_country_catalogs(chart, markets).write.mode("overwrite").parquet(f"{work_dir}/catalogs")
-    index = read_index(spark, f"{work_dir}/index")
     catalogs = spark.read.parquet(f"{work_dir}/catalogs")
     return lambda batch: answer_searches(index, batch, catalogs)
 
@@ -198,7 +227,7 @@ def search_documents(spark: SparkSession, data_dir: str, query: str = DEFAULT_DO
                      k: int = RANKED_K) -> DataFrame:
     """Keyword search over long documents (fields text and source), boosted by each document's share of characters."""
     docs = read_table(spark, data_dir, "documents")
-    index = S.build_index(docs, ("doc_id",), ("text", "source"))
+    index = checkpointed(S.build_index(docs, ("doc_id",), ("text", "source")))
     total = docs.agg(F.sum("n_chars").alias("chars_total"))
     ranking = (docs.filter(F.col("n_chars").isNotNull()).crossJoin(F.broadcast(total))
                .select("doc_id", (F.col("n_chars") / F.col("chars_total")).alias("ranking")))
@@ -211,7 +240,7 @@ def search_loaded_catalog(spark: SparkSession, data_dir: str, k: int = RANKED_K)
     """Logged searches answered over the catalogs loaded from catalog files, one index per market."""
     good, _ = load_catalog(read_table(spark, data_dir, "catalog_lines"), on_bad="drop")
     docs = good.groupBy("ref_country", "artist", "song").agg(F.max("ranking").alias("ranking"))
-    index = S.build_index(docs, SONG_ID, SONG_FIELDS, corpus_cols=("ref_country",))
+    index = checkpointed(S.build_index(docs, SONG_ID, SONG_FIELDS, corpus_cols=("ref_country",)))
     log = read_table(spark, data_dir, "search_log").dropDuplicates(["query_id"])
     s = (log.select("query_id", "ref_country", S.query_key("query").alias("q_key"))
          .filter(F.col("q_key").isNotNull())
