@@ -74,13 +74,14 @@ def ingest_lines(chart: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFra
 def merge_into_chart_table(spark: SparkSession, chart_dir: str, lines: DataFrame, work: str) -> DataFrame:
     """Merges delivered lines into the chart table at ``chart_dir`` (partitioned by date).
 
-    Only the date partitions that a delivery touches are rewritten: the winning
-    files' rows and the untouched markets of those days are staged under
-    ``work`` first (so the table is never read and overwritten by one job), then
+    Lines are parsed once and kept under ``work``. Only the date partitions that
+    a delivery touches are rewritten: the winning files' rows and the untouched
+    markets of those days are staged under ``work`` first (so the table is never read and overwritten by one job), then
     swapped in with a dynamic partition overwrite. Rerunning with the same lines
     rewrites the same partitions with the same rows. Returns the quarantined lines.
     """
-    valid, bad = C.split_parsed(C.parse_chart_lines(lines))
+    C.parse_chart_lines(lines).write.mode("overwrite").parquet(f"{work}/parsed")
+    valid, bad = C.split_parsed(spark.read.parquet(f"{work}/parsed"))
     C.latest_deliveries(valid).write.mode("overwrite").parquet(f"{work}/winners")
     winners = spark.read.schema(CHART_SCHEMA).parquet(f"{work}/winners")
     touched = winners.select("date").distinct()

@@ -239,7 +239,9 @@ def rank_all_countries(spark: SparkSession, data_dir: str, catalog_dir: str | No
     out = all_country_catalogs(chart, markets)
     path = catalog_dir or job_dir(spark, "catalog")
     write_partitioned(out.select("artist", "song", "ranking", "ref_country"), path, "ref_country")
-    return out.select("ref_country", "artist", "song", "ranking")
+    refs = reference_markets(chart, markets).select(F.col("region").alias("ref_country"))
+    stored = spark.read.schema(CATALOG_SCHEMA).parquet(path).join(refs, "ref_country", "left_semi")
+    return stored.select("ref_country", "artist", "song", "ranking")
 
 
 def top_by_country(spark: SparkSession, data_dir: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
