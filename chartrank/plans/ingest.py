@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import parse_decimal
@@ -111,18 +111,35 @@ def ingest_chart_files(spark: SparkSession, data_dir: str, chart_dir: str | None
     return spark.read.schema(CHART_SCHEMA).parquet(cpath).select(*CHART_COLUMNS)
 
 
+def latest_version_order() -> F.Column:
+    """A sort key whose smallest value is the version to keep among rows of one chart place.
+
+    Latest ``loaded_at`` first, then most streams (NULL last), then the smallest
+    artist, title and link (NULL first), so the choice never depends on row order.
+    """
+    def nulls_first(c: str) -> F.Column:
+        return F.struct(F.col(c).isNotNull().alias(f"{c}_set"), F.coalesce(F.col(c), F.lit("")).alias(c))
+
+    return F.struct(
+        (-F.unix_micros("loaded_at")).alias("newest"),
+        F.col("streams").isNull().alias("no_streams"),
+        (-F.coalesce(F.col("streams"), F.lit(0))).alias("most_streams"),
+        nulls_first("artist").alias("artist"), nulls_first("track_name").alias("track_name"),
+        nulls_first("url").alias("url"))
+
+
 def latest_chart_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per (region, date, position): the latest loaded version; written as a table.
 
-    Among rows loaded at the same time the one with the most streams wins, then
-    the smallest artist, title and link, so the choice never depends on row order.
+    The winner is picked by a grouped ``min_by``, which combines map-side: a chart
+    place loaded many times costs one candidate per input partition in the
+    shuffle, however many copies it has.
     """
     chart = chart_rows(spark, data_dir).filter(F.col("position").isNotNull())
-    w = Window.partitionBy("region", "date", "position").orderBy(
-        F.col("loaded_at").desc(), F.col("streams").desc_nulls_last(),
-        F.col("artist").asc_nulls_first(), F.col("track_name").asc_nulls_first(), F.col("url").asc_nulls_first())
-    out = (chart.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-           .select("region", "date", "position", "track_name", "artist", "streams", "url", "loaded_at"))
+    cols = ["region", "date", "position", "track_name", "artist", "streams", "url", "loaded_at"]
+    best = (chart.groupBy("region", "date", "position")
+            .agg(F.min_by(F.struct(*cols), latest_version_order()).alias("row")))
+    out = best.select(*[F.col(f"row.{c}").alias(c) for c in cols])
     path = out_dir or job_dir(spark, "chart", "latest")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -92,12 +92,25 @@ def read_chart_csv(spark: SparkSession, path: str, header: bool = True, quoted:
     return reader.csv(path)
 
 
-def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog TSV files under ``path`` (plain or ``.gz``) as (file, line_no, value) lines for the loader.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file, line_no, value) for every line of the text files under ``path``; ``.gz`` files are decompressed.
 
-    Line numbers count from 1 within each file, in file order.
+    Line numbers count from 1 within each file without moving a file into one
+    task: each split of a file counts its own lines, a running sum over the
+    splits of the file (one row per split) gives each split its first line
+    number, and rows keep their order within a split.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = raw.select(F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("file").orderBy("_pos")
-    return lines.select("file", F.row_number().over(w).cast("int").alias("line_no"), "value")
+    rows = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                      "value", F.monotonically_increasing_id().alias("pos"))
+    splits = rows.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    return (rows.join(splits, ["file", "block"])
+            .select("file", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
+                    "value"))
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog TSV files under ``path`` (plain or ``.gz``) as (file, line_no, value) lines for the loader."""
+    return read_numbered_lines(spark, path)

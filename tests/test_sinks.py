@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartrank.plans import exports, geography, ranking, search
 from chartrank.sources.catalog import load_catalog
-from chartrank.sources.text import read_catalog_files, read_chart_csv, read_tsv, write_tsv
+from chartrank.sources.text import read_catalog_files, read_chart_csv, read_numbered_lines, read_tsv, write_tsv
 
 
 def test_catalog_partition_rewrite_leaves_other_markets(spark, sf001, scratch):
@@ -120,3 +120,17 @@ def test_catalog_files_reader_numbers_lines(spark, scratch):
     lines = read_catalog_files(spark, os.path.join(scratch, "catalog"))
     good, bad = load_catalog(lines)
     assert sorted((r.ref_country, r.line_no, r.artist) for r in good.collect()) == [("cl", 1, "Ana"), ("cl", 3, "Bo")]
+
+
+def test_line_numbers_span_splits(spark, scratch):
+    path = os.path.join(scratch, "big")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.writelines(f"line {i}\n" for i in range(1, 20001))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_numbered_lines(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(r.value == f"line {r.line_no}" for r in rows)
