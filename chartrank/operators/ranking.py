@@ -11,11 +11,16 @@ where d(s,c) is the km from c to the nearest market where s charted. Every
 sum runs over all songs, the song made of rows without artist or title
 included. P does not sum to 1; that is the project's definition.
 
-Layout: the chart is aggregated once to the (song, region) grain. P and S
-roll that up to songs; D joins it to a broadcast market-distance matrix
-(market pairs only, never chart rows) and takes the minimum per song and
-reference market. Normalising sums are one-row (or one-row-per-market)
-aggregates attached by broadcast, so no step funnels rows into one task.
+Layout. For one reference market the chart is joined to a broadcast
+(region -> km) lookup and aggregated straight to songs, so it is read and
+shuffled once; the song rows and the one-row normalising sums read the same
+shuffle output. For many markets the chart is aggregated once to the
+(song, region) grain; each song's sorted set of regions is formed, and
+distances are worked out per distinct set and market against a broadcast
+market-distance matrix (market pairs only, never chart rows), since songs
+that charted in the same markets are equally far from every market.
+Normalising sums are one-row (or one-row-per-market) aggregates attached by
+broadcast, so no step funnels rows into one task.
 """
 
 from __future__ import annotations
@@ -99,30 +104,10 @@ def normalized_position_signal(song_region: DataFrame, chart_size: int = CHART_S
         *SONG, share_of_total(F.col("points"), F.col("points_total")).alias("ranking"))
 
 
-def nearest_distance(song_region: DataFrame, ref_km: DataFrame) -> DataFrame:
-    """(ref_country, artist, track_name, dist): km from each reference market to the song's nearest charted market.
-
-    ``ref_km`` is (ref_country, region, km) over markets with coordinates; rows of
-    regions without coordinates drop out of the inner join, so NULL km never counts.
-    """
-    return (song_region.select(*SONG, "region").join(ref_km, "region")
-            .groupBy("ref_country", *SONG).agg(F.min("km").alias("dist")))
 
 
-def mean_distance(song_region: DataFrame, ref_km: DataFrame) -> DataFrame:
-    """(ref_country, artist, track_name, dist): mean km over the song's chart rows, repeats weighted."""
-    return (song_region.select(*SONG, "region", "n_rows").join(ref_km, "region")
-            .groupBy("ref_country", *SONG)
-            .agg((F.sum(F.col("km") * F.col("n_rows")) / F.sum("n_rows")).alias("dist")))
 
 
-def distance_signal(distances: DataFrame, decay: Callable[[Column], Column] = exp_decay) -> DataFrame:
-    """(ref_country, artist, track_name, dist, e, e_total, D): decayed distance as a share per reference market."""
-    scored = distances.withColumn("e", decay(F.col("dist")))
-    totals = scored.groupBy("ref_country").agg(F.sum("e").alias("e_total"))
-    # One row per reference market: bounded by the markets table.
-    return (scored.join(F.broadcast(totals), "ref_country")
-            .withColumn("D", share_of_total(F.col("e"), F.col("e_total"))))
 
 
 def song_region_sets(song_region: DataFrame) -> DataFrame:
@@ -190,16 +175,6 @@ def equal_blend(*signals: Column) -> Column:
     return out / F.lit(float(len(signals)))
 
 
-def blend(signals: DataFrame, distance: DataFrame,
-          combine: Callable[..., Column] = weighted(TOTAL_WEIGHTS)) -> DataFrame:
-    """(ref_country, artist, song, ranking) for songs with both popularity signals and a distance signal.
-
-    The inner equi-join drops the song without artist or title and songs seen only
-    in markets without coordinates, after both counted in the denominators.
-    """
-    joined = distance.select("ref_country", *SONG, "D").join(signals.select(*SONG, "P", "S"), SONG)
-    return joined.select("ref_country", "artist", F.col("track_name").alias("song"),
-                         combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking"))
 
 
 def popularity_blend(signals: DataFrame, weights: tuple[float, float] = POPULARITY_WEIGHTS) -> DataFrame:

@@ -9,7 +9,6 @@ without either gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,15 +70,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """Strips a ``file:`` scheme so that local tools can open the folder."""
     return path[5:] if path.startswith("file:") else path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any Hadoop file system the session can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def env_master() -> str:
-    return os.environ.get("CHARTRANK_MASTER", "local[*]")

@@ -76,9 +76,9 @@ def test_position_signal_does_not_sum_to_one(chart):
 
 @pytest.mark.parametrize("country, col", [("cl", 2), ("de", 4)])
 def test_distance_signal(chart, ref_km, country, col):
-    sr = song_region_totals(chart)
-    rows = R.distance_signal(R.nearest_distance(sr, ref_km.filter(F.col("ref_country") == country))).collect()
-    got = {(r.artist, r.track_name): r.D for r in rows}
+    sets = R.song_region_sets(song_region_totals(chart))
+    per_set = R.set_distance_signal(sets, ref_km.filter(F.col("ref_country") == country))
+    got = {(r.artist, r.track_name): r.D for r in sets.join(per_set, "regions").collect()}
     want = {k: v[col] for k, v in EXPECTED.items() if v[col] is not None}
     assert got.keys() == want.keys()
     for k, v in want.items():
