@@ -9,7 +9,7 @@ For song ``s`` and reference market ``c``:
 
 where d(s,c) is the km from c to the nearest market where s charted. Every
 sum runs over all songs, the song made of rows without artist or title
-included. P does not sum to 1; that is the project's definition.
+included. P does not sum to 1; that is intended.
 
 Layout. For one reference market the chart is joined to a broadcast
 (region -> km) lookup and aggregated straight to songs, so it is read and

@@ -278,3 +278,12 @@ def ranking_denominators(spark: SparkSession, data_dir: str, country: str = DEFA
                     F.count_if(F.col("dist").isNotNull()).alias("n_dist"))
             .filter(F.col("n_dist") > 0)
             .select("sum_mean_position", "sum_mean_streams", "sum_exp_distance", "n_songs", "n_ranked"))
+
+
+def artist_market_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Artists of a market's catalog ranked by the sum of their songs' total rankings, with their song counts."""
+    chart, markets = _inputs(spark, data_dir)
+    cat = country_catalog(chart, markets, country)
+    return (cat.groupBy("ref_country", "artist")
+            .agg(F.sum("ranking").alias("ranking"), F.count(F.lit(1)).alias("n_songs"))
+            .orderBy(*score_order("ranking", ("artist",))))

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the project's Parquet tables.
+"""Declared schemas and readers for the Parquet tables the jobs read.
 
 Every reader selects only the declared columns, so Catalyst prunes the scan
 to them and pushes later filters into the Parquet reader.
