@@ -52,14 +52,16 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the session's checkpoint folder and returns a frame over the written copy.
+    """Writes ``df`` as Parquet under the working folder and returns a frame over the written copy.
 
     For an aggregate that several branches of one plan read (for example the
     rows and the normalising totals): Catalyst prunes each branch differently, so
     without this each branch would scan and shuffle the chart again. The copy
-    also cuts the lineage, so a lost executor recomputes from it, not from the
-    raw chart.
+    cuts the lineage, so a lost executor recomputes from it, not from the raw
+    chart, and its file sizes give the planner real statistics.
     """
-    from chartrank.session import work_dir
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from chartrank.session import fresh_dir
+    spark = df.sparkSession
+    path = fresh_dir(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
