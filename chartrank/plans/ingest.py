@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import parse_decimal
 from chartrank.operators import cleaning as C
+from chartrank.operators.common import checked_broadcast
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.catalog import load_catalog
 from chartrank.sources.tables import CHART_COLUMNS, CHART_SCHEMA, chart_rows, read_table
@@ -169,8 +170,7 @@ def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(pos).alias("n_positions"),
         F.sum(F.when(F.unix_micros("loaded_at") >= late_from, F.col("cnt")).otherwise(0)).alias("n_late"))
     known = F.col("region") == "global"
-    # One row per market: a dimension table.
-    out = per_day.join(F.broadcast(markets.withColumn("_known", F.lit(True))), "region", "left")
+    out = per_day.join(checked_broadcast(markets.withColumn("_known", F.lit(True))), "region", "left")
     return out.select(
         "region", "date", "n_rows",
         (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),

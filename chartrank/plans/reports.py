@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import GLOBAL_REGION
 from chartrank.operators import chart as CH
-from chartrank.operators.common import checked_broadcast
+from chartrank.operators.common import checked_broadcast, top_k_per_group
 from chartrank.session import job_dir
 from chartrank.sources.tables import chart_rows, market_chart, read_table
 from chartrank.sources.text import write_tsv
@@ -115,3 +115,24 @@ def local_music_share(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_local_rows", F.coalesce(F.col("n_local_rows"), F.lit(0)).cast("long"))
     return out.select("region", "n_rows", "n_local_rows",
                       (F.col("n_local_rows") / F.col("n_rows")).alias("local_share"))
+
+
+def song_momentum(spark: SparkSession, data_dir: str, days: int = 7, k: int = 10) -> DataFrame:
+    """Per market and day, the ``k`` songs that climbed most since ``days`` days earlier.
+
+    A song's place on a day is its best (smallest) non-NULL position among that
+    day's rows in the market; only songs charted on both days count. Rising
+    songs are what the mean-based signals hide: a song climbing fast from the
+    bottom has a poor mean position. The earlier day is found by an equi-join on
+    (region, song, date - days), so no market's history is sorted as one group.
+    """
+    chart = (market_chart(spark, data_dir)
+             .filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull() & F.col("position").isNotNull()))
+    places = chart.groupBy("region", "date", "artist", "track_name").agg(F.min("position").alias("position"))
+    before = places.select("region", "artist", "track_name", F.date_add("date", days).alias("date"),
+                           F.col("position").alias("previous_position"))
+    moves = (places.join(before, ["region", "date", "artist", "track_name"])
+             .withColumn("gain", F.col("previous_position") - F.col("position")))
+    order = [F.col("gain").desc(), F.col("position").asc(), F.col("artist").asc(), F.col("track_name").asc()]
+    top = top_k_per_group(moves, ["region", "date"], order, k)
+    return top.select("region", "date", "rank", "artist", "track_name", "position", "previous_position", "gain")
