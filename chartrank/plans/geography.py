@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import haversine_km, parse_decimal
 from chartrank.operators.common import checked_broadcast, top_k_per_group
-from chartrank.operators.geo import charted_regions, market_points, pair_distances, reference_markets
+from chartrank.operators.geo import charted_regions, market_points, pair_distances
 from chartrank.plans.ranking import catalog_order, all_country_catalogs
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.tables import market_chart, read_table
@@ -88,7 +88,8 @@ def country_top_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     # Each market contributes at most k songs, so this join emits at most k × markets² rows.
     common = (a.join(b, ["artist", "song"]).filter(F.col("market_a") < F.col("market_b"))
               .groupBy("market_a", "market_b").agg(F.count(F.lit(1)).alias("n_common")))
-    refs = reference_markets(chart, markets)
+    # Every ranked market has at least one catalog song, so the top tens name all of them.
+    refs = tops.select(F.col("ref_country").alias("region")).distinct()
     pairs = pair_distances(refs.withColumnRenamed("region", "market_a"), refs.withColumnRenamed("region", "market_b"),
                            markets, "market_a", "market_b").filter(F.col("market_a") < F.col("market_b"))
     return (pairs.join(common, ["market_a", "market_b"], "left")

@@ -18,7 +18,7 @@ from chartrank.functions.scalars import CHART_SIZE, linear_decay, parse_decimal
 from chartrank.operators import ranking as R
 from chartrank.operators.chart import SONG, song_region_totals, with_song_identity
 from chartrank.operators.common import attach_totals, materialize, score_order, top_k_per_group
-from chartrank.operators.geo import distances_from, market_points, reference_distances, reference_markets
+from chartrank.operators.geo import distances_from, market_points, reference_distances
 from chartrank.session import job_dir
 from chartrank.sources.tables import market_chart, read_table
 from chartrank.sources.text import read_partition, write_partitioned, write_tsv
@@ -61,14 +61,6 @@ def catalog_from_song_region(song_region: DataFrame, ref_km: DataFrame, combine=
     return R.multi_market_blend(signals, sets, R.set_distance_signal(sets, ref_km, decay), combine, songs)
 
 
-def catalog(chart: DataFrame, ref_km: DataFrame, **kw) -> DataFrame:
-    """(ref_country, artist, song, ranking) for every reference market in ``ref_km``.
-
-    ``chart`` is the cleaned chart, ``ref_km`` (ref_country, region, km) the
-    distances from each reference market. The (song, region) aggregate is
-    written once and read by every branch.
-    """
-    return catalog_from_song_region(materialize(song_region_totals(chart)), ref_km, **kw)
 
 
 def country_signals(chart: DataFrame, km: DataFrame, **kw) -> DataFrame:
@@ -93,13 +85,20 @@ def all_country_catalogs(chart: DataFrame, markets: DataFrame, countries: Sequen
     market with coordinates gets the catalog ``country_catalog`` would give it.
     ``songs`` (artist, song) limits the rows to those songs, denominators unchanged.
     """
+    sr = materialize(song_region_totals(chart))
     if countries is None:
-        refs = reference_markets(chart, markets)
+        refs = charted_markets(sr, markets)
     else:
         named = (countries.select("region") if isinstance(countries, DataFrame)
                  else markets.sparkSession.createDataFrame([(c,) for c in countries], "region string"))
         refs = market_points(markets).select("region").join(named.distinct(), "region", "left_semi")
-    return catalog(chart, reference_distances(refs, markets), songs=songs, **kw)
+    return catalog_from_song_region(sr, reference_distances(refs, markets), songs=songs, **kw)
+
+
+def charted_markets(song_region: DataFrame, markets: DataFrame) -> DataFrame:
+    """(region) of markets with coordinates that appear in a (song, region) aggregate."""
+    return market_points(markets).select("region").join(song_region.select("region").distinct(), "region",
+                                                        "left_semi")
 
 
 # --- single signals -----------------------------------------------------------------
@@ -236,11 +235,13 @@ def read_catalog(spark: SparkSession, path: str, country: str) -> DataFrame:
 def rank_all_countries(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Catalogs of every charted market with coordinates, one partition per market."""
     chart, markets = _inputs(spark, data_dir)
-    out = all_country_catalogs(chart, markets)
+    sr = materialize(song_region_totals(chart))
+    refs = charted_markets(sr, markets)
+    out = catalog_from_song_region(sr, reference_distances(refs, markets))
     path = catalog_dir or job_dir(spark, "catalog")
     write_partitioned(out.select("artist", "song", "ranking", "ref_country"), path, "ref_country")
-    refs = reference_markets(chart, markets).select(F.col("region").alias("ref_country"))
-    stored = spark.read.schema(CATALOG_SCHEMA).parquet(path).join(refs, "ref_country", "left_semi")
+    stored = spark.read.schema(CATALOG_SCHEMA).parquet(path).join(
+        refs.select(F.col("region").alias("ref_country")), "ref_country", "left_semi")
     return stored.select("ref_country", "artist", "song", "ranking")
 
 

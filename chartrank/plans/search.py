@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_documents
 from chartrank.operators.common import materialize
-from chartrank.operators.geo import reference_markets
+from chartrank.operators.geo import market_points
 from chartrank.plans.ranking import DEFAULT_COUNTRY, _inputs, all_country_catalogs, country_catalog
 from chartrank.session import job_dir
 from chartrank.sources.catalog import load_catalog
@@ -147,7 +147,8 @@ def search_across_countries(spark: SparkSession, data_dir: str, query: str = DEF
     q = S.single_query(spark, query)
     # Catalog rows are needed only for songs the query can match.
     cats = all_country_catalogs(chart, markets, songs=S.candidates(index, q))
-    req = q.crossJoin(reference_markets(chart, markets).select(F.col("region").alias("ref_country")))
+    # Every market with coordinates; only charted ones have catalog rows, so only they give hits.
+    req = q.crossJoin(market_points(markets).select(F.col("region").alias("ref_country")))
     return ranked_hits(index, req, cats, k).select("ref_country", *HIT_COLUMNS)
 
 
