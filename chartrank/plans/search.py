@@ -200,9 +200,13 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_searches_with(spark: SparkSession, chart: DataFrame, markets: DataFrame, work_dir: str):
-    """Stores the song index and every market's catalog once; returns a function answering a batch of searches."""
+    """Stores the song index and market catalogs once; returns a function answering a batch of searches.
+
+    Catalogs cover every market with coordinates, since a search may ask for any of them.
+    """
     index = song_index(chart, f"{work_dir}/index")
-    all_country_catalogs(chart, markets).write.mode("overwrite").parquet(f"{work_dir}/catalogs")
+    all_country_catalogs(chart, markets, market_points(markets)).write.mode("overwrite").parquet(
+        f"{work_dir}/catalogs")
     catalogs = spark.read.parquet(f"{work_dir}/catalogs")
     return lambda batch: answer_searches(index, batch, catalogs)
 
