@@ -37,14 +37,18 @@ DISTANCE_TAIL = " km.</b>"
 def clean_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapses bracketed spans holding a comma, drops worldwide lines and writes the cleaned text.
 
-    The number of changed lines is counted while writing and logged.
+    The number of changed lines is counted while writing (no second pass),
+    logged, and stored as a one-row JSON report beside the text.
     """
     lines = read_table(spark, data_dir, "chart_lines")
     cleaned = C.clean_lines(lines)
     obs = Observation("clean_chart_lines")
     observed = cleaned.observe(obs, F.count_if("changed").alias("n_changed"))
-    write_lines(observed, out_dir or job_dir(spark, "clean", "chart_lines"))
-    log.info("clean_chart_lines changed %s lines", obs.get.get("n_changed"))
+    path = out_dir or job_dir(spark, "clean", "chart_lines")
+    write_lines(observed, path)
+    n_changed = obs.get.get("n_changed")
+    log.info("clean_chart_lines changed %s lines", n_changed)
+    spark.createDataFrame([(n_changed,)], "n_changed long").write.mode("overwrite").json(f"{path}_report")
     return cleaned
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chartrank.plans import exports, geography, ranking, search
+from chartrank.plans import exports, geography, ingest, ranking, search
 from chartrank.sources.catalog import load_catalog
 from chartrank.sources.text import read_catalog_files, read_chart_csv, read_numbered_lines, read_tsv, write_tsv
 
@@ -134,3 +134,11 @@ def test_line_numbers_span_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r.value == f"line {r.line_no}" for r in rows)
+
+
+def test_clean_lines_report(spark, sf001, scratch):
+    path = os.path.join(scratch, "clean")
+    cleaned = ingest.clean_chart_lines(spark, sf001, out_dir=path)
+    report = spark.read.json(path + "_report").first()
+    assert report.n_changed == cleaned.filter("changed").count()
+    assert spark.read.text(path).count() == cleaned.count()
