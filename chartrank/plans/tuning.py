@@ -6,13 +6,17 @@ where ``gain`` grades how good a song is as an answer — every weight triple
 the mean NDCG@k of ranking each search's judged songs by
 ``relevance * (w_position P + w_streams S + w_distance D)``.
 
-The grid is a literal array exploded next to each judged row (66 triples at
-the default step of 0.1), so every triple is evaluated in the same
-distributed job; ranking within (search, triple) uses a per-group top-k.
+Searches with the same tokens and market rank the same songs alike, so they
+are evaluated once and weighted by how many searches they stand for. Each
+such group (its judged songs, bounded by the songs its query matches) is
+scored for every grid triple in one vectorised pandas function, so the grid
+never multiplies the rows that Spark shuffles.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from chartrank.operators import ranking as R
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_region_totals
 from chartrank.operators.common import materialize
-from chartrank.operators.geo import reference_distances, reference_markets
+from chartrank.operators.geo import market_points, reference_distances
 from chartrank.plans.search import song_index
 
 # Grid step over the weight simplex and the depth of the NDCG cut.
@@ -33,42 +37,60 @@ def weight_grid(step: float = WEIGHT_STEP) -> list[tuple[float, float, float]]:
     return [(i / n, j / n, (n - i - j) / n) for i in range(n + 1) for j in range(n + 1 - i)]
 
 
+GROUP_KEYS = ["q_key", "ref_country"]
+FIT_SCHEMA = "q_key string, ref_country string, wp double, ws double, wd double, ndcg double"
+
+
+def ndcg_per_triple(k: int, grid: list[tuple[float, float, float]]):
+    """A pandas function scoring one group of judged songs for every weight triple."""
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        gains = pdf["gain"].to_numpy(dtype=float)
+        ideal = np.sort(gains)[::-1][:k]
+        discounts = 1.0 / np.log2(np.arange(2, k + 2))
+        idcg = float((ideal * discounts[:len(ideal)]).sum())
+        if idcg <= 0:
+            return pd.DataFrame(columns=["q_key", "ref_country", "wp", "ws", "wd", "ndcg"])
+        rel = pdf["relevance"].to_numpy(dtype=float)
+        p, s, d = (pdf[c].to_numpy(dtype=float) for c in ("P", "S", "D"))
+        artists = pdf["artist"].to_numpy(dtype=str)
+        songs = pdf["song"].to_numpy(dtype=str)
+        rows = []
+        for wp, ws, wd in grid:
+            scores = rel * (wp * p + ws * s + wd * d)
+            # Score descending, then artist and song ascending, as the search orders hits.
+            order = np.lexsort((songs, artists, -scores))[:k]
+            dcg = float((gains[order] * discounts[:len(order)]).sum())
+            rows.append((pdf["q_key"].iat[0], pdf["ref_country"].iat[0], wp, ws, wd, dcg / idcg))
+        return pd.DataFrame(rows, columns=["q_key", "ref_country", "wp", "ws", "wd", "ndcg"])
+    return score
+
+
 def fit_blend_weights(chart: DataFrame, markets: DataFrame, judged: DataFrame, step: float = WEIGHT_STEP,
                       k: int = NDCG_K) -> DataFrame:
     """(rank, w_position, w_streams, w_distance, ndcg, n_searches): grid triples, best first."""
     sr = materialize(song_region_totals(chart))
     signals = R.popularity_signals(sr).select(F.col("artist"), F.col("track_name").alias("song"), "P", "S")
-    refs = reference_markets(chart, markets).join(
+    refs = market_points(markets).select("region").join(
         judged.select(F.col("ref_country").alias("region")).distinct(), "region", "left_semi")
     sets = R.song_region_sets(sr)
     dist = (sets.join(R.set_distance_signal(sets, reference_distances(refs, markets)), "regions")
             .select("ref_country", "artist", F.col("track_name").alias("song"), "D"))
     index = song_index(chart)
-    j = judged.withColumn("q_key", S.query_key("query"))
-    rel = S.match_scores(index, j)
-    rows = (j.join(rel, ["q_key", "artist", "song"], "left")
+    j = judged.withColumn("q_key", S.query_key("query")).filter(F.col("q_key").isNotNull())
+    weights = j.groupBy(*GROUP_KEYS).agg(F.count_distinct("search_id").alias("n_searches"))
+    pool = j.select(*GROUP_KEYS, "artist", "song", "gain").dropDuplicates([*GROUP_KEYS, "artist", "song"])
+    rel = S.match_scores(index, pool.select("q_key").distinct())
+    rows = (pool.join(rel, ["q_key", "artist", "song"], "left")
             .join(signals, ["artist", "song"]).join(dist, ["ref_country", "artist", "song"])
-            .select("search_id", "artist", "song", "gain", F.coalesce("score", F.lit(0.0)).alias("relevance"),
+            .select(*GROUP_KEYS, "artist", "song", "gain", F.coalesce("score", F.lit(0.0)).alias("relevance"),
                     "P", "S", "D"))
-    grid = F.array(*[F.struct(F.lit(a).alias("wp"), F.lit(b).alias("ws"), F.lit(c).alias("wd"))
-                     for a, b, c in weight_grid(step)])
-    scored = rows.select("*", F.explode(grid).alias("w")).select(
-        "search_id", "artist", "song", "gain", F.col("w.wp").alias("wp"), F.col("w.ws").alias("ws"),
-        F.col("w.wd").alias("wd"),
-        (F.col("relevance") * (F.col("w.wp") * F.col("P") + F.col("w.ws") * F.col("S") + F.col("w.wd") * F.col("D")))
-        .alias("score"))
-    by_score = Window.partitionBy("search_id", "wp", "ws", "wd").orderBy(
-        F.col("score").desc_nulls_last(), "artist", "song")
-    dcg = (scored.withColumn("r", F.row_number().over(by_score)).filter(F.col("r") <= k)
-           .groupBy("search_id", "wp", "ws", "wd")
-           .agg(F.sum(F.col("gain") / F.log2(F.col("r") + 1)).alias("dcg")))
-    by_gain = Window.partitionBy("search_id").orderBy(F.col("gain").desc(), "artist", "song")
-    idcg = (rows.withColumn("r", F.row_number().over(by_gain)).filter(F.col("r") <= k)
-            .groupBy("search_id").agg(F.sum(F.col("gain") / F.log2(F.col("r") + 1)).alias("idcg"))
-            .filter(F.col("idcg") > 0))
-    ndcg = dcg.join(idcg, "search_id").withColumn("ndcg", F.col("dcg") / F.col("idcg"))
-    fit = ndcg.groupBy("wp", "ws", "wd").agg(F.avg("ndcg").alias("ndcg"), F.count(F.lit(1)).alias("n_searches"))
+    per_group = rows.groupBy(*GROUP_KEYS).applyInPandas(ndcg_per_triple(k, weight_grid(step)), FIT_SCHEMA)
+    fit = (per_group.join(weights, GROUP_KEYS)
+           .groupBy("wp", "ws", "wd")
+           .agg((F.sum(F.col("ndcg") * F.col("n_searches")) / F.sum("n_searches")).alias("ndcg"),
+                F.sum("n_searches").alias("n_searches")))
     order = [F.col("ndcg").desc(), F.col("wd").desc(), F.col("ws").desc(), F.col("wp").desc()]
+    # One row per grid triple: a small final numbering.
     return (fit.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank", F.col("wp").alias("w_position"), F.col("ws").alias("w_streams"),
                     F.col("wd").alias("w_distance"), "ndcg", "n_searches"))
