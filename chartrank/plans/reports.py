@@ -6,7 +6,7 @@ grain, so that the shuffle carries partial aggregates rather than rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import GLOBAL_REGION
@@ -117,22 +117,27 @@ def local_music_share(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("n_local_rows") / F.col("n_rows")).alias("local_share"))
 
 
-def song_momentum(spark: SparkSession, data_dir: str, days: int = 7, k: int = 10) -> DataFrame:
-    """Per market and day, the ``k`` songs that climbed most since ``days`` days earlier.
+def song_momentum(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per market and chart day, the ``k`` songs that climbed most since the market's previous chart day.
 
     A song's place on a day is its best (smallest) non-NULL position among that
     day's rows in the market; only songs charted on both days count. Rising
     songs are what the mean-based signals hide: a song climbing fast from the
-    bottom has a poor mean position. The earlier day is found by an equi-join on
-    (region, song, date - days), so no market's history is sorted as one group.
+    bottom has a poor mean position. The previous chart day comes from the
+    short list of each market's days (a lag over at most one row per day), and
+    the earlier places are then found by an equi-join, so the chart itself is
+    never sorted per market.
     """
     chart = (market_chart(spark, data_dir)
              .filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull() & F.col("position").isNotNull()))
     places = chart.groupBy("region", "date", "artist", "track_name").agg(F.min("position").alias("position"))
-    before = places.select("region", "artist", "track_name", F.date_add("date", days).alias("date"),
+    days = places.select("region", "date").distinct()
+    prev = days.withColumn("previous_date", F.lag("date").over(Window.partitionBy("region").orderBy("date")))
+    before = places.select("region", "artist", "track_name", F.col("date").alias("previous_date"),
                            F.col("position").alias("previous_position"))
-    moves = (places.join(before, ["region", "date", "artist", "track_name"])
+    moves = (places.join(prev, ["region", "date"]).join(before, ["region", "previous_date", "artist", "track_name"])
              .withColumn("gain", F.col("previous_position") - F.col("position")))
     order = [F.col("gain").desc(), F.col("position").asc(), F.col("artist").asc(), F.col("track_name").asc()]
     top = top_k_per_group(moves, ["region", "date"], order, k)
-    return top.select("region", "date", "rank", "artist", "track_name", "position", "previous_position", "gain")
+    return top.select("region", "date", "previous_date", "rank", "artist", "track_name", "position",
+                      "previous_position", "gain")
