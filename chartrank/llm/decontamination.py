@@ -4,11 +4,12 @@ The items form an inverted index: for each word, the items that hold it with
 their BM25 weight, in blocks of items that know their largest weight. Weights
 are shares of what an item scores against its own text, so one threshold suits
 all items. Every passage of every document is a query, answered by block-max
-WAND for many passages at once: the largest weights of the passage's words are
-added up, first over all items, then for each block, and whatever cannot reach
-the threshold is skipped. Only the blocks that remain are scored. All items at
-the threshold or above are retrieved, and one counts as found when the passage
-also holds its question and its answer nearly word for word.
+WAND for many passages at once: the largest weights of a passage's words are
+added up for each block, and blocks that cannot reach the threshold are skipped.
+An item's most widespread words, up to half the threshold, cannot make it a hit
+by themselves, so these bounds leave them out. What remains is scored in full.
+All items at the threshold or above are retrieved, and one counts as found when
+the passage also holds its question and its answer nearly word for word.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from chartrank.sources.tables import read_table
 
 _K1, _B = 1.2, 0.75
 _BLOCK = 16
-#: Passages searched at once.
-_PASSAGES = 2048
+#: Texts searched at once.
+_TEXTS = 500
 #: Items indexed at once; a larger benchmark is searched in several passes over the documents.
 _INDEX_BYTES = 4 << 20
 _SHINGLE = 5
@@ -53,7 +54,8 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
 class ItemIndex:
     """Inverted index of benchmark items; ``items`` has item_id, question and answer."""
 
-    def __init__(self, items: pd.DataFrame):
+    def __init__(self, items: pd.DataFrame, threshold: float):
+        self.threshold = threshold - 1e-9
         parts = zip(*[self._split(items[c].tolist()) for c in ("question", "answer")])
         self.ids, self.parts = self._alike_together(items["item_id"].tolist(), list(parts))
         whole = [np.concatenate(p) for p in self.parts]
@@ -68,11 +70,18 @@ class ItemIndex:
         weight = idf[term] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * length[self.item] / max(length.mean(), 1) if len(length) else 1))
         self.weight = weight / np.bincount(self.item, weight, minlength=len(whole))[self.item]
         self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
-        self.blocks = (len(whole) - 1) // _BLOCK + 1
-        edge = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (self.item[1:] // _BLOCK != self.item[:-1] // _BLOCK))) if len(term) else term
-        self.block, self.block_most = self.item[edge] // _BLOCK, np.maximum.reduceat(self.weight, edge) if len(edge) else self.weight
-        self.block_start = np.searchsorted(term[edge], np.arange(len(self.terms) + 1))
-        self.most = np.maximum.reduceat(self.weight, self.start[:-1]) if len(self.terms) else self.weight
+        self.blocks = max(0, len(whole) - 1) // _BLOCK + 1
+        # The postings that bounds are made of: all but each item's most widespread words.
+        order = np.lexsort((term, -df[term], self.item))
+        sums = np.cumsum(self.weight[order])
+        first = np.searchsorted(self.item[order], self.item[order])
+        telling = np.sort(order[sums - sums[first] + self.weight[order][first] > threshold / 2]) if len(order) else order
+        telling_term, block = term[telling], self.item[telling] // _BLOCK
+        edge = np.flatnonzero(np.append(True, (telling_term[1:] != telling_term[:-1]) | (block[1:] != block[:-1]))) if len(telling) else telling
+        self.block, self.block_most = block[edge], np.maximum.reduceat(self.weight[telling], edge) if len(edge) else np.zeros(0)
+        self.block_start = np.searchsorted(telling_term[edge], np.arange(len(self.terms) + 1))
+        self.likely = np.zeros(1 << 20, dtype=bool)
+        self.likely[(self.terms[np.unique(telling_term)] >> np.uint64(44)).astype(np.int64)] = True
 
     @staticmethod
     def _alike_together(ids: list, parts: list) -> tuple[list, list]:
@@ -88,33 +97,28 @@ class ItemIndex:
         owner, words = words_of(texts)
         return np.split(words, np.searchsorted(owner, np.arange(1, len(texts)))) if texts else []
 
-    def search(self, passage: np.ndarray, term: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """(passage, item) for all items whose weights for a passage's distinct words sum to the threshold or more."""
-        threshold -= 1e-9
-        able = np.bincount(passage, self.most[term]) >= threshold if len(passage) else np.zeros(0, bool)
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for at in range(0, int(able.sum()), _PASSAGES):
-            chosen = np.flatnonzero(able)[at:at + _PASSAGES]
-            a, b = np.searchsorted(passage, [chosen[0], chosen[-1] + 1])
-            own = able[passage[a:b]]
-            near, terms = np.searchsorted(chosen, passage[a:b][own]), term[a:b][own]
-            row, posting = self._postings(near, terms, self.block_start)
-            bound = np.bincount(row * self.blocks + self.block[posting], self.block_most[posting], minlength=len(chosen) * self.blocks)
-            alive = bound >= threshold
-            kept = alive.reshape(-1, self.blocks).any(axis=1)[near]
-            row, posting = self._postings(near[kept], terms[kept], self.start)
-            scored = alive[row * self.blocks + self.item[posting] // _BLOCK]
-            row, posting = row[scored], posting[scored]
-            pair, which = np.unique(row * len(self.ids) + self.item[posting], return_inverse=True)
-            pair = pair[np.bincount(which, self.weight[posting], minlength=len(pair)) >= threshold]
-            found.append((chosen[pair // len(self.ids)], pair % len(self.ids)))
-        return tuple(np.concatenate(x) for x in zip(*found))
+    def bounded(self, passage: np.ndarray, term: np.ndarray) -> dict[int, np.ndarray]:
+        """For each passage that may hold an item, which blocks may; from its distinct telling words."""
+        row, posting = self._postings(passage, term, self.block_start)
+        pair, which = np.unique(row * self.blocks + self.block[posting], return_inverse=True)
+        pair = pair[np.bincount(which, self.block_most[posting], minlength=len(pair)) >= self.threshold / 2 - 1e-9]
+        alive, first = np.unique(pair // self.blocks, return_index=True)
+        return dict(zip(alive.tolist(), np.split(pair % self.blocks, first[1:]))) if len(pair) else {}
+
+    def search(self, words: np.ndarray, blocks: np.ndarray) -> list[int]:
+        """All items of these blocks whose weights for a passage's words sum to the threshold or more."""
+        own = np.unique(words)
+        at = np.minimum(np.searchsorted(self.terms, own), len(self.terms) - 1)
+        _, posting = self._postings(at, at[self.terms[at] == own], self.start)
+        posting = posting[np.isin(self.item[posting] // _BLOCK, blocks)]
+        return np.flatnonzero(np.bincount(self.item[posting], self.weight[posting]) >= self.threshold).tolist()
 
     @staticmethod
     def _postings(row: np.ndarray, terms: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, number of the posting) for all postings of each row's term."""
         n = start[terms + 1] - start[terms]
-        return np.repeat(row, n), np.arange(n.sum()) + np.repeat(start[terms] - np.append(0, np.cumsum(n)[:-1]), n) if len(n) else n
+        row = row[:len(n)]
+        return np.repeat(row, n), np.arange(n.sum()) + np.repeat(start[terms] - np.append(0, np.cumsum(n)[:-1]), n) if len(n) else np.zeros(0, np.int64)
 
     def overlap(self, item: int, passage: np.ndarray) -> float:
         """The smaller share of the question's and the answer's shingles that the passage holds."""
@@ -126,27 +130,25 @@ class ItemIndex:
         return min(shares, default=0.0)
 
 
-def _hits(texts: list[str], index: ItemIndex, threshold: float, overlap: float) -> Iterator[tuple[int, int, float]]:
+def _hits(texts: list[str], index: ItemIndex, overlap: float) -> Iterator[tuple[int, int, float]]:
     """(text number, item number, overlap) for each item found in a text."""
     step = max(64, index.longest)
     owner, words = words_of(texts)
     first = np.searchsorted(owner, np.arange(len(texts) + 1))
-    at = np.searchsorted(index.terms, words)
-    at[at == len(index.terms)] = 0
-    known = np.flatnonzero(index.terms[at] == words)
-    term = at[known]
+    known = np.flatnonzero(index.likely[(words >> np.uint64(44)).astype(np.int64)])
+    term = np.minimum(np.searchsorted(index.terms, words[known]), len(index.terms) - 1)
+    known, term = known[(same := index.terms[term] == words[known])], term[same]
     # A passage is two steps long and starts at every step, so any item lies whole in one of them.
-    steps = (first[1:] - first[:-1]) // step + 1
-    base = np.append(0, np.cumsum(steps + 1))
+    base = np.append(0, np.cumsum((first[1:] - first[:-1]) // step + 2))
     place = base[owner[known]] + (known - first[owner[known]]) // step + 1
     key = np.unique(np.concatenate([place, place - 1]) * len(index.terms) + np.tile(term, 2))
-    passage, term = key // len(index.terms), key % len(index.terms)
     best: dict[tuple[int, int], float] = {}
-    for p, item in zip(*(x.tolist() for x in index.search(passage, term, threshold))):
+    for p, blocks in index.bounded(key // len(index.terms), key % len(index.terms)).items():
         text = int(np.searchsorted(base, p, side="right")) - 1
         at = p - int(base[text]) - 1
         own = words[int(first[text]) + max(0, at * step):min(int(first[text + 1]), int(first[text]) + (at + 2) * step)]
-        best[text, item] = max(best.get((text, item), 0.0), index.overlap(item, own))
+        for item in index.search(own, blocks):
+            best[text, item] = max(best.get((text, item), 0.0), index.overlap(item, own))
     for (text, item), share in best.items():
         if share >= overlap:
             yield text, item, share
@@ -166,14 +168,16 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     found = spark.createDataFrame([], "doc_id long, item_id long, overlap double")
     for k in range(rounds):
         part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(rounds)) == k).toPandas()
-        index = ItemIndex(part)
+        index = ItemIndex(part, threshold)
         if not len(index.terms):
             continue
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                hits = list(_hits(batch["text"].tolist(), index, threshold, overlap))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[[x[0] for x in hits]].to_numpy(), "item_id": [index.ids[x[1]] for x in hits], "overlap": [x[2] for x in hits]})
+                for at in range(0, len(batch), _TEXTS):
+                    part = batch.iloc[at:at + _TEXTS]
+                    hits = list(_hits(part["text"].tolist(), index, overlap))
+                    yield pd.DataFrame({"doc_id": part["doc_id"].iloc[[x[0] for x in hits]].to_numpy(), "item_id": [index.ids[x[1]] for x in hits], "overlap": [x[2] for x in hits]})
 
         found = found.union(docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, overlap double"))
     return found
