@@ -24,6 +24,8 @@ from chartrank.llm.tokens import Words, mix, pieces
 from chartrank.sources.tables import read_table
 
 FEATURE_BITS = 20
+#: Texts whose words are counted at once.
+_TEXTS = 250
 _REPEATED = np.uint64(0x5265706561746564)
 
 
@@ -84,9 +86,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple[np.ndarray, np.ndarray, float]] = []
         for batch in batches:
-            features, values, at = sparse_vectors(list(batch["text"]))
-            features, values = features.astype(np.int32), values.astype(np.float32)
-            rows += [(features[a:b], values[a:b], y) for a, b, y in zip(at[:-1], at[1:], batch["label"])]
+            for some in range(0, len(batch), _TEXTS):
+                part = batch.iloc[some:some + _TEXTS]
+                features, values, at = sparse_vectors(part["text"].tolist())
+                features, values = features.astype(np.int32), values.astype(np.float32)
+                rows += [(features[a:b], values[a:b], y) for a, b, y in zip(at[:-1], at[1:], part["label"])]
         model = FollowTheLeader(1 << FEATURE_BITS)
         order = np.random.default_rng(0)
         for _ in range(passes if rows else 0):
@@ -108,9 +112,12 @@ def score_quality(docs: DataFrame, model: pd.DataFrame, to: str = "quality_score
         weights = np.zeros((1 << FEATURE_BITS) + 1)
         weights[features] = learnt
         for batch in texts:
-            found, values, at = sparse_vectors(list(batch))
-            total = np.concatenate(([0.0], np.cumsum(weights[found] * values)))
-            yield pd.Series(1 / (1 + np.exp(-(total[at[1:]] - total[at[:-1]] + 0.3 * weights[-1]))))
+            x = [np.zeros(0)]
+            for some in range(0, len(batch), _TEXTS):
+                found, values, at = sparse_vectors(batch.iloc[some:some + _TEXTS].tolist())
+                total = np.concatenate(([0.0], np.cumsum(weights[found] * values)))
+                x.append(total[at[1:]] - total[at[:-1]])
+            yield pd.Series(1 / (1 + np.exp(-np.concatenate(x) - 0.3 * weights[-1])))
 
     return docs.withColumn(to, score("text"))
 

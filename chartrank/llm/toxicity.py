@@ -45,6 +45,14 @@ _COST = {"stand_in": 1.0, "as_written": 3.0, "repeated": 2.5, "joined": 1.5}
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-][^\W_]){3,}(?![^\W_])")
 _DISGUISED = re.compile(r"(?<!\S)(?=\S*?(?:[0-9@$!|+][^\W\d_]|[^\W\d_][0-9@]|[^\W\d_]\$\$?(?!\$)|([^\W\d_])\1\1))\S+")
 
+# For a first look: 1 letters and all that Latin-1 lacks, 2 stand-ins, 3 separators.
+_KINDS = np.zeros(256, dtype=np.uint8)
+_KINDS[65:91] = _KINDS[97:123] = _KINDS[128:] = _KINDS[ord("?")] = 1
+_KINDS[[ord(c) for c in "0123456789@$!|+"]] = 2
+_KINDS[[ord(c) for c in _SEPARATORS]] = 3
+#: Texts whose words are hashed at once.
+_TEXTS = 250
+
 PREFIX_BYTES = (4, 5, 6, 7)
 FEATURE_BITS = 22
 MIN_EVIDENCE = 3.5
@@ -56,13 +64,13 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_SIZE**3, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                for at in range(0, len(text or ""), 1 << 20):
-                    code = np.frombuffer(text[at:at + (1 << 20)].lower().encode("utf-32-le", "replace"), dtype=np.uint32)
+            for some in range(0, len(batch), _TEXTS):
+                joined = " ".join(x for x in batch["text"].iloc[some:some + _TEXTS] if x).lower()
+                for at in range(0, len(joined), 1 << 18):
+                    code = np.frombuffer(joined[at:at + (1 << 18)].encode("utf-32-le", "replace"), dtype=np.uint32)
                     s = np.concatenate(([0, 0], _SYMBOLS[np.minimum(code, 0x250)], [0]))
                     s = s[np.concatenate(([True], (s[1:] > 0) | (s[:-1] > 0)))]
-                    if len(s) > 2:
-                        total += np.bincount((s[:-2] * _SIZE + s[1:-1]) * _SIZE + s[2:], minlength=_SIZE**3)
+                    total += np.bincount((s[:-2] * _SIZE + s[1:-1]) * _SIZE + s[2:], minlength=_SIZE**3)
         code = np.flatnonzero(total)
         yield pd.DataFrame({"code": code, "n": total[code]})
 
@@ -123,12 +131,26 @@ def decode(span: str, model: np.ndarray) -> str:
     return "".join(reversed(out))
 
 
+def may_be_disguised(text: str) -> bool:
+    """A quick look that never misses a span that the patterns find."""
+    c = np.frombuffer(text.encode("latin-1", "replace"), dtype=np.uint8)
+    if len(c) < 2:
+        return False
+    kind = _KINDS[c]
+    letter, mark, blank = kind == 1, kind == 2, kind == 3
+    if ((mark[1:] & letter[:-1]) | (letter[1:] & mark[:-1])).any() or ((c[2:] == c[1:-1]) & (c[1:-1] == c[:-2]) & letter[2:]).any():
+        return True
+    return bool((blank[1:-5] & blank[3:-3] & blank[5:-1] & ~blank[2:-4] & ~blank[4:-2]).any())
+
+
 def restorer(model: np.ndarray):
     """A function that restores the disguised spans of a text; spans seen before are remembered."""
     known = lru_cache(maxsize=1 << 16)(lambda span: decode(span, model))
 
     def restore(text: str | None) -> str:
-        text = _SPACED.sub(lambda m: known(m[0]), text or "")
+        if not text or not may_be_disguised(text):
+            return text or ""
+        text = _SPACED.sub(lambda m: known(m[0]), text)
         return _DISGUISED.sub(lambda m: known(m[0]) if len(m[0]) < 64 else decode(m[0], model), text)
 
     return restore
@@ -203,10 +225,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_l
         restore = restorer(language)
         found, marks, seen = [], [], 0
         for batch in batches:
-            owner, features, contexts = _features([restore(x) for x in batch["text"]])
-            found.append((owner + seen, features, contexts))
-            marks.append(batch["label"].to_numpy())
-            seen += len(batch)
+            for at in range(0, len(batch), _TEXTS):
+                part = batch.iloc[at:at + _TEXTS]
+                owner, features, contexts = _features([restore(x) for x in part["text"]])
+                found.append((owner + seen, features, contexts))
+                marks.append(part["label"].to_numpy())
+                seen += len(part)
         if seen:
             yield _fit(*(np.concatenate(x) for x in zip(*found)), np.concatenate(marks))
 
@@ -225,9 +249,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "toxicity")
         weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
         weights[model.features] = model.weights
         for batch in texts:
-            owner, features, _ = _features([restore(x) for x in batch])
-            x = model.curve[0] + model.curve[1] * _density(weights, owner, features, len(batch))
-            yield pd.Series(1 / (1 + np.exp(-x)))
+            x = [np.zeros(0)]
+            for at in range(0, len(batch), _TEXTS):
+                part = [restore(t) for t in batch.iloc[at:at + _TEXTS]]
+                owner, features, _ = _features(part)
+                x.append(_density(weights, owner, features, len(part)))
+            yield pd.Series(1 / (1 + np.exp(-model.curve[0] - model.curve[1] * np.concatenate(x))))
 
     return docs.withColumn(to, score("text"))
 
