@@ -26,12 +26,13 @@ MAX_SURFACE_KM = 20015.0
 GLOBAL_REGION = "global"
 
 # Word tokens: runs of letters, marks, digits and underscore, which may be
-# joined by an apostrophe, a typographic apostrophe or a full stop.
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*"
+# joined by an apostrophe, a typographic apostrophe or a full stop. The possessive
+# repeat keeps long tokens from exhausting the matcher's stack.
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*+"
 
 # A decimal number with optional sign, fraction and exponent ("7.8E-4").
 # NaN, infinities, blanks and thousands separators do not match.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # A square-bracketed span holding a comma, taken greedily over the whole line.
 BRACKET_COMMA_PATTERN = r"(?s)\[.*,.*\]"

@@ -17,7 +17,7 @@ from chartrank.operators.common import score_order, top_k
 from chartrank.sources.tables import market_chart
 
 # Log2 of the number of buckets of the distinct-count sketches.
-SKETCH_LG_K = 14
+SKETCH_LG_K = 17
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

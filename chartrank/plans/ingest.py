@@ -187,7 +187,7 @@ def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- catalog files -------------------------------------------------------------------------
 
 
-def load_catalog_files(spark: SparkSession, data_dir: str, on_bad: str = "drop",
+def load_catalog_files(spark: SparkSession, data_dir: str, on_bad: str = "fail",
                        quarantine_dir: str | None = None) -> DataFrame:
     """Catalog lines trimmed, split and parsed; malformed lines fail the job or go to quarantine."""
     good, bad = load_catalog(read_table(spark, data_dir, "catalog_lines"), on_bad=on_bad)
@@ -196,6 +196,11 @@ def load_catalog_files(spark: SparkSession, data_dir: str, on_bad: str = "drop",
     return good
 
 
+def load_valid_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed catalog lines, parsed; malformed ones go to quarantine."""
+    return load_catalog_files(spark, data_dir, on_bad="drop")
+
+
 # --- stored distance matrix and fetched pages ---------------------------------------------
 
 

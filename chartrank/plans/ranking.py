@@ -222,7 +222,8 @@ def ranked_catalog(spark: SparkSession, data_dir: str, country: str = DEFAULT_CO
     chart, markets = _inputs(spark, data_dir)
     path = catalog_dir or job_dir(spark, "catalog")
     out = country_catalog(chart, markets, country)
-    write_partitioned(out.select("artist", "song", "ranking", "ref_country"), path, "ref_country")
+    # The market's folder is replaced as a whole, so that an empty catalog replaces an older one too.
+    out.select("artist", "song", "ranking").write.mode("overwrite").parquet(f"{path}/ref_country={country}")
     return read_catalog(spark, path, country)
 
 

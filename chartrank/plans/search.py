@@ -61,10 +61,10 @@ def song_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_index(index: S.SearchIndex, path: str, with_docs: bool = True) -> None:
     """Stores the postings, term and field tables (and the documents), replacing any previous index.
 
-    Postings are clustered by term and sorted within files, so a term lookup
+    Postings are clustered by term, common terms over several files, and sorted within files, so a term lookup
     skips row groups by their min/max statistics.
     """
-    (index.postings.repartition("term").sortWithinPartitions("field", "term")
+    (index.postings.hint("rebalance", F.col("term")).sortWithinPartitions("field", "term")
      .write.mode("overwrite").parquet(f"{path}/postings"))
     stored = index.postings.sparkSession.read.parquet(f"{path}/postings")
     if with_docs:

@@ -65,7 +65,7 @@ def write_json_lines(df: DataFrame, path: str, column: str = "document") -> None
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format(fmt).save(path))
 
 
