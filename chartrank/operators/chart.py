@@ -9,6 +9,8 @@ rather than to the raw rows, so the chart is scanned and shuffled once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,13 @@ def with_song_identity(chart: DataFrame) -> DataFrame:
 
 def song_region_totals(chart: DataFrame) -> DataFrame:
     """(artist, track_name, region) → rows, sums and non-NULL counts of position and streams."""
+    return chart_totals(chart, [*SONG, "region"])
+
+
+def chart_totals(chart: DataFrame, keys: Sequence[str] = tuple(SONG)) -> DataFrame:
+    """Per song, or per finer ``keys``: rows, sums and non-NULL counts of position and streams."""
     return (with_song_identity(chart)
-            .groupBy("artist", "track_name", "region")
+            .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.sum("position").alias("pos_sum"),
                  F.count("position").alias("pos_n"),
@@ -35,7 +42,7 @@ def song_region_totals(chart: DataFrame) -> DataFrame:
 
 
 def song_totals(song_region: DataFrame) -> DataFrame:
-    """Rolls the (song, region) aggregate up to songs with mean position and mean streams."""
+    """Rolls an aggregate of ``chart_totals`` up to songs with mean position and mean streams."""
     agg = song_region.groupBy(*SONG).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("pos_sum").alias("pos_sum"),
@@ -53,8 +60,9 @@ def song_chart_stats(chart: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.avg("position").alias("mean_position"),
                  F.avg("streams").alias("mean_streams"),
-                 F.count_distinct("region").alias("n_regions"),
-                 F.count_distinct("date").alias("n_days"),
+                 # Sets bounded by the markets and the calendar: two distinct counts without tripling the rows.
+                 F.size(F.collect_set("region")).cast("long").alias("n_regions"),
+                 F.size(F.collect_set("date")).cast("long").alias("n_days"),
                  F.min("date").alias("first_date"),
                  F.max("date").alias("last_date")))
 

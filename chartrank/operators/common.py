@@ -1,4 +1,4 @@
-"""Small helpers shared by the operators: size-checked broadcast, ordering, top-k."""
+"""Small helpers shared by the operators: one-row totals, ordering, top-k, stored intermediate results."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task. Market and
-# country lists, market-pair matrices and one-row totals sit far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count runs on a dimension table, so it is a cheap job; beyond the limit
-    the frame is returned unmarked and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Puts the columns of a one-row aggregate on every row (a scalar subquery)."""

@@ -1,9 +1,8 @@
 """Geography: market centroids, great-circle distances and distance matrices.
 
-Markets are a dimension table (one row per market), so distance lookups are
-broadcast joins against it. A matrix between markets has at most
-markets × markets rows; it is broadcast only after that bound is checked on
-the markets table itself, never by counting the (large) chart.
+Markets are a dimension table (one row per market). A matrix between markets
+has at most markets × markets rows; it is written once, and Spark picks the
+join from its file size.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import haversine_km
-from chartrank.operators.common import BROADCAST_ROW_LIMIT, checked_broadcast
+from chartrank.operators.common import materialize
 
 
 def market_points(markets: DataFrame) -> DataFrame:
@@ -24,11 +23,6 @@ def charted_regions(chart: DataFrame) -> DataFrame:
     return chart.select("region").distinct()
 
 
-def reference_markets(chart: DataFrame, markets: DataFrame) -> DataFrame:
-    """Charted regions with a market row holding both coordinates: the markets a ranking can be made for."""
-    return market_points(markets).select("region").join(charted_regions(chart), "region", "left_semi")
-
-
 def distances_from(markets: DataFrame, origin: str) -> DataFrame:
     """(ref_country, region, km) from ``origin`` to every market with coordinates.
 
@@ -46,34 +40,27 @@ def distances_from(markets: DataFrame, origin: str) -> DataFrame:
 def reference_distances(refs: DataFrame, markets: DataFrame) -> DataFrame:
     """(ref_country, region, km) from each reference market in ``refs.region`` to every market with coordinates.
 
-    The result is broadcast into the chart join when markets² fits the limit.
+    The matrix is written once, so the planner knows its size when it picks the joins that use it.
     """
     pts = market_points(markets)
-    n_markets = pts.count()
     o = refs.select(F.col("region").alias("ref_country")).distinct().join(
         pts.select(F.col("region").alias("ref_country"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon")),
         "ref_country")
-    matrix = (o.crossJoin(F.broadcast(pts) if n_markets <= BROADCAST_ROW_LIMIT else pts)
-              .select("ref_country", "region",
-                      haversine_km(F.col("o_lat"), F.col("o_lon"), F.col("lat"), F.col("lon")).alias("km")))
-    return F.broadcast(matrix) if n_markets * n_markets <= BROADCAST_ROW_LIMIT else matrix
+    return materialize(o.crossJoin(pts).select(
+        "ref_country", "region",
+        haversine_km(F.col("o_lat"), F.col("o_lon"), F.col("lat"), F.col("lon")).alias("km")))
 
 
-def pair_distances(left: DataFrame, right: DataFrame, markets: DataFrame,
-                   left_col: str = "region1", right_col: str = "region2") -> DataFrame:
-    """Every ordered pair of a region of ``left`` with one of ``right``, with km.
+def pair_distances(regions: DataFrame, markets: DataFrame, left_col: str = "region1",
+                   right_col: str = "region2") -> DataFrame:
+    """Every ordered pair of two regions of the list ``regions`` (region), with km.
 
-    The output is by definition all pairs of two distinct region lists; the
-    right list is broadcast once its size is checked. km is NULL when either
-    region lacks coordinates.
+    The output is by definition all pairs of a list of markets. km is NULL when
+    either region lacks coordinates. The list is written once with its
+    coordinates, so whatever it comes from is read once.
     """
-    pts = checked_broadcast(market_points(markets))
-    l = (left.select(F.col(left_col)).distinct()
-         .join(pts.select(F.col("region").alias(left_col), F.col("lat").alias("lat1"), F.col("lon").alias("lon1")),
-               left_col, "left"))
-    r = (right.select(F.col(right_col)).distinct()
-         .join(pts.select(F.col("region").alias(right_col), F.col("lat").alias("lat2"), F.col("lon").alias("lon2")),
-               right_col, "left"))
-    return (l.crossJoin(checked_broadcast(r))
-            .select(left_col, right_col,
-                    haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("km")))
+    located = materialize(regions.select("region").distinct().join(market_points(markets), "region", "left"))
+    left = located.select(F.col("region").alias(left_col), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
+    right = located.select(F.col("region").alias(right_col), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    return left.crossJoin(right).select(
+        left_col, right_col, haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("km"))

@@ -25,7 +25,7 @@ broadcast, so no step funnels rows into one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,7 +157,7 @@ def multi_market_blend(signals: DataFrame, song_sets: DataFrame, set_signal: Dat
                     combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking")))
 
 
-def weighted(weights: tuple[float, ...]) -> Callable[..., Column]:
+def weighted(weights: Sequence[float]) -> Callable[..., Column]:
     """``w1*x1 + w2*x2 + ...``, added left to right; NULL if any term is NULL."""
     def combine(*signals: Column) -> Column:
         out = F.lit(float(weights[0])) * signals[0]

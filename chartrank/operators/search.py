@@ -21,7 +21,7 @@ and field), sums term scores per field, and keeps the best field:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -127,20 +127,27 @@ def score_parts(index: SearchIndex, qterms: DataFrame, key_col: str = "q_key") -
     return parts.withColumn("idf", idf).withColumn("term_score", term_score)
 
 
-def relevance(index: SearchIndex, parts: DataFrame, key_col: str = "q_key") -> DataFrame:
-    """(q_key, corpus..., id..., score): the best field's sum of term scores, repeats counting each time."""
+def relevance(index: SearchIndex, parts: DataFrame, key_col: str = "q_key",
+              boosts: Mapping[str, float] | None = None) -> DataFrame:
+    """(q_key, corpus..., id..., score): the best field's sum of term scores, repeats counting each time.
+
+    ``boosts`` multiplies the sum of a field before the best field is chosen; a field without one keeps its sum.
+    """
+    boosts = boosts or {}
     contrib = F.col("n_in_query") * F.col("term_score")
-    per_field = [F.sum(F.when(F.col("field") == f, contrib)) for f in index.field_names]
+    per_field = [F.sum(F.when(F.col("field") == f, contrib)) * F.lit(float(boosts.get(f, 1.0)))
+                 for f in index.field_names]
     best = per_field[0] if len(per_field) == 1 else F.greatest(*per_field)
     return (parts.groupBy(key_col, *index.corpus_cols, *index.id_cols).agg(best.alias("score")))
 
 
-def match_scores(index: SearchIndex, queries: DataFrame, key_col: str = "q_key") -> DataFrame:
+def match_scores(index: SearchIndex, queries: DataFrame, key_col: str = "q_key",
+                 boosts: Mapping[str, float] | None = None) -> DataFrame:
     """Relevance of every matching document for each distinct query key of ``queries``."""
     qterms = query_terms(queries, key_col)
     if index.corpus_cols:
         qterms = qterms.join(queries.select(key_col, *index.corpus_cols).distinct(), key_col)
-    return relevance(index, score_parts(index, qterms, key_col), key_col)
+    return relevance(index, score_parts(index, qterms, key_col), key_col, boosts)
 
 
 def candidates(index: SearchIndex, queries: DataFrame, key_col: str = "q_key") -> DataFrame:
@@ -149,6 +156,33 @@ def candidates(index: SearchIndex, queries: DataFrame, key_col: str = "q_key") -
     return index.postings.join(terms, "term", "left_semi").select(*index.id_cols).distinct()
 
 
+def one_edit_keys(word: Column) -> Column:
+    """Keys of which two words share at least one if a single inserted, deleted or replaced character parts them.
+
+    Such an edit lies in one half of the shorter word, so the other half stands
+    unchanged at the start or the end of both. A word is keyed once as the
+    shorter (or equally long) of a pair and once as the longer.
+    """
+    def halves(shorter: Column) -> list[Column]:
+        half = F.floor(shorter / 2).cast("int")
+        return [F.struct(F.lit(side).alias("side"), shorter.alias("length"), part.alias("part"))
+                for side, part in (("start", F.left(word, half)), ("end", F.right(word, shorter - half)))]
+
+    return F.array(*halves(F.length(word)), *halves(F.length(word) - 1))
+
+
+def closest_words(words: DataFrame, known: DataFrame) -> DataFrame:
+    """(term, suggestion): per term of ``words``, the known word one character away that most documents hold.
+
+    ``known`` is (term, n_docs); ties go to the smallest word, and terms without such a word have no row.
+    """
+    asked = words.select("term", F.explode(one_edit_keys(F.col("term"))).alias("key"))
+    near = known.select(F.col("term").alias("word"), "n_docs", F.explode(one_edit_keys(F.col("term"))).alias("key"))
+    pairs = asked.join(near, "key").filter(F.levenshtein("term", "word", 1) == 1)
+    return (pairs.groupBy("term").agg(F.min(F.struct((-F.col("n_docs")).alias("n"), "word")).alias("best"))
+            .select("term", F.col("best.word").alias("suggestion")))
+
+
 def single_query(spark, query: str) -> DataFrame:
     """A one-row frame holding the key of one query string."""
     return spark.createDataFrame([(query,)], "query string").select(query_key("query").alias("q_key"))

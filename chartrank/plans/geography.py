@@ -1,8 +1,8 @@
 """Geography jobs: the market distance matrix, resuming a stored matrix, neighbours and taste overlap.
 
 Each of these is over market pairs. Markets are a dimension (tens to a few
-thousand rows), so the pair tables are small and built with broadcast joins
-behind a row-count check.
+thousand rows), so the pair tables are small; the chart is read once for the
+list of charted markets.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from chartrank.functions.scalars import haversine_km, parse_decimal
-from chartrank.operators.common import checked_broadcast, top_k_per_group
-from chartrank.operators.geo import charted_regions, market_points, pair_distances, reference_markets
-from chartrank.plans.ranking import catalog_order, all_country_catalogs
+from chartrank.functions.scalars import parse_decimal
+from chartrank.operators.chart import song_region_totals
+from chartrank.operators.common import materialize, top_k_per_group
+from chartrank.operators.geo import charted_regions, pair_distances, reference_distances
+from chartrank.plans.ranking import catalog_from_song_region, catalog_order, charted_markets
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.tables import market_chart, read_table
 
@@ -23,9 +24,7 @@ def build_distance_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
     """km between every ordered pair of charted markets from their centroids; written as a table."""
     chart = market_chart(spark, data_dir)
     markets = read_table(spark, data_dir, "markets")
-    regions = charted_regions(chart)
-    out = pair_distances(regions.withColumnRenamed("region", "region1"),
-                         regions.withColumnRenamed("region", "region2"), markets)
+    out = pair_distances(charted_regions(chart), markets)
     path = out_dir or job_dir(spark, "distances", "matrix")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -48,11 +47,9 @@ def resume_distance_matrix(spark: SparkSession, data_dir: str, matrix_dir: str |
         stored = spark.read.parquet(path)
     chart = market_chart(spark, data_dir)
     markets = read_table(spark, data_dir, "markets")
-    regions = charted_regions(chart)
     usable = (stored.filter(parse_decimal("distance").isNotNull())
               .select(F.col("country1").alias("region1"), F.col("country2").alias("region2")).distinct())
-    wanted = pair_distances(regions.withColumnRenamed("region", "region1"),
-                            regions.withColumnRenamed("region", "region2"), markets)
+    wanted = pair_distances(charted_regions(chart), markets)
     missing_path = fresh_dir(spark, "resume_missing")
     wanted.join(usable, ["region1", "region2"], "left_anti").write.mode("errorifexists").parquet(missing_path)
     missing = spark.read.parquet(missing_path)
@@ -66,13 +63,8 @@ def resume_distance_matrix(spark: SparkSession, data_dir: str, matrix_dir: str |
 def nearest_markets(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest other charted markets of each charted market with coordinates."""
     chart = market_chart(spark, data_dir)
-    pts = market_points(read_table(spark, data_dir, "markets")).join(charted_regions(chart), "region", "left_semi")
-    a = pts.select(F.col("region"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
-    b = checked_broadcast(pts.select(F.col("region").alias("neighbour"), F.col("lat").alias("lat2"),
-                                     F.col("lon").alias("lon2")))
-    pairs = (a.crossJoin(b).filter(F.col("region") != F.col("neighbour"))
-             .select("region", "neighbour", haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"),
-                                                          F.col("lon2")).alias("km")))
+    pairs = (pair_distances(charted_regions(chart), read_table(spark, data_dir, "markets"), "region", "neighbour")
+             .filter((F.col("region") != F.col("neighbour")) & F.col("km").isNotNull()))
     ranked = top_k_per_group(pairs, ["region"], [F.col("km").asc(), F.col("neighbour").asc()], k)
     return ranked.select("region", "rank", "neighbour", "km")
 
@@ -81,15 +73,16 @@ def country_top_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """For each pair of ranked markets: their distance and how many top-``k`` songs they share."""
     chart = market_chart(spark, data_dir)
     markets = read_table(spark, data_dir, "markets")
-    tops = top_k_per_group(all_country_catalogs(chart, markets), ["ref_country"], catalog_order(), k) \
-        .select("ref_country", "artist", "song")
+    sr = materialize(song_region_totals(chart))
+    refs = charted_markets(sr, markets)
+    catalogs = catalog_from_song_region(sr, reference_distances(refs, markets))
+    tops = materialize(top_k_per_group(catalogs, ["ref_country"], catalog_order(), k)
+                       .select("ref_country", "artist", "song"))
     a = tops.select(F.col("ref_country").alias("market_a"), "artist", "song")
     b = tops.select(F.col("ref_country").alias("market_b"), "artist", "song")
     # Each market contributes at most k songs, so this join emits at most k × markets² rows.
     common = (a.join(b, ["artist", "song"]).filter(F.col("market_a") < F.col("market_b"))
               .groupBy("market_a", "market_b").agg(F.count(F.lit(1)).alias("n_common")))
-    refs = reference_markets(chart, markets)
-    pairs = pair_distances(refs.withColumnRenamed("region", "market_a"), refs.withColumnRenamed("region", "market_b"),
-                           markets, "market_a", "market_b").filter(F.col("market_a") < F.col("market_b"))
+    pairs = pair_distances(refs, markets, "market_a", "market_b").filter(F.col("market_a") < F.col("market_b"))
     return (pairs.join(common, ["market_a", "market_b"], "left")
             .select("market_a", "market_b", "km", F.coalesce("n_common", F.lit(0)).cast("long").alias("n_common")))

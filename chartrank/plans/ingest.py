@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chartrank.functions.scalars import parse_decimal
+from chartrank.functions.scalars import GLOBAL_REGION, parse_decimal
 from chartrank.operators import cleaning as C
-from chartrank.operators.common import checked_broadcast
+from chartrank.operators.common import materialize
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.catalog import load_catalog
-from chartrank.sources.tables import CHART_COLUMNS, CHART_SCHEMA, chart_rows, read_table
-from chartrank.sources.text import write_lines, write_tsv
+from chartrank.sources.day_table import distinct_days, open_table, read_days, replace_days
+from chartrank.sources.tables import CHART_COLUMNS, CHART_SCHEMA, chart_rows, read_table, table_path
+from chartrank.sources.text import read_chart_files, write_lines, write_tsv
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +41,10 @@ def clean_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     logged, and stored as a one-row JSON report beside the text.
     """
     lines = read_table(spark, data_dir, "chart_lines")
-    cleaned = C.clean_lines(lines)
     obs = Observation("clean_chart_lines")
-    observed = cleaned.observe(obs, F.count_if("changed").alias("n_changed"))
+    cleaned = materialize(C.clean_lines(lines).observe(obs, F.count_if("changed").alias("n_changed")))
     path = out_dir or job_dir(spark, "clean", "chart_lines")
-    write_lines(observed, path)
+    write_lines(cleaned, path)
     n_changed = obs.get.get("n_changed")
     log.info("clean_chart_lines changed %s lines", n_changed)
     spark.createDataFrame([(n_changed,)], "n_changed long").write.mode("overwrite").json(f"{path}_report")
@@ -70,50 +69,72 @@ def raw_lines_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- delivered chart files ---------------------------------------------------------------
 
 
-def ingest_lines(chart: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged chart, quarantined lines) for delivered lines over an existing chart, as one lazy plan."""
-    valid, bad = C.split_parsed(C.parse_chart_lines(lines))
-    return C.merge_deliveries(chart, C.latest_deliveries(valid)), bad
-
-
 def merge_into_chart_table(spark: SparkSession, chart_dir: str, lines: DataFrame, work: str) -> DataFrame:
     """Merges delivered lines into the chart table at ``chart_dir`` (partitioned by date).
 
-    Lines are parsed once and kept under ``work``. Only the date partitions that
-    a delivery touches are rewritten: the winning files' rows and the untouched
-    markets of those days are staged under ``work`` first (so the table is never read and overwritten by one job), then
-    swapped in with a dynamic partition overwrite. Rerunning with the same lines
-    rewrites the same partitions with the same rows. Returns the quarantined lines.
+    Lines are parsed once and kept under ``work``. Only the days that a delivery
+    touches are read and rewritten: the winning files' rows and the untouched
+    markets of those days are stored under ``work`` first, then swapped in.
+    Rerunning with the same lines rewrites the same days with the same rows.
+    Returns the quarantined lines.
     """
-    C.parse_chart_lines(lines).write.mode("overwrite").parquet(f"{work}/parsed")
+    C.parse_chart_lines(lines).write.parquet(f"{work}/parsed")
     valid, bad = C.split_parsed(spark.read.parquet(f"{work}/parsed"))
-    C.latest_deliveries(valid).write.mode("overwrite").parquet(f"{work}/winners")
+    C.latest_deliveries(valid).write.parquet(f"{work}/winners")
     winners = spark.read.schema(CHART_SCHEMA).parquet(f"{work}/winners")
-    touched = winners.select("date").distinct()
-    current = spark.read.schema(CHART_SCHEMA).parquet(chart_dir).join(touched, "date", "left_semi")
-    C.merge_deliveries(current, winners).write.mode("overwrite").parquet(f"{work}/merged")
-    (spark.read.schema(CHART_SCHEMA).parquet(f"{work}/merged")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(chart_dir))
+    days = distinct_days(winners)
+    if days:
+        C.merge_deliveries(read_days(spark, chart_dir, days), winners).write.parquet(f"{work}/merged")
+        replace_days(spark, chart_dir, f"{work}/merged")
     return bad
 
 
 def ingest_chart_files(spark: SparkSession, data_dir: str, chart_dir: str | None = None,
-                       quarantine_dir: str | None = None) -> DataFrame:
+                       quarantine_dir: str | None = None, files_dir: str | None = None) -> DataFrame:
     """Parses delivered chart files, quarantines bad lines and merges each delivered market-day.
 
-    The chart table lives at ``chart_dir``, partitioned by date; it is created
-    from ``chart_rows`` when absent, and each run rewrites only the days its
-    deliveries touch. Without ``chart_dir`` a new table is made for the run.
+    The deliveries are the CSV files under ``files_dir`` (plain or gzip), or the
+    ``chart_lines`` table without it. The chart table lives at ``chart_dir``,
+    partitioned by date; it is created from ``chart_rows`` when absent, and each
+    run reads and rewrites only the days its deliveries touch. A run that was
+    stopped at any point can be repeated: the next one first completes what it
+    left half done. Without ``chart_dir`` a new table is made for the run.
     """
     work = fresh_dir(spark, "ingest")
-    cpath = chart_dir or f"{work}/chart"
-    try:
-        spark.read.parquet(cpath)
-    except AnalysisException:
-        chart_rows(spark, data_dir).write.mode("errorifexists").partitionBy("date").parquet(cpath)
-    bad = merge_into_chart_table(spark, cpath, read_table(spark, data_dir, "chart_lines"), work)
+    chart_dir = (chart_dir or f"{work}/chart").rstrip("/")
+    open_table(spark, chart_dir, table_path(data_dir, "chart_rows"))
+    lines = read_chart_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "chart_lines")
+    bad = merge_into_chart_table(spark, chart_dir, lines, work)
     bad.write.mode("overwrite").parquet(quarantine_dir or f"{work}/quarantine")
-    return spark.read.schema(CHART_SCHEMA).parquet(cpath).select(*CHART_COLUMNS)
+    return read_days(spark, chart_dir)
+
+
+def repair_chart_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Recovers delivered lines that unquoted commas in a title or artist made unreadable.
+
+    The fields around title and artist are found by counting commas from both
+    ends. Where title ends and artist begins is settled by the songs the chart
+    already holds under the line's link: exactly one of them must spell the text
+    in between. All other bad lines stay in quarantine, each with a reason.
+    """
+    lines = materialize(C.parse_chart_lines(read_table(spark, data_dir, "chart_lines"), carry=(*C.LINE_ID, "line")))
+    split = materialize(C.split_around_song(lines.filter(F.col("reason").isNotNull())))
+    asked = split.filter(F.col("middle").isNotNull())
+    songs = (chart_rows(spark, data_dir).filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull())
+             .select("url", "track_name", "artist", F.concat_ws(",", "track_name", "artist").alias("middle"))
+             .join(asked.select("url", "middle").distinct(), ["url", "middle"], "left_semi").distinct())
+    readings = songs.groupBy("url", "middle").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.min("track_name").alias("track_name"), F.min("artist").alias("artist"))
+    found = materialize(split.join(readings, ["url", "middle"], "left"))
+    repaired = F.coalesce(F.col("n_readings") == 1, F.lit(False))
+    reason = (F.when(F.col("middle").isNull(), F.col("reason"))
+              .when(F.col("n_readings").isNull(), F.lit("no known song under this link spells title and artist"))
+              .otherwise(F.lit("several known songs under this link spell title and artist")))
+    (found.filter(~repaired).select(*C.LINE_ID, reason.alias("reason"))
+     .write.mode("overwrite").parquet(quarantine_dir or fresh_dir(spark, "unrepaired")))
+    return (found.filter(repaired & (F.col("region") != GLOBAL_REGION))
+            .select("file", "line_no", "position", "track_name", "artist", "streams", "url", "date", "region",
+                    F.col("received_at").alias("loaded_at")))
 
 
 def latest_version_order() -> F.Column:
@@ -174,7 +195,7 @@ def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(pos).alias("n_positions"),
         F.sum(F.when(F.unix_micros("loaded_at") >= late_from, F.col("cnt")).otherwise(0)).alias("n_late"))
     known = F.col("region") == "global"
-    out = per_day.join(checked_broadcast(markets.withColumn("_known", F.lit(True))), "region", "left")
+    out = per_day.join(markets.withColumn("_known", F.lit(True)), "region", "left")
     return out.select(
         "region", "date", "n_rows",
         (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
@@ -214,8 +235,7 @@ def slice_country_distances(spark: SparkSession, data_dir: str, origin: str = DE
                             out_dir: str | None = None) -> DataFrame:
     """One origin's slice of the stored matrix, farthest first; stored as TSV under a folder named by the origin."""
     pairs = load_distance_pairs(spark, data_dir)
-    out = (pairs.filter(F.col("country1") == origin)
-           .select(F.col("country2").alias("country"), "distance")
+    out = (materialize(pairs.filter(F.col("country1") == origin).select(F.col("country2").alias("country"), "distance"))
            .orderBy(F.col("distance").desc_nulls_last(), F.col("country").asc_nulls_first()))
     write_tsv(out, out_dir or job_dir(spark, "distances", origin))
     return out
@@ -247,6 +267,7 @@ def distance_pairs_from_pages(spark: SparkSession, data_dir: str, out_dir: str |
            .agg(F.max(F.when(F.col("km").isNotNull(), F.struct("fetched_at", "km"))).alias("latest"),
                 F.count_if(F.col("km").isNull()).cast("long").alias("failed_fetches"))
            .select("country1", "country2", F.col("latest.km").alias("distance"), "failed_fetches"))
+    out = materialize(out)
     text = out.select("country1", "country2",
                       F.coalesce(F.col("distance").cast("string"), F.lit("ERROR")).alias("distance"))
     write_tsv(text, out_dir or job_dir(spark, "distances", "matrix_from_pages"))

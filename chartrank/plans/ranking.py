@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 
 from chartrank.functions.scalars import CHART_SIZE, linear_decay, parse_decimal
 from chartrank.operators import ranking as R
-from chartrank.operators.chart import SONG, song_region_totals, with_song_identity
+from chartrank.operators.chart import SONG, chart_totals, song_region_totals, with_song_identity
+from chartrank.operators.cleaning import parse_chart_lines, split_parsed
 from chartrank.operators.common import attach_totals, materialize, score_order, top_k_per_group
 from chartrank.operators.geo import distances_from, market_points, reference_distances
-from chartrank.session import job_dir
+from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.tables import market_chart, read_table
-from chartrank.sources.text import read_partition, write_partitioned, write_tsv
+from chartrank.sources.text import read_chart_files, read_partition, write_partitioned, write_tsv
 
 DEFAULT_COUNTRY = "cl"
 DEFAULT_COUNTRIES = ("cl", "us", "de", "fr")
@@ -107,8 +108,8 @@ def charted_markets(song_region: DataFrame, markets: DataFrame) -> DataFrame:
 def position_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Position signal per song: ``(200 - mean position) / sum of mean positions``; stored as TSV."""
     chart = market_chart(spark, data_dir)
-    out = (R.popularity_signals(song_region_totals(chart))
-           .select(*SONG, F.col("P").alias("ranking")).orderBy(*song_order()))
+    out = materialize(R.popularity_signals(chart_totals(chart))
+                      .select(*SONG, F.col("P").alias("ranking"))).orderBy(*song_order())
     write_tsv(out, out_dir or job_dir(spark, "scores", "position"))
     return out
 
@@ -116,8 +117,8 @@ def position_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream signal per song: mean streams per chart row as a share of all songs' means; stored as TSV."""
     chart = market_chart(spark, data_dir)
-    out = (R.popularity_signals(song_region_totals(chart))
-           .select(*SONG, F.col("S").alias("ranking")).orderBy(*song_order()))
+    out = materialize(R.popularity_signals(chart_totals(chart))
+                      .select(*SONG, F.col("S").alias("ranking"))).orderBy(*song_order())
     write_tsv(out, out_dir or job_dir(spark, "scores", "streams"))
     return out
 
@@ -125,10 +126,11 @@ def stream_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _distance_job(spark, data_dir, country, distance, decay, out_kind, out_dir):
     chart, markets = _inputs(spark, data_dir)
     sig = country_signals(chart, distances_from(markets, country), decay=decay, distance=distance)
-    out = sig.filter(F.col("dist").isNotNull()).select(*SONG, F.col("D").alias("ranking")).orderBy(*song_order())
+    out = sig.filter(F.col("dist").isNotNull()).select(*SONG, F.col("D").alias("ranking"))
     if out_kind:
-        write_tsv(out, out_dir or job_dir(spark, "scores", out_kind, country))
-    return out
+        out = materialize(out)
+        write_tsv(out.orderBy(*song_order()), out_dir or job_dir(spark, "scores", out_kind, country))
+    return out.orderBy(*song_order())
 
 
 def distance_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
@@ -159,7 +161,7 @@ def nearest_charted_distance(spark: SparkSession, data_dir: str, country: str =
 def normalized_position_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position signal normalised to sum to 1: ``(200 - m) / sum(200 - m)``."""
     chart = market_chart(spark, data_dir)
-    return R.normalized_position_signal(song_region_totals(chart)).orderBy(*song_order())
+    return R.normalized_position_signal(chart_totals(chart)).orderBy(*song_order())
 
 
 def _points_per_song(chart: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
@@ -191,10 +193,11 @@ def persistence_ranking_by_peak(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def total_ranking(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
-                  out_dir: str | None = None) -> DataFrame:
-    """``0.1 P + 0.2 S + 0.7 D`` per song for a market; stored as TSV under a folder named by the market."""
+                  out_dir: str | None = None, weights: Sequence[float] = R.TOTAL_WEIGHTS) -> DataFrame:
+    """The weighted sum of P, S and D per song for a market; stored as TSV under a folder named by the market."""
     chart, markets = _inputs(spark, data_dir)
-    out = country_catalog(chart, markets, country).select("artist", "song", "ranking").orderBy(*catalog_order())
+    out = materialize(country_catalog(chart, markets, country, R.weighted(weights))
+                      .select("artist", "song", "ranking")).orderBy(*catalog_order())
     write_tsv(out, out_dir or job_dir(spark, "scores", "total", country))
     return out
 
@@ -209,19 +212,38 @@ def equal_weight_ranking(spark: SparkSession, data_dir: str, country: str = DEFA
 def popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """``0.3 P + 0.7 S``: popularity without geography."""
     chart = market_chart(spark, data_dir)
-    return R.popularity_blend(R.popularity_signals(song_region_totals(chart))).orderBy(*catalog_order())
+    return R.popularity_blend(R.popularity_signals(chart_totals(chart))).orderBy(*catalog_order())
 
 
 def ranked_catalog(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
-                   catalog_dir: str | None = None) -> DataFrame:
+                   catalog_dir: str | None = None, weights: Sequence[float] = R.TOTAL_WEIGHTS) -> DataFrame:
     """A market's ranked catalog, written to a table partitioned by ``ref_country``.
 
     Only the partition of ``country`` is replaced; other markets' catalogs stay.
     The returned frame is that partition read back, best first.
     """
     chart, markets = _inputs(spark, data_dir)
-    path = catalog_dir or job_dir(spark, "catalog")
-    out = country_catalog(chart, markets, country)
+    return store_catalog(chart, markets, country, catalog_dir or job_dir(spark, "catalog"), weights)
+
+
+def rank_csv_files(spark: SparkSession, files_dir: str, markets: DataFrame, country: str = DEFAULT_COUNTRY,
+                   weights: Sequence[float] = R.TOTAL_WEIGHTS, catalog_dir: str | None = None,
+                   quarantine_dir: str | None = None) -> DataFrame:
+    """A market's ranked catalog straight from a folder of delivered chart CSV files, plain or gzip.
+
+    The valid lines of all files are the chart; bad lines are quarantined with
+    their file, line number and reason. The catalog is stored as by ``ranked_catalog``.
+    """
+    valid, bad = split_parsed(materialize(parse_chart_lines(read_chart_files(spark, files_dir))))
+    bad.write.mode("overwrite").parquet(quarantine_dir or fresh_dir(spark, "quarantine"))
+    return store_catalog(valid, markets, country, catalog_dir or fresh_dir(spark, "catalog"), weights)
+
+
+def store_catalog(chart: DataFrame, markets: DataFrame, country: str, path: str,
+                  weights: Sequence[float] = R.TOTAL_WEIGHTS) -> DataFrame:
+    """Ranks a chart for one market, replaces that market's stored catalog and returns it read back."""
+    spark = chart.sparkSession
+    out = country_catalog(chart, markets, country, R.weighted(weights))
     # The market's folder is replaced as a whole, so that an empty catalog replaces an older one too.
     out.select("artist", "song", "ranking").write.mode("overwrite").parquet(f"{path}/ref_country={country}")
     return read_catalog(spark, path, country)
@@ -247,10 +269,10 @@ def rank_all_countries(spark: SparkSession, data_dir: str, catalog_dir: str | No
 
 
 def top_by_country(spark: SparkSession, data_dir: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
-                   k: int = 10) -> DataFrame:
+                   k: int = 10, weights: Sequence[float] = R.TOTAL_WEIGHTS) -> DataFrame:
     """The ``k`` best songs of each listed market, in one job."""
     chart, markets = _inputs(spark, data_dir)
-    cat = all_country_catalogs(chart, markets, countries)
+    cat = all_country_catalogs(chart, markets, countries, combine=R.weighted(weights))
     return (top_k_per_group(cat, ["ref_country"], catalog_order(), k)
             .select("ref_country", "rank", "artist", "song", "ranking"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import GLOBAL_REGION
 from chartrank.operators import chart as CH
-from chartrank.operators.common import checked_broadcast, top_k_per_group
+from chartrank.operators.common import materialize, top_k_per_group
 from chartrank.session import job_dir
 from chartrank.sources.tables import chart_rows, market_chart, read_table
 from chartrank.sources.text import write_tsv
@@ -45,7 +45,7 @@ def song_chart_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_songs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct (artist, title) pairs, case-sensitive: the song list; stored as TSV."""
-    out = CH.unique_songs(market_chart(spark, data_dir))
+    out = materialize(CH.unique_songs(market_chart(spark, data_dir)))
     write_tsv(out, out_dir or job_dir(spark, "songs"))
     return out
 
@@ -95,9 +95,8 @@ def count_charted_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charted market with its country name, centroid and row count: the table behind a coverage map."""
     per_region = market_chart(spark, data_dir).groupBy("region").agg(F.count(F.lit(1)).alias("n_rows"))
-    countries = checked_broadcast(read_table(spark, data_dir, "countries")
-                                  .select(F.col("code"), F.col("name")))
-    markets = checked_broadcast(read_table(spark, data_dir, "markets").select("region", "lat", "lon"))
+    countries = read_table(spark, data_dir, "countries").select("code", "name")
+    markets = read_table(spark, data_dir, "markets").select("region", "lat", "lon")
     out = (per_region.join(countries, F.upper(per_region.region) == countries.code, "left")
            .join(markets, "region", "left"))
     return out.select("region", "name", "lat", "lon", "n_rows")
@@ -106,11 +105,12 @@ def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_music_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: the share of its chart rows taken by songs that charted in no other market."""
     chart = market_chart(spark, data_dir).filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull())
-    songs = chart.groupBy("artist", "track_name").agg(
-        F.min("region").alias("r_min"), F.max("region").alias("r_max"), F.count(F.lit(1)).alias("n"))
+    parts = materialize(chart.groupBy("artist", "track_name", "region").agg(F.count(F.lit(1)).alias("n")))
+    songs = parts.groupBy("artist", "track_name").agg(
+        F.min("region").alias("r_min"), F.max("region").alias("r_max"), F.sum("n").alias("n"))
     local = (songs.filter(F.col("r_min") == F.col("r_max"))
              .groupBy(F.col("r_min").alias("region")).agg(F.sum("n").alias("n_local_rows")))
-    per_region = chart.groupBy("region").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_region = parts.groupBy("region").agg(F.sum("n").alias("n_rows"))
     out = per_region.join(local, "region", "left").withColumn(
         "n_local_rows", F.coalesce(F.col("n_local_rows"), F.lit(0)).cast("long"))
     return out.select("region", "n_rows", "n_local_rows",
@@ -130,7 +130,8 @@ def song_momentum(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """
     chart = (market_chart(spark, data_dir)
              .filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull() & F.col("position").isNotNull()))
-    places = chart.groupBy("region", "date", "artist", "track_name").agg(F.min("position").alias("position"))
+    places = materialize(chart.groupBy("region", "date", "artist", "track_name")
+                         .agg(F.min("position").alias("position")))
     days = places.select("region", "date").distinct()
     prev = days.withColumn("previous_date", F.lag("date").over(Window.partitionBy("region").orderBy("date")))
     before = places.select("region", "artist", "track_name", F.col("date").alias("previous_date"),

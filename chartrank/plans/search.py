@@ -7,20 +7,23 @@ so one index serves every market; only the ranking joined at query time does.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartrank.functions.scalars import tokens
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_documents
 from chartrank.operators.common import materialize
 from chartrank.operators.geo import market_points
-from chartrank.plans.ranking import DEFAULT_COUNTRY, _inputs, all_country_catalogs, country_catalog
-from chartrank.session import job_dir
+from chartrank.plans.ranking import CATALOG_SCHEMA, DEFAULT_COUNTRY, _inputs, all_country_catalogs, country_catalog
+from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.catalog import load_catalog
 from chartrank.sources.tables import market_chart, read_table
+from chartrank.sources.text import read_partition, write_partitioned
 
 # The phrase searched when a job is run without one: the most asked phrase of the search log.
 DEFAULT_QUERY = "hara"
@@ -103,9 +106,10 @@ def match_scores(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY)
     return S.match_scores(index, S.single_query(spark, query)).select("artist", "song", "score")
 
 
-def plain_hits(index: S.SearchIndex, queries: DataFrame, k: int = PLAIN_K) -> DataFrame:
+def plain_hits(index: S.SearchIndex, queries: DataFrame, k: int = PLAIN_K,
+               boosts: Mapping[str, float] | None = None) -> DataFrame:
     """(q_key, rank, artist, song, score): the ``k`` most relevant songs per query key."""
-    return S.top_hits(S.match_scores(index, queries), ["q_key"], k)
+    return S.top_hits(S.match_scores(index, queries, boosts=boosts), ["q_key"], k)
 
 
 def ranked_hits(index: S.SearchIndex, requests: DataFrame, catalogs: DataFrame, k: int = RANKED_K,
@@ -125,18 +129,30 @@ def ranked_hits(index: S.SearchIndex, requests: DataFrame, catalogs: DataFrame,
     return S.top_hits(scored, ["q_key", "ref_country"], k)
 
 
-def search_songs(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = PLAIN_K) -> DataFrame:
-    """The ``k`` most relevant songs for a query by text relevance alone."""
-    index = song_index(market_chart(spark, data_dir))
-    return plain_hits(index, S.single_query(spark, query), k).select(*HIT_COLUMNS)
+def search_songs(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = PLAIN_K,
+                 index_dir: str | None = None, boosts: Mapping[str, float] | None = None) -> DataFrame:
+    """The ``k`` most relevant songs for a query by text relevance alone.
+
+    With ``index_dir``, an index stored by ``build_search_index`` answers and the chart is not read.
+    """
+    index = read_index(spark, index_dir) if index_dir else song_index(market_chart(spark, data_dir))
+    return plain_hits(index, S.single_query(spark, query), k, boosts).select(*HIT_COLUMNS)
 
 
 def search_songs_ranked(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,
-                        country: str = DEFAULT_COUNTRY, k: int = RANKED_K) -> DataFrame:
-    """The ``k`` best songs for a query in a market: relevance times the market's total ranking."""
+                        country: str = DEFAULT_COUNTRY, k: int = RANKED_K, index_dir: str | None = None,
+                        catalog_dir: str | None = None, boosts: Mapping[str, float] | None = None) -> DataFrame:
+    """The ``k`` best songs for a query in a market: relevance times the market's total ranking.
+
+    A stored index (``index_dir``) and stored catalogs (``catalog_dir``) stand in
+    for the chart; with both, it is not read.
+    """
     chart, markets = _inputs(spark, data_dir)
     req = S.single_query(spark, query).withColumn("ref_country", F.lit(country))
-    return ranked_hits(song_index(chart), req, country_catalog(chart, markets, country), k).select(*HIT_COLUMNS)
+    index = read_index(spark, index_dir) if index_dir else song_index(chart)
+    catalog = (read_partition(spark, catalog_dir, "ref_country", country, CATALOG_SCHEMA) if catalog_dir
+               else country_catalog(chart, markets, country))
+    return ranked_hits(index, req, catalog, k, S.match_scores(index, req, boosts=boosts)).select(*HIT_COLUMNS)
 
 
 def search_across_countries(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,
@@ -153,7 +169,8 @@ def search_across_countries(spark: SparkSession, data_dir: str, query: str = DEF
 
 
 def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFrame,
-                    plain_k: int = PLAIN_K, ranked_k: int = RANKED_K) -> DataFrame:
+                    plain_k: int = PLAIN_K, ranked_k: int = RANKED_K,
+                    boosts: Mapping[str, float] | None = None) -> DataFrame:
     """(query_id, rank, artist, song, score) for a log of searches (query_id, ref_country, query).
 
     Repeated query ids are one search; blank or null queries give no rows. A
@@ -166,7 +183,7 @@ def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFra
          .select("query_id", "ref_country", S.query_key("query").alias("q_key"))
          .filter(F.col("q_key").isNotNull()))
     # Relevance is scored once per distinct query key, for plain and ranked searches alike.
-    rel = S.match_scores(index, s)
+    rel = S.match_scores(index, s, boosts=boosts)
     plain_keys = s.filter(F.col("ref_country").isNull()).select("q_key").distinct()
     plain = (S.top_hits(rel.join(plain_keys, "q_key", "left_semi"), ["q_key"], plain_k)
              .withColumn("ref_country", F.lit(None).cast("string")))
@@ -199,16 +216,44 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_searches(index, log, asked_catalogs(chart, markets, log, index))
 
 
-def answer_searches_with(spark: SparkSession, chart: DataFrame, markets: DataFrame, work_dir: str):
-    """Stores the song index and market catalogs once; returns a function answering a batch of searches.
+def store_search_tables(chart: DataFrame, markets: DataFrame, index_dir: str, catalog_dir: str) -> None:
+    """Stores the song index, and the catalogs of every market with coordinates, since a search may ask for any."""
+    song_index(chart, index_dir)
+    catalogs = all_country_catalogs(chart, markets, market_points(markets))
+    write_partitioned(catalogs.select("artist", "song", "ranking", "ref_country"), catalog_dir, "ref_country")
+
+
+def answer_from_store(searches: DataFrame, index_dir: str, catalog_dir: str, artist_weight: float = 1.0,
+                      title_weight: float = 1.0) -> DataFrame:
+    """Answers searches from a stored index and stored catalogs, without reading the chart.
 
-    Catalogs cover every market with coordinates, since a search may ask for any of them.
+    A song is as relevant as the better of its artist and title matches, each times its weight.
     """
-    index = song_index(chart, f"{work_dir}/index")
-    all_country_catalogs(chart, markets, market_points(markets)).write.mode("overwrite").parquet(
-        f"{work_dir}/catalogs")
-    catalogs = spark.read.parquet(f"{work_dir}/catalogs")
-    return lambda batch: answer_searches(index, batch, catalogs)
+    spark = searches.sparkSession
+    catalogs = spark.read.schema(CATALOG_SCHEMA).parquet(catalog_dir)
+    return answer_searches(read_index(spark, index_dir), searches, catalogs,
+                           boosts={"artist": artist_weight, "song": title_weight})
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, artist_weight: float = 2.0,
+                        title_weight: float = 1.0) -> DataFrame:
+    """Stores index and catalogs once, then answers every logged search from them, artist matches counting double."""
+    root = fresh_dir(spark, "search_store")
+    store_search_tables(*_inputs(spark, data_dir), f"{root}/index", f"{root}/catalogs")
+    return answer_from_store(read_table(spark, data_dir, "search_log"), f"{root}/index", f"{root}/catalogs",
+                             artist_weight, title_weight)
+
+
+def unanswered_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched words that no artist or title holds, how many searches hold each, and the likeliest intended word."""
+    songs = S.tokenize_fields(song_documents(market_chart(spark, data_dir)), SONG_ID, SONG_FIELDS)
+    known = materialize(songs.select(*SONG_ID, "term").distinct().groupBy("term")
+                        .agg(F.count(F.lit(1)).alias("n_docs")))
+    asked = (read_table(spark, data_dir, "search_log")
+             .select("query_id", F.explode(tokens("query")).alias("term")).distinct()
+             .groupBy("term").agg(F.count(F.lit(1)).alias("n_searches")))
+    unknown = materialize(asked.join(known, "term", "left_anti"))
+    return unknown.join(S.closest_words(unknown, known), "term", "left").select("term", "n_searches", "suggestion")
 
 
 def explain_hits(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from chartrank.functions.scalars import fail_on_unwritable, parse_decimal
 from chartrank.sources.tables import CHART_SCHEMA
 
+# The first line of a delivered chart file.
+CHART_HEADER = "Position,Track Name,Artist,Streams,URL,Date,Region"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files under ``path`` (``value``); ``.gz`` files are decompressed."""
@@ -59,10 +62,6 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.text(path).select(*cols)
 
 
-def write_json_lines(df: DataFrame, path: str, column: str = "document") -> None:
-    write_lines(df, path, column=column)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions present in ``df``."""
     (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -93,24 +92,32 @@ def read_chart_csv(spark: SparkSession, path: str, header: bool = True, quoted:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line_no, value) for every line of the text files under ``path``; ``.gz`` files are decompressed.
+    """(file, line_no, value, received_at) for every line of the text files under ``path``; ``.gz`` files are decompressed.
 
     Line numbers count from 1 within each file without moving a file into one
     task: each split of a file counts its own lines, a running sum over the
     splits of the file (one row per split) gives each split its first line
     number, and rows keep their order within a split.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     rows = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      "value", F.monotonically_increasing_id().alias("pos"))
+                      F.col("_metadata.file_modification_time").alias("received_at"), "value", F.monotonically_increasing_id().alias("pos"))
     splits = rows.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     return (rows.join(splits, ["file", "block"])
             .select("file", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
-                    "value"))
+                    "value", "received_at"))
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Catalog TSV files under ``path`` (plain or ``.gz``) as (file, line_no, value) lines for the loader."""
-    return read_numbered_lines(spark, path)
+    return read_numbered_lines(spark, path).drop("received_at")
+
+
+def read_chart_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered chart CSV files under ``path`` (plain or ``.gz``) as the lines the parser takes, headers left out.
+
+    A file counts as received when it was last modified.
+    """
+    return read_numbered_lines(spark, path).filter(F.regexp_replace("value", "\r\\z", "") != CHART_HEADER)
