@@ -65,8 +65,3 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the working folder for one run of a job."""
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so that local tools can open the folder."""
-    return path[5:] if path.startswith("file:") else path
