@@ -23,7 +23,7 @@ from chartrank.sources.tables import read_table
 
 _ROW_BITS = 24
 _TOP = (1 << 63) - 1
-#: Candidates tried for each boundary in a round, and rows that are numbered together.
+#: Candidates tried for each boundary in a round, and the most rows that are numbered together.
 _PROBES = 32
 _PART_ROWS = 1 << 18
 
@@ -88,6 +88,25 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> np.ndarra
     return np.maximum.accumulate(np.array([found[i] for i in range(len(goals))], dtype=np.int64)) if goals else np.zeros(0, dtype=np.int64)
 
 
+def cut_parts(keyed: DataFrame, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts shards into parts of at most ``_PART_ROWS`` rows: the keys between parts, and the rows before each part.
+
+    A part with more rows is cut evenly by key and counted again, which also
+    splits groups of equal texts. Only rows with the same key stay together.
+    """
+    edges = np.unique(splitters)
+    while True:
+        _, below = count_below(keyed, edges)
+        first = np.append(0, below[:-1])
+        ends = [0, *edges.tolist(), _TOP]
+        finer = [a + (b - a) * j // pieces for a, b, n in zip(ends[:-1], ends[1:], (below - first).tolist())
+                 if (pieces := 2 * -(-n // _PART_ROWS)) > 2 for j in range(1, pieces)]
+        more = np.union1d(edges, np.array(finer, dtype=np.int64))
+        if len(more) == len(edges):
+            return edges, first
+        edges = more
+
+
 def shard_by_bytes(rows: DataFrame, shards: int, size: Column, group: Column, row: Column, tolerance: float = 0.02) -> DataFrame:
     """Adds ``shard`` (from 0) and ``slot``, a row's place in its shard (from 0, without gaps).
 
@@ -97,15 +116,9 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: Column, group: Column, ro
     """
     keyed = rows.select(sort_key(group, row).alias("key"), F.coalesce(size.cast("long"), F.lit(0)).alias("size")).checkpoint()
     splitters = find_splitters(keyed, shards, tolerance)
-    n = keyed.count()
-    finer = max(1, -(-n // (shards * _PART_ROWS)))
-    ends = [0, *splitters.tolist(), _TOP]
-    inner = [a + (b - a) * j // finer for a, b in zip(ends[:-1], ends[1:]) for j in range(finer)]
-    shard_of = np.repeat(np.arange(shards), finer)
-    edges = np.array(inner[1:], dtype=np.int64)
-    _, below = count_below(keyed, edges)
-    first = np.append(0, below[:-1])
-    offset = first - first[shard_of * finer]
+    edges, first = cut_parts(keyed, splitters)
+    shard_of = np.searchsorted(splitters, np.append(0, edges), side="right")
+    offset = first - first[np.searchsorted(shard_of, shard_of)]
 
     @F.pandas_udf("int")
     def part(keys: pd.Series) -> pd.Series:
