@@ -162,7 +162,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     Null and empty texts hold nothing. Texts are searched whole.
     """
     spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")])
+    items = items.select(F.col("item_id").cast("string"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")])
     held = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
     rounds = held // _INDEX_BYTES + 1
     found = spark.createDataFrame([], "doc_id long, item_id long, overlap double")
@@ -179,7 +179,9 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
                     hits = list(_hits(part["text"].tolist(), index, overlap))
                     yield pd.DataFrame({"doc_id": part["doc_id"].iloc[[x[0] for x in hits]].to_numpy(), "item_id": [index.ids[x[1]] for x in hits], "overlap": [x[2] for x in hits]})
 
-        found = found.union(docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, overlap double"))
+        # Ids travel as text: pandas would round long ones beside a null.
+        hits = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(search, "doc_id string, item_id string, overlap double")
+        found = found.union(hits.select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "overlap"))
     return found
 
 

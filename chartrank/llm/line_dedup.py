@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrank.llm.perfect_hash import HashedCounts
@@ -58,6 +58,11 @@ def build_shards(lines: DataFrame, bits: int) -> DataFrame:
     return lines.withColumn("shard", shard).groupBy("shard").applyInPandas(build, "shard int, table binary")
 
 
+def _owner() -> Column:
+    """What a document's lines are sent back under: its id, or a hash of its text so that rows without one stay apart."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id")
+
+
 def probe(docs: DataFrame, shards: DataFrame, bits: int, min_documents: int, min_chars: int) -> DataFrame:
     """(doc_id, lines): the packed hashes of each document's frequent lines, one row for each shard that holds some."""
 
@@ -70,7 +75,7 @@ def probe(docs: DataFrame, shards: DataFrame, bits: int, min_documents: int, min
                 shard = (own >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
                 cut = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(own) else []
                 rows += [(int(shard[a]), xxhash.xxh32_intdigest(str((doc, i))) % _SERVERS, doc, part.tobytes()) for a, part in zip(cut, np.split(own, cut[1:]))]
-            yield pd.DataFrame(rows, columns=["shard", "server", "doc_id", "lines"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["shard", "server", "doc_id", "lines"]).astype({"doc_id": "int64"})
 
     def serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, table = None, None
@@ -86,10 +91,10 @@ def probe(docs: DataFrame, shards: DataFrame, bits: int, min_documents: int, min
                     if len(own):
                         docs_found.append(doc)
                         found.append(own.tobytes())
-            yield pd.DataFrame({"doc_id": pd.array(docs_found, dtype="Int64"), "lines": found})
+            yield pd.DataFrame({"doc_id": np.array(docs_found, dtype=np.int64), "lines": found})
 
-    sent = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(send, "shard int, server int, doc_id long, lines binary").withColumn("table", F.lit(None).cast("binary"))
-    tables = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(_SERVERS - 1))).alias("server"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("lines"), "table")
+    sent = docs.select(_owner(), "text").mapInPandas(send, "shard int, server int, doc_id long, lines binary").withColumn("table", F.lit(None).cast("binary"))
+    tables = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(_SERVERS - 1))).alias("server"), F.lit(0).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("lines"), "table")
     together = tables.union(sent).repartition("shard", "server").sortWithinPartitions("shard", F.col("table").isNull())
     return together.mapInPandas(serve, "doc_id long, lines binary")
 
@@ -104,7 +109,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     lines = frequent_lines(docs, min_documents, min_chars).checkpoint()
     bits = max(0, int(lines.count()) // _SHARD_LINES).bit_length()
     found = probe(docs, build_shards(lines, bits), bits, min_documents, min_chars)
-    found = found.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list("lines").alias("__lines"))
+    found = found.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("lines").alias("__lines"))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def keep(texts: pd.Series, frequent: pd.Series) -> pd.DataFrame:
@@ -119,7 +124,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
-    joined = docs.select(*kept).join(found, F.col("doc_id").eqNullSafe(F.col("__doc")), "left").withColumn("__kept", keep("text", "__lines"))
+    joined = docs.select(*kept).join(found, _owner() == F.col("__doc"), "left").withColumn("__kept", keep("text", "__lines"))
     return joined.select(*[F.col("__kept.text").alias("text") if c == "text" else F.col(c) for c in kept], "__kept.n_lines", "__kept.n_dropped")
 
 

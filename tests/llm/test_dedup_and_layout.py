@@ -21,7 +21,7 @@ def some_docs(spark, n=300):
     rng = random.Random(7)
     lines = ["Menu", " menu\t", "", "Terms of use", *(f"line {i}" for i in range(200))]
     rows = [(i, "\n".join(rng.choice(lines[:4] if rng.random() < 0.3 else lines) for _ in range(rng.randrange(12))), "x", rng.choice(["a", "b", None, "ß"])) for i in range(n)]
-    rows += [(n, None, None, None), (None, "Menu\nown", None, "a"), (0, rows[0][1], "x", rows[0][3])]
+    rows += [(n, None, None, None), (None, "Menu\nown", None, "a"), (0, rows[0][1], "x", rows[0][3]), (2**60 + 1, "menu\nlast", None, "a")]
     return spark.createDataFrame(rows, DOCS), rows
 
 
@@ -85,7 +85,9 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_shards_are_even_and_gapless(spark):
+@pytest.mark.parametrize("part_rows", [1 << 18, 7])
+def test_shards_are_even_and_gapless(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(histogram_shards, "_PART_ROWS", part_rows)
     rng = random.Random(11)
     rows = [(i, "same text" if i % 3 == 0 else "x" * rng.randrange(400), "old", None) for i in range(3000)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)

@@ -87,7 +87,8 @@ def test_benchmark_items_are_found_whole(spark):
     noise = lambda n: " ".join(rng.choice(items)[1].split()[rng.randrange(25)] for _ in range(n))
     docs = [(i, f"{noise(rng.randrange(300))} {items[i][1].upper()} {items[i][2]} {noise(rng.randrange(200))}", None) for i in range(40)]
     docs += [(100, items[3][1], None), (101, noise(2000), None), (102, None, None), (103, "", None)]
+    docs += [(None, noise(30), None), (2**60 + 1, f"{items[50][1]} {items[50][2]}", None)]
     known = spark.createDataFrame([*items, (900, None, None)], "item_id long, question string, answer string")
     found = decontamination.find_items(spark.createDataFrame(docs, DOCS), known)
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(40)), (2**60 + 1, 50)]
     assert decontamination.find_items(spark.createDataFrame(docs, DOCS), known.limit(0)).count() == 0
