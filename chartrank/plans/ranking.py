@@ -256,16 +256,17 @@ def read_catalog(spark: SparkSession, path: str, country: str) -> DataFrame:
 
 
 def rank_all_countries(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
-    """Catalogs of every charted market with coordinates, one partition per market."""
+    """Catalogs of every charted market with coordinates, one partition per market.
+
+    They replace all catalogs stored before, so a market that is no longer ranked has none.
+    """
     chart, markets = _inputs(spark, data_dir)
     sr = materialize(song_region_totals(chart))
     refs = charted_markets(sr, markets)
     out = catalog_from_song_region(sr, reference_distances(refs, markets))
     path = catalog_dir or job_dir(spark, "catalog")
-    write_partitioned(out.select("artist", "song", "ranking", "ref_country"), path, "ref_country")
-    stored = spark.read.schema(CATALOG_SCHEMA).parquet(path).join(
-        refs.select(F.col("region").alias("ref_country")), "ref_country", "left_semi")
-    return stored.select("ref_country", "artist", "song", "ranking")
+    write_partitioned(out.select("artist", "song", "ranking", "ref_country"), path, "ref_country", keep_others=False)
+    return spark.read.schema(CATALOG_SCHEMA).parquet(path).select("ref_country", "artist", "song", "ranking")
 
 
 def top_by_country(spark: SparkSession, data_dir: str, countries: Sequence[str] = DEFAULT_COUNTRIES,

@@ -62,9 +62,11 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.text(path).select(*cols)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions present in ``df``."""
-    (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
+                      keep_others: bool = True) -> None:
+    """Writes ``df`` partitioned by ``partition_col``, replacing the partitions present in ``df``, or all of them."""
+    replaced = "dynamic" if keep_others else "static"
+    (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", replaced)
      .partitionBy(partition_col).format(fmt).save(path))
 
 
