@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import tokens, trim_control
-from chartrank.operators.common import score_order, top_k_per_group
+from chartrank.operators.common import materialize, score_order, top_k_per_group
 
 # BM25 term-frequency saturation and length normalisation.
 K1 = 1.2
@@ -86,6 +86,22 @@ def build_index(docs: DataFrame, id_cols: Sequence[str], fields: Sequence[str],
                        field_names=tuple(fields), corpus_cols=tuple(corpus_cols))
 
 
+def index_words(docs: DataFrame, id_cols: Sequence[str], fields: Sequence[str], words: Sequence[str]) -> SearchIndex:
+    """The part of an index that answers queries made of ``words``: their postings, with statistics over all documents.
+
+    One pass over the documents keeps each field's token count and its tokens
+    among ``words``; no other word is counted, shuffled or written.
+    """
+    asked = F.array(*[F.lit(w) for w in words]).cast("array<string>")
+    seen = field_lengths(docs, id_cols, fields, keep_tokens=True)
+    seen = materialize(seen.withColumn("toks", F.filter("toks", lambda t: F.array_contains(asked, t))))
+    tok = (seen.select(*id_cols, "field", "dl", F.explode("toks").alias("term"))
+           .groupBy(*id_cols, "field", "term", "dl").agg(F.count(F.lit(1)).alias("tf")))
+    df = tok.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    return SearchIndex(postings=tok.join(df, ["field", "term"]), fields=field_statistics(seen, id_cols), docs=docs,
+                       id_cols=tuple(id_cols), field_names=tuple(fields))
+
+
 def field_statistics(postings: DataFrame, id_cols: Sequence[str], corpus_cols: Sequence[str] = ()) -> DataFrame:
     """(corpus..., field, n_docs, avgdl) from postings: every document with a token in a field has a posting there."""
     keys = list(corpus_cols)
@@ -188,6 +204,12 @@ def single_query(spark, query: str) -> DataFrame:
     return spark.createDataFrame([(query,)], "query string").select(query_key("query").alias("q_key"))
 
 
+def query_words(spark, query: str) -> list[str]:
+    """The distinct tokens of one query string."""
+    key = single_query(spark, query).first()[0]
+    return sorted(set(key.split(" "))) if key else []
+
+
 def top_hits(scored: DataFrame, group: Sequence[str], k: int, ties: Sequence[str] = ("artist", "song")) -> DataFrame:
     """The ``k`` best hits per group by score descending, then the tie columns ascending, numbered from 1."""
     return top_k_per_group(scored, list(group), score_order("score", ties), k)

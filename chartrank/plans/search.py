@@ -7,9 +7,11 @@ so one index serves every market; only the ranking joined at query time does.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,11 @@ def song_index(chart: DataFrame, path: str | None = None) -> S.SearchIndex:
     return stored(index, path) if path else checkpointed(index)
 
 
+def song_index_for(chart: DataFrame, query: str) -> S.SearchIndex:
+    """The part of the song index that one query needs, from one pass over the chart."""
+    return S.index_words(song_documents(chart), SONG_ID, SONG_FIELDS, S.query_words(chart.sparkSession, query))
+
+
 def checkpointed(index: S.SearchIndex) -> S.SearchIndex:
     """The index with its postings written to the checkpoint folder and its field statistics derived from them."""
     postings = materialize(index.postings)
@@ -61,28 +68,48 @@ def song_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.tokenize_fields(docs, SONG_ID, SONG_FIELDS).select("artist", "song", "field", "term", "tf")
 
 
+def _ready_build(spark: SparkSession, path: str) -> str | None:
+    """The folder name of the last complete build of the index at ``path``; None before the first."""
+    try:
+        builds = spark.read.schema("build string, number long").parquet(f"{path}/ready")
+    except AnalysisException:
+        return None
+    return builds.agg(F.max_by("build", "number")).first()[0]
+
+
 def write_index(index: S.SearchIndex, path: str, with_docs: bool = True) -> None:
-    """Stores the postings, term and field tables (and the documents), replacing any previous index.
+    """Stores the postings, term and field tables (and the documents) as the index at ``path``.
 
-    Postings are clustered by term, common terms over several files, and sorted within files, so a term lookup
-    skips row groups by their min/max statistics.
+    Builds alternate between two folders, and one counts only when all its
+    tables are written: a build that stops halfway leaves the previous index in
+    use. Postings are clustered by term, common terms over several files, and
+    sorted within files, so a term lookup skips row groups by their min/max statistics.
     """
+    spark = index.postings.sparkSession
+    build = "b" if _ready_build(spark, path) == "a" else "a"
+    root = f"{path}/{build}"
     (index.postings.hint("rebalance", F.col("term")).sortWithinPartitions("field", "term")
-     .write.mode("overwrite").parquet(f"{path}/postings"))
-    stored = index.postings.sparkSession.read.parquet(f"{path}/postings")
+     .write.mode("overwrite").parquet(f"{root}/postings"))
+    stored = spark.read.parquet(f"{root}/postings")
     if with_docs:
-        index.docs.write.mode("overwrite").parquet(f"{path}/docs")
+        index.docs.write.mode("overwrite").parquet(f"{root}/docs")
     # Term and field tables are derived from the written postings, not recomputed from the documents.
     stored.select(*index.corpus_cols, "field", "term", "df").distinct() \
-        .write.mode("overwrite").parquet(f"{path}/terms")
-    S.field_statistics(stored, index.id_cols, index.corpus_cols).write.mode("overwrite").parquet(f"{path}/fields")
+        .write.mode("overwrite").parquet(f"{root}/terms")
+    S.field_statistics(stored, index.id_cols, index.corpus_cols).write.mode("overwrite").parquet(f"{root}/fields")
+    spark.createDataFrame([(build, time.time_ns())], "build string, number long").coalesce(1) \
+        .write.mode("append").parquet(f"{path}/ready")
 
 
 def read_index(spark: SparkSession, path: str, id_cols=SONG_ID, fields=SONG_FIELDS, corpus_cols=(),
                docs: DataFrame | None = None) -> S.SearchIndex:
     """An index stored by ``write_index``; ``docs`` stands in for a documents table that was not stored."""
-    return S.SearchIndex(postings=spark.read.parquet(f"{path}/postings"), fields=spark.read.parquet(f"{path}/fields"),
-                         docs=docs if docs is not None else spark.read.parquet(f"{path}/docs"),
+    build = _ready_build(spark, path)
+    if build is None:
+        raise FileNotFoundError(f"no complete search index at {path}")
+    root = f"{path}/{build}"
+    return S.SearchIndex(postings=spark.read.parquet(f"{root}/postings"), fields=spark.read.parquet(f"{root}/fields"),
+                         docs=docs if docs is not None else spark.read.parquet(f"{root}/docs"),
                          id_cols=tuple(id_cols), field_names=tuple(fields), corpus_cols=tuple(corpus_cols))
 
 
@@ -102,7 +129,7 @@ def build_search_index(spark: SparkSession, data_dir: str, index_dir: str | None
 
 def match_scores(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """BM25 relevance of every song matching a query, the better of artist and title."""
-    index = song_index(market_chart(spark, data_dir))
+    index = song_index_for(market_chart(spark, data_dir), query)
     return S.match_scores(index, S.single_query(spark, query)).select("artist", "song", "score")
 
 
@@ -135,7 +162,7 @@ def search_songs(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,
 
     With ``index_dir``, an index stored by ``build_search_index`` answers and the chart is not read.
     """
-    index = read_index(spark, index_dir) if index_dir else song_index(market_chart(spark, data_dir))
+    index = read_index(spark, index_dir) if index_dir else song_index_for(market_chart(spark, data_dir), query)
     return plain_hits(index, S.single_query(spark, query), k, boosts).select(*HIT_COLUMNS)
 
 
@@ -149,7 +176,7 @@ def search_songs_ranked(spark: SparkSession, data_dir: str, query: str = DEFAULT
     """
     chart, markets = _inputs(spark, data_dir)
     req = S.single_query(spark, query).withColumn("ref_country", F.lit(country))
-    index = read_index(spark, index_dir) if index_dir else song_index(chart)
+    index = read_index(spark, index_dir) if index_dir else song_index_for(chart, query)
     catalog = (read_partition(spark, catalog_dir, "ref_country", country, CATALOG_SCHEMA) if catalog_dir
                else country_catalog(chart, markets, country))
     return ranked_hits(index, req, catalog, k, S.match_scores(index, req, boosts=boosts)).select(*HIT_COLUMNS)
@@ -159,7 +186,7 @@ def search_across_countries(spark: SparkSession, data_dir: str, query: str = DEF
                             k: int = RANKED_K) -> DataFrame:
     """One query answered for every charted market with coordinates, to compare hits across markets."""
     chart, markets = _inputs(spark, data_dir)
-    index = song_index(chart)
+    index = song_index_for(chart, query)
     q = S.single_query(spark, query)
     # Catalog rows are needed only for songs the query can match.
     cats = all_country_catalogs(chart, markets, songs=S.candidates(index, q))
@@ -260,7 +287,7 @@ def explain_hits(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,
                  country: str | None = None) -> DataFrame:
     """Per hit, field and query term: the parts of its BM25 score (tf, dl, df, avgdl, idf, term score)."""
     chart, markets = _inputs(spark, data_dir)
-    index = song_index(chart)
+    index = song_index_for(chart, query)
     q = S.single_query(spark, query)
     if country is None:
         hits = plain_hits(index, q, PLAIN_K)
@@ -277,7 +304,7 @@ def search_documents(spark: SparkSession, data_dir: str, query: str = DEFAULT_DO
                      k: int = RANKED_K) -> DataFrame:
     """Keyword search over long documents (fields text and source), boosted by each document's share of characters."""
     docs = read_table(spark, data_dir, "documents")
-    index = checkpointed(S.build_index(docs, ("doc_id",), ("text", "source")))
+    index = S.index_words(docs, ("doc_id",), ("text", "source"), S.query_words(spark, query))
     total = docs.agg(F.sum("n_chars").alias("chars_total"))
     ranking = (docs.filter(F.col("n_chars").isNotNull()).crossJoin(F.broadcast(total))
                .select("doc_id", (F.col("n_chars") / F.col("chars_total")).alias("ranking")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import gzip
+import math
 import os
 import re
 import shutil
@@ -11,7 +12,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from chartrank.plans import ingest, ranking
+from chartrank.plans import end_to_end, ingest, ranking
 from chartrank.sources import day_table
 from chartrank.sources.text import CHART_HEADER
 from small_tables import LOADED, chart_row, day, write_tables
@@ -106,3 +107,13 @@ def test_repair_takes_the_one_known_song_that_fits(spark, scratch):
         (1, 3.0, "A, B", "C", 9, "de")]
     bad = {r.line_no: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()}
     assert sorted(bad) == [3, 4, 5] and bad[3].startswith("several") and bad[4].startswith("no known")
+
+
+def test_delivered_song_is_found_and_the_replaced_one_is_not(spark, scratch):
+    """The title new is one of five, which hold 7 words; its market-day's old title is gone from the chart."""
+    log = [(1, LOADED, None, "new"), (2, LOADED, None, "old"), (3, LOADED, "xx", "new"), (4, LOADED, "cl", " NEW ")]
+    data = write_tables(spark, f"{scratch}/in", chart_rows=CHART, chart_lines=LINES, search_log=log)
+    found = {r.query_id: r for r in end_to_end.raw_chart_to_hits(spark, data, work=f"{scratch}/work").collect()}
+    assert set(found) == {1, 4}
+    assert {(r["rank"], r.artist, r.song) for r in found.values()} == {(1, "Ana", "New")}
+    assert found[1].score == pytest.approx(math.log(4) * 2.2 / (1 + 1.2 * (0.25 + 0.75 / 1.4)))

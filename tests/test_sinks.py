@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from chartrank.plans import exports, geography, ingest, ranking, search
 from chartrank.sources.catalog import load_catalog
 from chartrank.sources.text import read_catalog_files, read_chart_csv, read_numbered_lines, read_tsv, write_tsv
+from small_tables import chart_row, day, write_tables
 
 
 def test_catalog_partition_rewrite_leaves_other_markets(spark, sf001, scratch):
@@ -92,8 +94,34 @@ def test_index_rebuild_overwrites(spark, sf001, scratch):
     a = search.build_search_index(spark, sf001, index_dir=path).count()
     b = search.build_search_index(spark, sf001, index_dir=path).count()
     assert a == b
-    assert spark.read.parquet(os.path.join(path, "docs")).count() == \
-        spark.read.parquet(os.path.join(path, "docs")).distinct().count()
+    docs = search.read_index(spark, path).docs
+    assert docs.count() == docs.distinct().count()
+
+
+def test_stopped_index_build_leaves_the_previous_index(spark, sf001, scratch, monkeypatch):
+    before = search.build_search_index(spark, sf001, index_dir=scratch).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    index = search.read_index(spark, scratch)
+    with monkeypatch.context() as patched:
+        patched.setattr(search.S, "field_statistics", stop)
+        with pytest.raises(RuntimeError):
+            search.write_index(replace(index, postings=index.postings.limit(5)), scratch)
+    assert search.read_index(spark, scratch).postings.count() == before
+    search.write_index(replace(index, postings=index.postings.limit(5)), scratch)
+    assert search.read_index(spark, scratch).postings.count() == 5
+
+
+def test_market_that_is_no_longer_ranked_has_no_catalog(spark, scratch):
+    chart = [chart_row("cl", day(1, 1), "Ana", "Luz"), chart_row("de", day(1, 1), "Bo", "Mar")]
+    both = write_tables(spark, f"{scratch}/both", chart_rows=chart)
+    one = write_tables(spark, f"{scratch}/one", chart_rows=chart[:1])
+    for data_dir, markets in ((both, {"cl", "de"}), (one, {"cl"})):
+        ranking.rank_all_countries(spark, data_dir, catalog_dir=f"{scratch}/catalog")
+        stored = spark.read.parquet(f"{scratch}/catalog")
+        assert {r.ref_country for r in stored.select("ref_country").distinct().collect()} == markets
 
 
 def test_chart_csv_reader(spark, scratch):
