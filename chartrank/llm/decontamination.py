@@ -168,6 +168,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     found = spark.createDataFrame([], "doc_id long, item_id long, overlap double")
     for k in range(rounds):
         part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(rounds)) == k).toPandas()
+        part["item_id"] = pd.array([None if pd.isna(x) else int(x) for x in part["item_id"]], dtype="Int64")
         index = ItemIndex(part, threshold)
         if not len(index.terms):
             continue
@@ -177,11 +178,14 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
                 for at in range(0, len(batch), _TEXTS):
                     part = batch.iloc[at:at + _TEXTS]
                     hits = list(_hits(part["text"].tolist(), index, overlap))
-                    yield pd.DataFrame({"doc_id": part["doc_id"].iloc[[x[0] for x in hits]].to_numpy(), "item_id": [index.ids[x[1]] for x in hits], "overlap": [x[2] for x in hits]})
-
-        # Ids travel as text: pandas would round long ones beside a null.
-        hits = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(search, "doc_id string, item_id string, overlap double")
-        found = found.union(hits.select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "overlap"))
+                    at_rows = np.array([x[0] for x in hits], dtype=np.int64)
+                    own = pd.arrays.IntegerArray(part["doc_id"].to_numpy()[at_rows], part["unnamed"].to_numpy()[at_rows])
+                    items_found = pd.array([index.ids[x[1]] for x in hits], dtype="Int64")
+                    yield pd.DataFrame({"doc_id": own, "item_id": items_found, "overlap": np.array([x[2] for x in hits], dtype=float)})
+
+        # A null would turn its whole batch of ids into floats, which round long ones.
+        named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
+        found = found.union(named.mapInPandas(search, "doc_id long, item_id long, overlap double"))
     return found
 
 
