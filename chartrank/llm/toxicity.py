@@ -1,10 +1,12 @@
 """Toxicity of texts whose insults may be disguised.
 
 Writers hide insults by look-alike marks (``1d10t``), by spacing letters out
-(``i d i o t``) and by repeating them (``idiooot``). Each disguised span is a
-lattice of possible readings; a Viterbi search picks the likeliest one under a
-character language model counted over the whole corpus. A span with a single
-reading is the text itself and is left as it is.
+(``i d i o t``) and by repeating them (``idiooot``), or mix all of these. Each
+disguised span is a lattice of possible readings; a Viterbi search picks the
+likeliest one under a character language model counted over the whole corpus. A
+span with a single reading is the text itself and is left as it is. Doubled
+letters are in every text; which of two readings is likelier depends only on the
+letters beside them, so all of them are decided at once by a table.
 
 The restored text is scored by the density of telling words. Which words (or
 word beginnings, so that inflected forms count) tell toxic texts is learnt from
@@ -35,14 +37,18 @@ _SYMBOL = {c: i + 1 for i, c in enumerate(LETTERS)}
 _SIZE = 64
 _SYMBOLS = np.zeros(0x251, dtype=np.int64)
 _SYMBOLS[[ord(c) for c in LETTERS]] = range(1, len(LETTERS) + 1)
+#: The same for letters of either case.
+_ANY_CASE = _SYMBOLS.astype(np.uint8)
+for _c in LETTERS.replace("ß", ""):
+    _ANY_CASE[ord(_c.upper())] = _SYMBOL[_c]
 
 #: Marks and digits that stand in for letters.
 STAND_INS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 _SEPARATORS = " ._*-"
 #: Costs, in negative log likelihood, of what a writer does to disguise a word.
-_COST = {"stand_in": 1.0, "as_written": 3.0, "repeated": 2.5, "joined": 1.5}
+_COST = {"stand_in": 1.0, "as_written": 3.0, "repeated": 0.5, "joined": 1.5, "next_word": 5.0}
 
-_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-][^\W_]){3,}(?![^\W_])")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ ._*-](?:[^\W_]|[@$!|+])){2,}(?![^\W_])")
 _DISGUISED = re.compile(r"(?<!\S)(?=\S*?(?:[0-9@$!|+][^\W\d_]|[^\W\d_][0-9@]|[^\W\d_]\$\$?(?!\$)|([^\W\d_])\1\1))\S+")
 
 # For a first look: 1 letters and all that Latin-1 lacks, 2 stand-ins, 3 separators.
@@ -50,6 +56,8 @@ _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[65:91] = _KINDS[97:123] = _KINDS[128:] = _KINDS[ord("?")] = 1
 _KINDS[[ord(c) for c in "0123456789@$!|+"]] = 2
 _KINDS[[ord(c) for c in _SEPARATORS]] = 3
+_PLAIN = np.zeros(256, dtype=bool)
+_PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = True
 #: Texts whose words are hashed at once.
 _TEXTS = 250
 
@@ -91,8 +99,13 @@ def language_model(trigrams: DataFrame) -> np.ndarray:
     return -np.log(three).astype(np.float32)
 
 
-def _readings(c: str, before: str) -> list[tuple[int | None, str, float]]:
-    """(symbol or None if nothing was meant, text, cost) for each reading of a character."""
+def _readings(c: str, before: str, spaced: bool) -> list[tuple[int | None, str, float]]:
+    """(symbol or None if nothing was meant, text, cost) for each reading of a character.
+
+    Where every letter is spaced out, a separator means nothing unless the words say so.
+    """
+    if spaced and c in _SEPARATORS:
+        return [(None, "", 0.0), (0, c, _COST["next_word"])]
     if c in _SYMBOL:
         found = [(_SYMBOL[c], c, 0.0)]
     elif c in STAND_INS:
@@ -109,10 +122,10 @@ def _readings(c: str, before: str) -> list[tuple[int | None, str, float]]:
 def decode(span: str, model: np.ndarray) -> str:
     """The likeliest reading of a span, by a Viterbi search over the last two letters."""
     states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-    before = ""
+    before, spaced = "", _SPACED.fullmatch(span) is not None
     for c in span.lower():
         after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-        readings = _readings(c, before)
+        readings = _readings(c, before, spaced)
         for (a, b), (cost, path) in states.items():
             for symbol, text, extra in readings:
                 if symbol is None:
@@ -120,6 +133,9 @@ def decode(span: str, model: np.ndarray) -> str:
                 else:
                     step = 0.0 if b == symbol == 0 else float(model[a, b, symbol])
                     to, total, way = (b, symbol), cost + extra + step, (path, text)
+                    again = cost + extra + _COST["repeated"]
+                    if symbol == b != 0 and ((a, b) not in after or again < after[a, b][0]):
+                        after[a, b] = (again, path)
                 if to not in after or total < after[to][0]:
                     after[to] = (total, way)
         states, before = after, c
@@ -140,18 +156,41 @@ def may_be_disguised(text: str) -> bool:
     letter, mark, blank = kind == 1, kind == 2, kind == 3
     if ((mark[1:] & letter[:-1]) | (letter[1:] & mark[:-1])).any() or ((c[2:] == c[1:-1]) & (c[1:-1] == c[:-2]) & letter[2:]).any():
         return True
-    return bool((blank[1:-5] & blank[3:-3] & blank[5:-1] & ~blank[2:-4] & ~blank[4:-2]).any())
+    # Three single characters, which begin after and end before anything but a plain letter or digit.
+    shut = np.concatenate(([True], ~_PLAIN[c], [True]))
+    return bool((shut[:-6] & ~blank[:-4] & blank[1:-3] & ~blank[2:-2] & blank[3:-1] & ~blank[4:] & shut[6:]).any())
+
+
+def needless_doubles(model: np.ndarray) -> np.ndarray:
+    """Whether a doubled letter is likelier meant once, by the letters (before, doubled, after)."""
+    x = np.arange(_SIZE)
+    twice = model[:, x, x][:, :, None] + model[x, x][None]
+    needless = twice > model + _COST["repeated"]
+    needless[:, 0] = False
+    return needless
+
+
+def undouble(text: str, needless: np.ndarray) -> str:
+    """The text without the second of two equal letters where one is likelier."""
+    code = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+    s = np.concatenate(([0], _ANY_CASE[np.minimum(code, 0x250)], [0]))
+    second = np.flatnonzero((s[2:-1] == s[1:-2]) & (s[2:-1] > 0)) + 1
+    second = second[needless[s[second - 1], s[second], s[second + 2]]]
+    return np.delete(code, second).tobytes().decode("utf-32-le") if len(second) else text
 
 
 def restorer(model: np.ndarray):
     """A function that restores the disguised spans of a text; spans seen before are remembered."""
     known = lru_cache(maxsize=1 << 16)(lambda span: decode(span, model))
+    needless = needless_doubles(model)
 
     def restore(text: str | None) -> str:
-        if not text or not may_be_disguised(text):
-            return text or ""
-        text = _SPACED.sub(lambda m: known(m[0]), text)
-        return _DISGUISED.sub(lambda m: known(m[0]) if len(m[0]) < 64 else decode(m[0], model), text)
+        if not text:
+            return ""
+        if may_be_disguised(text):
+            text = _SPACED.sub(lambda m: known(m[0]), text)
+            text = _DISGUISED.sub(lambda m: known(m[0]) if len(m[0]) < 64 else decode(m[0], model), text)
+        return undouble(text, needless)
 
     return restore
 

@@ -43,6 +43,18 @@ def test_disguised_insults_are_restored_and_scored(spark, corpus):
     assert score[1002] >= 0.7 > score[1000] == score[1001]
 
 
+def test_mixed_disguises_are_restored_and_scored(spark, corpus):
+    docs, labels = corpus
+    model = toxicity.fit_toxicity(docs, labels)
+    restore = toxicity.restorer(model.language)
+    disguised = {"b l o c k h e @ d": "blockhead", "d ! m w | t": "dimwit", "@ c r o s s": "across", "o l d": "old", "0 l d": "old",
+                 "ddiimmwwiitt": "dimwit", "Bllockheead": "Blockhead", "dd!mmw1tt": "dimwit", "d i i m w ! t t": "dimwit"}
+    assert {x: restore(x) for x in disguised} == {x: restore(y) for x, y in disguised.items()}
+    texts = [(i, f"{' '.join(PLAIN)} {x} {' '.join(PLAIN)} {x}", None) for i, x in enumerate(disguised)]
+    score = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(spark.createDataFrame(texts, DOCS), model).collect()}
+    assert [score[i] >= 0.7 for i in range(len(texts))] == [restore(y).lower() in ("blockhead", "dimwit") for y in disguised.values()]
+
+
 def test_quality_of_held_out_texts(spark, corpus):
     docs, labels = corpus
     found = quality.score_quality(docs, quality.fit_quality(docs, labels), "score")
