@@ -9,7 +9,8 @@ added up for each block, and blocks that cannot reach the threshold are skipped.
 An item's most widespread words, up to half the threshold, cannot make it a hit
 by themselves, so these bounds leave them out. What remains is scored in full.
 All items at the threshold or above are retrieved, and one counts as found when
-the passage also holds its question and its answer nearly word for word.
+the passage also holds its question and its answer nearly word for word: most of
+their shingles, or all but a few changed, added or missing words.
 """
 
 from __future__ import annotations
@@ -51,10 +52,34 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def fewest_edits(part: np.ndarray, passage: np.ndarray) -> int:
+    """How many words to change, add or leave out until ``part`` stands somewhere in the passage."""
+    at = np.arange(len(passage) + 1)
+    cost = np.zeros(len(at), dtype=np.int64)
+    for word in part:
+        after = cost + 1
+        after[1:] = np.minimum(after[1:], cost[:-1] + (passage != word))
+        cost = np.minimum.accumulate(after - at) + at
+    return int(cost.min())
+
+
+def share_held(part: np.ndarray, passage: np.ndarray) -> float:
+    """The share of shingles that the passage holds, or of words in their place if that is more."""
+    n = min(_SHINGLE, len(part))
+    share = float(np.isin(shingles(part, n), shingles(passage, n)).mean())
+    if np.isin(part, passage).mean() > share:
+        share = max(share, (len(part) - fewest_edits(part, passage)) / len(part))
+    return share
+
+
 class ItemIndex:
-    """Inverted index of benchmark items; ``items`` has item_id, question and answer."""
+    """Inverted index of benchmark items; ``items`` has item_id, question and answer.
+
+    With ``one_text``, the parts were split from one text, which may also be held as a whole.
+    """
 
-    def __init__(self, items: pd.DataFrame, threshold: float):
+    def __init__(self, items: pd.DataFrame, threshold: float, one_text: bool = False):
+        self.one_text = one_text
         self.threshold = threshold - 1e-9
         parts = zip(*[self._split(items[c].tolist()) for c in ("question", "answer")])
         self.ids, self.parts = self._alike_together(items["item_id"].tolist(), list(parts))
@@ -121,24 +146,21 @@ class ItemIndex:
         return np.repeat(row, n), np.arange(n.sum()) + np.repeat(start[terms] - np.append(0, np.cumsum(n)[:-1]), n) if len(n) else np.zeros(0, np.int64)
 
     def overlap(self, item: int, passage: np.ndarray) -> float:
-        """The smaller share of the question's and the answer's shingles that the passage holds."""
-        shares = []
-        for part in self.parts[item]:
-            if len(part):
-                n = min(_SHINGLE, len(part))
-                shares.append(float(np.isin(shingles(part, n), shingles(passage, n)).mean()))
-        return min(shares, default=0.0)
+        """The smaller share of the question and the answer that the passage holds, or the share of one text."""
+        parts = [part for part in self.parts[item] if len(part)]
+        share = min((share_held(part, passage) for part in parts), default=0.0)
+        return max(share, share_held(np.concatenate(parts), passage)) if self.one_text and share < 1 and parts else share
 
 
 def _hits(texts: list[str], index: ItemIndex, overlap: float) -> Iterator[tuple[int, int, float]]:
     """(text number, item number, overlap) for each item found in a text."""
-    step = max(64, index.longest)
+    step = max(64, index.longest * 5 // 4)
     owner, words = words_of(texts)
     first = np.searchsorted(owner, np.arange(len(texts) + 1))
     known = np.flatnonzero(index.likely[(words >> np.uint64(44)).astype(np.int64)])
     term = np.minimum(np.searchsorted(index.terms, words[known]), len(index.terms) - 1)
     known, term = known[(same := index.terms[term] == words[known])], term[same]
-    # A passage is two steps long and starts at every step, so any item lies whole in one of them.
+    # A passage is two steps long and starts at every step, so any item lies whole in one of them, also with some words added.
     base = np.append(0, np.cumsum((first[1:] - first[:-1]) // step + 2))
     place = base[owner[known]] + (known - first[owner[known]]) // step + 1
     key = np.unique(np.concatenate([place, place - 1]) * len(index.terms) + np.tile(term, 2))
@@ -154,11 +176,13 @@ def _hits(texts: list[str], index: ItemIndex, overlap: float) -> Iterator[tuple[
             yield text, item, share
 
 
-def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, one_text: bool = False) -> DataFrame:
     """(doc_id, item_id, overlap) for every benchmark item that a document holds.
 
     ``items`` has the columns item_id, question and answer; a null part is
     empty and counts as present, and items without any word are never found.
+    ``one_text`` tells that the answers were only split off the items' texts:
+    then an item is also found where its whole text nearly stands.
     Null and empty texts hold nothing. Texts are searched whole.
     """
     spark = docs.sparkSession
@@ -169,7 +193,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     for k in range(rounds):
         part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(rounds)) == k).toPandas()
         part["item_id"] = pd.array([None if pd.isna(x) else int(x) for x in part["item_id"]], dtype="Int64")
-        index = ItemIndex(part, threshold)
+        index = ItemIndex(part, threshold, one_text)
         if not len(index.terms):
             continue
 
@@ -198,11 +222,11 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; rows without doc_id stay."""
-    found = find_items(docs, question_and_answer(benchmark)).select("doc_id").distinct()
+    found = find_items(docs, question_and_answer(benchmark), one_text=True).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the share of its words that the document repeats."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return find_items(read_table(spark, data_dir, "documents"), question_and_answer(benchmark))
+    return find_items(read_table(spark, data_dir, "documents"), question_and_answer(benchmark), one_text=True)

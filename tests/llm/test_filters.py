@@ -104,3 +104,19 @@ def test_benchmark_items_are_found_whole(spark):
     found = decontamination.find_items(spark.createDataFrame(docs, DOCS), known)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(40)), (2**60 + 1, 50)]
     assert decontamination.find_items(spark.createDataFrame(docs, DOCS), known.limit(0)).count() == 0
+
+
+def test_benchmark_items_with_one_changed_word_are_found(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    sentence = lambda n: " ".join(word() for _ in range(n)) + "."
+    texts = [f"{sentence(10 + i % 30)} {sentence(1 + i % 7)}" for i in range(60)]
+    docs = []
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k, at in enumerate((0, len(words) // 2, len(words) - 1)):
+            docs.append((10 * i + k, " ".join([sentence(40), *words[:at], "changed", *words[at + 1:], sentence(40)]), None))
+        docs.append((10 * i + 5, " ".join([sentence(40), *words[:len(words) // 2], sentence(40)]), None))
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    kept = decontamination.drop_contaminated(spark.createDataFrame(docs, DOCS), benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == [10 * i + 5 for i in range(60)]
