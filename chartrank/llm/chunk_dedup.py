@@ -1,9 +1,10 @@
 """Removes passages that an earlier document already holds, by content-defined chunks.
 
 A gear hash rolls over each text's bytes, and a chunk ends at a word's end where
-the hash is low. Where chunks end depends only on the bytes just before, so a
-passage falls into the same chunks wherever it stands, and text inserted
-before it shifts nothing. Chunks are compared by digest across all documents;
+the hash is the lowest of some few words in a row. Where chunks end depends only
+on the words close by, so a passage falls into the same chunks wherever it
+stands, and text inserted before it shifts nothing. No chunk is longer than those
+few words, so what a passage loses at its two ends is bounded. Chunks are compared by digest across all documents;
 the document with the smallest id keeps a repeated chunk. Only runs of repeated
 chunks with enough words are removed, so common phrases stay.
 """
@@ -37,60 +38,68 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunk_ends(data: np.ndarray, mean_words: int) -> np.ndarray:
-    """Where chunks end: after one in ``mean_words`` words, or long characters where words aren't spaced."""
-    low = 65536 // mean_words
-    ends = []
+def chunk_ends(data: np.ndarray, window: int) -> np.ndarray:
+    """Where chunks end: after the lowest hash of any ``window`` words, or long characters where words aren't spaced."""
+    ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)]
     for at in range(0, len(data), _SLICE):
         back = min(at, _WINDOW)
         part = data[at - back:at + _SLICE]
         able = _BLANK[part]
         able[1:] &= ~_BLANK[part[:-1]]
         able[2:] |= (part[:-2] >= 0xE0) & (part[:-2] < 0xF0)
-        found = np.flatnonzero(able & (gear_hash(part) < low)) + at - back + 1
-        ends.append(found[found > at])
-    return np.unique(np.append(np.concatenate(ends), len(data))) if len(data) else np.zeros(0, np.int64)
+        found = np.flatnonzero(able)
+        found = found[found >= back]
+        ends.append(found + at - back + 1)
+        hashes.append(gear_hash(part)[found])
+    end, h = np.concatenate(ends), np.concatenate(hashes)
+    if len(h) < window:
+        return np.array([len(data)] if len(data) else [], dtype=np.int64)
+    lowest = np.pad(np.minimum.reduce([h[k:len(h) - window + 1 + k] for k in range(window)]), window - 1)
+    chosen = h == np.maximum.reduce([lowest[k:k + len(h)] for k in range(window)])
+    return np.unique(np.append(end[chosen], len(data)))
 
 
-def chunks(docs: DataFrame, mean_words: int) -> DataFrame:
-    """(doc_id, at, size, words, digest) for every chunk of every text; ``at`` and ``size`` count bytes."""
+def cut_text(text: str | None, window: int) -> tuple[bytes, list[int], np.ndarray]:
+    """The text's bytes, where its chunks begin and end (one more than chunks), and the digest of each chunk."""
+    raw = (text or "").encode("utf-8", "replace")
+    edge = [0, *chunk_ends(np.frombuffer(raw, dtype=np.uint8), window).tolist()]
+    return raw, edge, np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(edge, edge[1:])], dtype=np.uint64).view(np.int64)
+
+
+def words_begun(raw: bytes) -> np.ndarray:
+    """How many words begin before each byte, and before the end."""
+    blank = _BLANK[np.frombuffer(raw, dtype=np.uint8)]
+    return np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])[:len(blank)]))
+
+
+def chunks(docs: DataFrame, window: int) -> DataFrame:
+    """(doc_id, digest) for every chunk of every text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            owner, starts, sizes, words, digests = [], [], [], [], []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                raw = (text or "").encode("utf-8", "replace")
-                data = np.frombuffer(raw, dtype=np.uint8)
-                end = chunk_ends(data, mean_words)
-                if len(end):
-                    start = np.append(0, end[:-1])
-                    blank = _BLANK[data]
-                    begun = np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])))
-                    owner.append(np.full(len(end), doc))
-                    starts.append(start)
-                    sizes.append(end - start)
-                    words.append(begun[end] - begun[start])
-                    digests.append(np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(start.tolist(), end.tolist())], dtype=np.uint64).view(np.int64))
-            if owner:
-                yield pd.DataFrame({k: np.concatenate(v) for k, v in (("doc_id", owner), ("at", starts), ("size", sizes), ("words", words), ("digest", digests))})
-
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, at int, size int, words int, digest long")
+            digests = [cut_text(text, window)[2] for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in digests]), "digest": np.concatenate([np.zeros(0, np.int64), *digests])})
+
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, digest long")
 
 
 def repeated_chunks(cut: DataFrame) -> DataFrame:
     """The chunks that a document with a smaller id holds too, with that document as ``first``."""
     known = cut.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("digest", "first")
-    return cut.join(known, "digest").where("doc_id > first").select("doc_id", "at", "size", "words", "first")
+    return cut.join(known, "digest").where("doc_id > first").select("doc_id", "digest", "first")
 
 
-def drop_repeated_passages(docs: DataFrame, mean_words: int = 6, min_words: int = 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 7, min_words: int = 20) -> DataFrame:
     """Removes passages of at least ``min_words`` words that an earlier document holds.
 
+    A passage may keep up to two windows of words at each end, so every one of
+    ``min_words`` and four windows and a few words goes.
+
     Adds ``passages``: where each one stood (bytes from and to), its words and
     the earliest document with its first chunk. Null texts stay null; rows
     without doc_id stay as they are; rows that share one are not compared.
     """
-    found = repeated_chunks(chunks(docs, mean_words)).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list(F.struct("at", "size", "words", "first")).alias("__found"))
+    found = repeated_chunks(chunks(docs, window)).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list(F.struct("digest", "first")).alias("__found"))
     passage = "passages array<struct<begin:long,end:long,words:long,first_doc_id:long>>"
 
     @F.pandas_udf(f"text string, {passage}")
@@ -98,15 +107,20 @@ def drop_repeated_passages(docs: DataFrame, mean_words: int = 6, min_words: int
         out = []
         for text, spans in zip(texts, repeated):
             runs: list[list[int]] = []
-            for x in sorted(spans if spans is not None else [], key=lambda x: x["at"]):
-                if runs and runs[-1][1] == x["at"]:
-                    runs[-1][1] += x["size"]
-                    runs[-1][2] += x["words"]
-                else:
-                    runs.append([x["at"], x["at"] + x["size"], x["words"], x["first"]])
+            if spans is not None and len(spans):
+                held = {x["digest"]: x["first"] for x in spans}
+                raw, edge, digests = cut_text(text, window)
+                begun = words_begun(raw)
+                for begin, end, digest in zip(edge, edge[1:], digests.tolist()):
+                    if digest in held:
+                        words = int(begun[end] - begun[begin])
+                        if runs and runs[-1][1] == begin:
+                            runs[-1][1] = end
+                            runs[-1][2] += words
+                        else:
+                            runs.append([begin, end, words, held[digest]])
             runs = [r for r in runs if r[2] >= min_words]
             if runs:
-                raw = text.encode("utf-8", "replace")
                 text = b"".join(raw[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(raw)])).decode("utf-8", "replace")
             out.append((text, [dict(zip(("begin", "end", "words", "first_doc_id"), r)) for r in runs]))
         return pd.DataFrame(out, columns=["text", "passages"])

@@ -59,6 +59,15 @@ def test_repeated_passage_goes_from_later_documents(spark):
             assert len(found[i].passages) == 1 and found[i].passages[0].words > 30 and found[i].text.startswith(own[i][:100])
 
 
+def test_no_repeated_passage_of_over_fifty_words_stays(spark):
+    rng = random.Random(10)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    shared = [words(51 + i % 10) for i in range(2000)]
+    rows = [(i + k * len(shared), f"{words(30)} {x} {words(30)}", None, None) for k in range(2) for i, x in enumerate(shared)]
+    found = chunk_dedup.drop_repeated_passages(spark.createDataFrame(rows, DOCS)).select("doc_id", F.size("passages").alias("n")).collect()
+    assert all(r.n == (r.doc_id >= len(shared)) for r in found)
+
+
 def test_digest_index_knows_earlier_deliveries(spark, scratch):
     index = f"digests_{uuid.uuid4().hex}"
     first = spark.createDataFrame([(1, "Ab"), (2, "aB"), (2, "ab"), (3, None), (4, ""), (5, "É")], "doc_id long, text string")
