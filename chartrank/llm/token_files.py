@@ -21,7 +21,8 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,16 @@ MAGIC = b"DACTOK01"
 STEP = 512
 #: A file is closed once it has this many ids, which bounds the memory of a task.
 FILE_IDS = 1 << 22
-#: Texts encoded at once, and characters of pieces remembered.
-_TEXTS, _REMEMBERED = 256, 1 << 24
+#: Characters of pieces whose ids are remembered.
+_REMEMBERED = 1 << 24
+
+# Latin letters from A to U+024F, and how byte-level vocabularies split texts of them, digits, ASCII marks and white space.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_NOT_LATIN = re.compile(f"[^\t-\r -~{_LETTERS}]").search
+_LATIN_PARTS = re.compile(rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s").findall
+_BEFORE_BLANKS = re.compile(r"(?= \S)").split
+# Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes, in order, as U+0100 and on.
+_BYTE_ALPHABET = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def token_file(doc_ids: Sequence[int | None], starts: np.ndarray, ids: np.ndarray) -> bytes:
@@ -109,39 +118,55 @@ class TokenFile:
         return self.ids(*map(int, self.starts(number, 1)))
 
 
+class _Remembered(dict):
+    """The ids of pieces of text as 32-bit numbers, worked out when a piece is first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self._encode, self._size = encode, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        if self._size > _REMEMBERED:
+            self.clear()
+            self._size = 0
+        self._size += len(piece)
+        ids = self[piece] = array("I", self._encode(piece)).tobytes()
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer of the tokenizers library, each different piece once.
 
-    A byte-level vocabulary never joins a blank to what stands before it when
-    anything but white space follows. Texts are cut there, and the ids of pieces
-    that come again are remembered. For other kinds of tokenizer, the whole text
-    is one piece.
+    A byte-level vocabulary splits texts before it encodes them, and no id spans
+    two of the parts. Texts of Latin letters are cut into just these parts, which
+    go straight to the vocabulary. In other texts, whose letters and marks are the
+    tokenizer's to tell apart, only blanks before anything but white space are
+    sure to begin a part; they are cut there. The ids of pieces that come again
+    are remembered. For other kinds of tokenizer, the whole text is one piece.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-        alone = plain and not parts.get("normalizer") and not any(re.search(r"\s", x["content"]) or x["lstrip"] or x["rstrip"] or x["single_word"] for x in parts["added_tokens"])
-        self._cut = re.compile(r"(?= \S)").split if alone else lambda text: [text]
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers; a null text has none."""
-        cut = [self._cut(text or "") for text in texts]
-        if self._size > _REMEMBERED:
-            self._known, self._size = {}, 0
-        new = list(set().union(*cut).difference(self._known))
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            for piece, found in zip(some, self._tokenizer.encode_batch(some, add_special_tokens=False)):
-                self._known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-                self._size += len(piece)
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
+        tokenizer = Tokenizer.from_str(definition)
+        rules = json.loads(definition)
+        splitter, added = rules.get("pre_tokenizer") or {}, rules["added_tokens"]
+        byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+        in_any_place = not any(re.search(r"\s", x["content"]) or x["lstrip"] or x["rstrip"] or x["single_word"] for x in added)
+        self._splits = byte_level and in_any_place and not rules.get("normalizer")
+        self._added = [x["content"] for x in added]
+        self._whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self._pieces = _Remembered(self._whole)
+        merge = tokenizer.model.tokenize
+        self._parts = _Remembered(lambda part: [x.id for x in merge(part.encode().decode("latin-1").translate(_BYTE_ALPHABET))])
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as 32-bit numbers; a null text has none."""
+        text = text or ""
+        if not self._splits:
+            return array("I", self._whole(text)).tobytes()
+        if _NOT_LATIN(text) or any(x in text for x in self._added):
+            return b"".join(map(self._pieces.__getitem__, _BEFORE_BLANKS(text)))
+        return b"".join(map(self._parts.__getitem__, _LATIN_PARTS(text)))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -173,15 +198,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
             return pa.RecordBatch.from_pydict({"file": [name], "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()), "n_ids": [int(starts[-1])]})
 
         for batch in batches:
-            for at in range(0, len(batch), _TEXTS):
-                some = batch.slice(at, _TEXTS)
-                for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    held.append(ids + end)
-                    size += len(held[-1])
-                    if size >= 4 * FILE_IDS:
-                        yield close()
-                        number, doc_ids, held, size = number + 1, [], [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_ids.append(doc_id.as_py())
+                held.append(encoder.encode(text.as_py()) + end)
+                size += len(held[-1])
+                if size >= 4 * FILE_IDS:
+                    yield close()
+                    number, doc_ids, held, size = number + 1, [], [], 0
         if doc_ids:
             yield close()
 
@@ -214,7 +237,8 @@ def read_tokens(files: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pydict({"doc_id": pa.array(doc_ids[at:to], pa.int64()), "start": starts[at:to] + first, "ids": pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
                         at = to
 
-    return files.select("file", "start").repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file", "start").repartition(tasks, "file").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def document_tokens(spark, data_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:

@@ -41,8 +41,8 @@ def test_pieces_encode_like_whole_texts(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         encoder = token_files.PieceEncoder(file.read())
     whole = Tokenizer.from_file(tokenizer_file)
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("file_ids", [1 << 22, 50])
