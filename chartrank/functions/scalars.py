@@ -39,7 +39,8 @@ BRACKET_COMMA_PATTERN = r"(?s)\[.*,.*\]"
 BRACKET_COMMA_REPLACEMENT = "(feat)"
 
 # Leading and trailing characters up to U+0020 (blanks, tabs, CR, LF, NUL...).
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# \z is the very end of the text; $ would also match before a last U+0085 or U+2028.
+EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def col_(c: str | Column) -> Column:

@@ -12,20 +12,22 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartrank.functions.scalars import tokens
+from chartrank.functions.scalars import fold_case, tokens
 from chartrank.operators import search as S
 from chartrank.operators.chart import song_documents
-from chartrank.operators.common import materialize
+from chartrank.operators.common import materialize, score_order, top_k_per_group
 from chartrank.operators.geo import market_points
+from chartrank.operators.phrases import build_positional_index, phrase_key, phrase_relevance
+from chartrank.operators.prefixes import word_beginnings
 from chartrank.plans.ranking import CATALOG_SCHEMA, DEFAULT_COUNTRY, _inputs, all_country_catalogs, country_catalog
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.catalog import load_catalog
 from chartrank.sources.tables import market_chart, read_table
-from chartrank.sources.text import read_partition, write_partitioned
+from chartrank.sources.text import read_partition, store_sorted, write_partitioned
 
 # The phrase searched when a job is run without one: the most asked phrase of the search log.
 DEFAULT_QUERY = "hara"
@@ -206,11 +208,20 @@ def answer_searches(index: S.SearchIndex, searches: DataFrame, catalogs: DataFra
     artist, song, ranking); a market without a catalog gives no rows. Identical
     searches are answered once and fanned back out to their ids.
     """
-    s = (searches.dropDuplicates(["query_id"])
-         .select("query_id", "ref_country", S.query_key("query").alias("q_key"))
-         .filter(F.col("q_key").isNotNull()))
+    s = keyed_searches(searches, S.query_key("query"))
     # Relevance is scored once per distinct query key, for plain and ranked searches alike.
-    rel = S.match_scores(index, s, boosts=boosts)
+    return best_hits(index, s, S.match_scores(index, s, boosts=boosts), catalogs, plain_k, ranked_k)
+
+
+def keyed_searches(searches: DataFrame, key: Column) -> DataFrame:
+    """(query_id, ref_country, q_key) of the searches that have a key, each id once."""
+    return (searches.dropDuplicates(["query_id"]).select("query_id", "ref_country", key.alias("q_key"))
+            .filter(F.col("q_key").isNotNull()))
+
+
+def best_hits(index: S.SearchIndex, s: DataFrame, rel: DataFrame, catalogs: DataFrame,
+              plain_k: int = PLAIN_K, ranked_k: int = RANKED_K) -> DataFrame:
+    """The best hits of keyed searches from the relevance ``rel`` of each key's songs, fanned out to the query ids."""
     plain_keys = s.filter(F.col("ref_country").isNull()).select("q_key").distinct()
     plain = (S.top_hits(rel.join(plain_keys, "q_key", "left_semi"), ["q_key"], plain_k)
              .withColumn("ref_country", F.lit(None).cast("string")))
@@ -243,6 +254,43 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_searches(index, log, asked_catalogs(chart, markets, log, index))
 
 
+def search_phrases(spark: SparkSession, data_dir: str, gap: int = 2, index_dir: str | None = None) -> DataFrame:
+    """Every logged search answered as a phrase: its words stand in order in the artist or in the title.
+
+    At most ``gap`` other words may stand between the first and the last of
+    them. Hits, scores and cuts are those of ``search_batch`` among these songs.
+    With ``index_dir``, the index with word positions is stored there.
+    """
+    chart, markets = _inputs(spark, data_dir)
+    log = read_table(spark, data_dir, "search_log")
+    index = build_positional_index(song_documents(chart), SONG_ID, SONG_FIELDS)
+    index = stored(index, index_dir) if index_dir else checkpointed(index)
+    s = keyed_searches(log, phrase_key("query"))
+    held = materialize(phrase_relevance(index, s, gap))
+    asked = s.filter(F.col("ref_country").isNotNull())
+    songs = held.join(asked.select("q_key").distinct(), "q_key", "left_semi").select(*SONG_ID).distinct()
+    catalogs = all_country_catalogs(chart, markets, asked.select(F.col("ref_country").alias("region")), songs=songs)
+    return best_hits(index, s, held, catalogs)
+
+
+def suggest_songs_as_typed(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, k: int = PLAIN_K,
+                           suggestions_dir: str | None = None) -> DataFrame:
+    """For every beginning of a word, a market's ``k`` best songs with such a word; stored for look-ups by prefix."""
+    catalog = country_catalog(*_inputs(spark, data_dir), country).filter(F.col("ranking").isNotNull())
+    words = F.array_distinct(F.concat(tokens("artist"), tokens("song")))
+    best = top_k_per_group(word_beginnings(catalog.select("artist", "song", "ranking", words.alias("words"))),
+                           ["prefix"], score_order(), k)
+    path = suggestions_dir or fresh_dir(spark, "suggestions")
+    store_sorted(best.select("prefix", "rank", "artist", "song", "ranking"), path, "prefix", "rank")
+    return spark.read.parquet(path)
+
+
+def songs_for_prefix(spark: SparkSession, suggestions_dir: str, typed: str) -> DataFrame:
+    """The stored suggestions for what was typed, in any case; reads only the row groups that can hold them."""
+    key = spark.range(1).select(fold_case(F.lit(typed))).first()[0]
+    return spark.read.parquet(suggestions_dir).filter(F.col("prefix") == key).orderBy("rank")
+
+
 def store_search_tables(chart: DataFrame, markets: DataFrame, index_dir: str, catalog_dir: str) -> None:
     """Stores the song index, and the catalogs of every market with coordinates, since a search may ask for any."""
     song_index(chart, index_dir)

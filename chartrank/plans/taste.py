@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chartrank.functions.scalars import haversine_km
 from chartrank.operators.common import materialize
 from chartrank.operators.geo import market_points, pair_distances
+from chartrank.operators.market_graph import communities, walk_shares
+from chartrank.plans.ranking import DEFAULT_COUNTRY
 from chartrank.sources.tables import market_chart, read_table
 
 # The period number that stands for the whole chart; months count from year 0.
@@ -62,6 +64,40 @@ def market_taste_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return taste_pairs(materialize(streams), read_table(spark, data_dir, "markets")).drop("period")
 
 
+def ranked_markets(chart: DataFrame, markets: DataFrame) -> DataFrame:
+    """(region) of the charted markets with coordinates."""
+    return market_points(markets).select("region").join(chart.select("region").distinct(), "region", "left_semi")
+
+
+def market_taste_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of markets that listen to much the same songs, by the modularity of their taste similarity."""
+    markets = materialize(ranked_markets(market_chart(spark, data_dir), read_table(spark, data_dir, "markets")))
+    edges = market_taste_similarity(spark, data_dir).filter(F.col("similarity").isNotNull())
+    for side in ("market_a", "market_b"):
+        edges = edges.join(markets.select(F.col("region").alias(side)), side, "left_semi")
+    return communities(markets, edges.select(F.col("market_a").alias("a"), F.col("market_b").alias("b"), F.col("similarity").alias("w")))
+
+
+def market_song_influence(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, back: float = 0.15) -> DataFrame:
+    """How much each market gives its songs to a reference market, directly or by way of others.
+
+    A market counts as a song's source for another when the song charted there
+    earlier. The scores are the shares of a random walk from markets to their
+    sources that returns to ``country`` with probability ``back`` at each step.
+    """
+    chart = market_chart(spark, data_dir)
+    markets = materialize(ranked_markets(chart, read_table(spark, data_dir, "markets")))
+    first = (chart.filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull())
+             .groupBy("artist", "track_name", "region").agg(F.min("date").alias("first_date")))
+    # A song's markets form one list, no longer than the markets table; the pairs are counted before they are shuffled.
+    songs = first.join(markets, "region", "left_semi").groupBy("artist", "track_name").agg(
+        F.collect_list(F.struct("region", "first_date")).alias("reached"))
+    later = songs.select("reached", F.explode("reached").alias("later"))
+    pairs = later.select("later", F.explode("reached").alias("earlier")).filter("earlier.first_date < later.first_date")
+    edges = pairs.groupBy(F.col("later.region").alias("a"), F.col("earlier.region").alias("b")).agg(F.count(F.lit(1)).alias("w"))
+    return walk_shares(markets, edges, country, back)
+
+
 def taste_distance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, and for the whole chart (month NULL): how alike the markets listen, and whether near ones do more.
 

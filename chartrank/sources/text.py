@@ -70,6 +70,11 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def store_sorted(df: DataFrame, path: str, key: str, *then: str) -> None:
+    """Writes ``df`` as Parquet in the order of ``key``, so that a look-up skips all row groups but the key's own."""
+    df.repartitionByRange(key, *then).sortWithinPartitions(key, *then).write.mode("overwrite").parquet(path)
+
+
 def read_partition(spark: SparkSession, path: str, partition_col: str, value: str,
                    schema: T.StructType | None = None) -> DataFrame:
     """Reads one partition back; the filter on the partition column prunes the others."""
