@@ -8,12 +8,11 @@ from a small table of labelled URLs. All of it is DataFrame operations.
 from __future__ import annotations
 
 import string
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartrank.sources.tables import read_table
@@ -52,35 +51,69 @@ def _grams(text: Column, mark: str, sizes: tuple[int, ...]) -> Column:
     return F.concat(*each)
 
 
-def with_grams(urls: DataFrame) -> DataFrame:
-    """Adds the character n-grams of host and path, each marked with where it stands; numbers in paths count as 0."""
-    return urls.withColumn("__grams", F.concat(_grams(url_host(F.col("url")), "h", (3, 4, 5)), _grams(F.regexp_replace(url_path(F.col("url")), "[0-9]+", "0"), "p", (3,))))
+def url_features(url: Column, size: int) -> Column:
+    """The numbers, below ``size``, of the hashed character n-grams of host and path; digits in paths count as 0.
+
+    Each n-gram is marked with where it stands, and counts once. Those of a host
+    lie within one of its parts between dots, so subdomains don't change how a name looks.
+    """
+    names = F.flatten(F.transform(F.split(url_host(url), "[.]"), lambda name: _grams(name, "h", (3, 4, 5))))
+    grams = F.concat(names, _grams(F.regexp_replace(url_path(url), "[0-9]+", "0"), "p", (3,)))
+    return F.array_distinct(F.transform(grams, lambda gram: F.pmod(F.xxhash64(gram), F.lit(size)).cast("int")))
 
 
 def seed_urls(spark: SparkSession) -> DataFrame:
-    """A starting table of about 700 labelled URLs, (url, label) with 1 for unwanted.
+    """A starting table of about 1,500 labelled URLs, (url, label) with 1 for unwanted.
 
-    Each word makes hosts alone and with its next neighbours in the list; both
-    kinds get the same subdomains and paths, so that only the words tell.
+    Each word makes hosts alone and with others of its list. Names that mean
+    nothing, made from letters by rule, stand for the many harmless hosts named
+    after people and places. All kinds get the same subdomains, domains and
+    paths, so that only the words tell.
     """
-    heads, tails = ("www.", "", "m.", "blog."), (".com/en/1234", ".net/de/45.html", ".org/", ".com/fr/page/")
+    heads = ("www.", "", "m.", "blog.")
+    tails = (".com/en/1234", ".example.net/de/45.html", ".org/", ".example.com/fr/page/", ".net/es/7", ".example.org/en/8/")
+    onsets, vowels, ends = "b c d f g h l m n p r s t th sh st ch wh tr".split(), "a e i o u ea ou".split(), "n r s t nd ng on re ly th st".split()
+    part = lambda i: onsets[i * 7 % 19] + vowels[i * 5 % 7]
+    names = [part(i) + (part(i // 3 + 1) if i % 3 else "") + ends[i * 3 % 11] for i in range(600)]
     rows = []
     for words, label in ((UNWANTED_WORDS, 1.0), (HARMLESS_WORDS, 0.0)):
         for i, word in enumerate(words):
-            hosts = [word, *(f"{word}-{words[(i + k) % len(words)]}" for k in range(1, 4)), *([f"{word}{words[(i + k) % len(words)]}" for k in range(4, 7)])]
-            rows += [(f"https://{heads[(i + k) % 4]}{host}{tails[(i + k // 2) % 4]}", label) for k, host in enumerate(hosts)]
-    return spark.createDataFrame(rows, "url string, label double")
-
-
-def fit_url_classifier(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
-    """Learns from a small table of URLs with label 1 (unwanted) or 0."""
-    hashed = HashingTF(inputCol="__grams", outputCol="__features", numFeatures=features, binary=True)
-    learner = LogisticRegression(featuresCol="__features", labelCol="label", regParam=0.003, maxIter=30, probabilityCol="__probability", rawPredictionCol="__raw", predictionCol="__predicted")
-    rows = with_grams(labelled.where("url is not null and label is not null"))
-    return PipelineModel([hashed, learner.fit(hashed.transform(rows))])
-
-
-def judge_urls(urls: DataFrame, model: PipelineModel, rules: tuple[tuple[str, str, str], ...] = DEFAULT_RULES, threshold: float = 0.5) -> DataFrame:
+            others = [words[(i + k) % len(words)] for k in (1, 2, 3, 5, 8, 13, 21)]
+            rows += [(host, label) for host in (word, *(f"{word}-{x}" for x in others), *(f"{word}{x}" for x in others[:4]))]
+    rows += [(name, 0.0) for name in names]
+    urls = [(f"https://{heads[i % 4]}{host}{tails[i // 4 % 6]}", label) for i, (host, label) in enumerate(rows)]
+    return spark.createDataFrame(urls, "url string, label double")
+
+
+@dataclass
+class UrlModel:
+    """A logistic regression: the weight of each hashed n-gram, and the intercept."""
+
+    weights: list[float]
+    intercept: float
+
+    def probability(self, url: Column) -> Column:
+        """How likely a URL is unwanted, as an expression that needs nothing but the weights."""
+        weights = F.split(F.lit(" ".join(map(repr, self.weights))), " ").cast("array<double>")
+        total = F.aggregate(url_features(url, len(self.weights)), F.lit(self.intercept), lambda sum_, i: sum_ + F.get(weights, i))
+        return 1 / (1 + F.exp(-total))
+
+
+def fit_url_classifier(labelled: DataFrame, size: int = 1 << 14) -> UrlModel:
+    """Learns from a small table of URLs with label 1 (unwanted) or 0; both kinds weigh the same in all."""
+    rows = labelled.where("url is not null and label is not null").select(
+        "label", url_features(F.col("url"), size).cast("array<string>").alias("grams"))
+    rows = rows.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("label")))
+    counted = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=size, binary=True).fit(rows)
+    learner = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.001, maxIter=50)
+    learnt = learner.fit(counted.transform(rows))
+    weights = [0.0] * size
+    for number, weight in zip(counted.vocabulary, learnt.coefficients.toArray().tolist()):
+        weights[int(number)] = weight
+    return UrlModel(weights, learnt.intercept)
+
+
+def judge_urls(urls: DataFrame, model: UrlModel, rules: tuple[tuple[str, str, str], ...] = DEFAULT_RULES, threshold: float = 0.5) -> DataFrame:
     """Adds host, path, rule, unwanted (the classifier's probability) and verdict to rows with a url.
 
     The longest rule that fits decides; else a probability of ``threshold`` or
@@ -89,9 +122,7 @@ def judge_urls(urls: DataFrame, model: PipelineModel, rules: tuple[tuple[str, st
     """
     added = ("host", "path", "rule", "unwanted", "verdict")
     kept = [c for c in urls.columns if c.lower() not in added]
-    scored = model.transform(with_grams(urls.select(*kept)))
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
-    scored = scored.select(*kept, host.alias("host"), path.alias("path"), vector_to_array("__probability")[1].alias("unwanted"))
+    scored = urls.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), model.probability(F.col("url")).alias("unwanted"))
     fit = longest_rule(F.col("host"), F.col("path"), rules)
     judged = F.when(F.col("unwanted") >= threshold, "block").otherwise("allow")
     return scored.withColumn("__fit", fit).select(*kept, "host", "path", F.col("__fit.rule").alias("rule"), "unwanted", F.coalesce(F.col("__fit.verdict"), judged).alias("verdict"))
