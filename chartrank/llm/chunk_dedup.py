@@ -4,9 +4,11 @@ A gear hash rolls over each text's bytes, and a chunk ends at a word's end where
 the hash is the lowest of some few words in a row. Where chunks end depends only
 on the words close by, so a passage falls into the same chunks wherever it
 stands, and text inserted before it shifts nothing. No chunk is longer than those
-few words, so what a passage loses at its two ends is bounded. Chunks are compared by digest across all documents;
-the document with the smallest id keeps a repeated chunk. Only runs of repeated
-chunks with enough words are removed, so common phrases stay.
+few words, so what a passage loses at its two ends is bounded. From each chunk on, just as many chunks are
+taken together as make enough words, and such runs are compared by digest
+across all documents; the document with the smallest id keeps a repeated one.
+So whatever is removed stands, with enough words in a row, in one earlier
+document, and common phrases stay.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from chartrank.sources.tables import read_table
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
 _WINDOW = 16
 _SLICE = 1 << 20
+#: Texts cut at once.
+_TEXTS = 500
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 
@@ -59,32 +63,46 @@ def chunk_ends(data: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.append(end[chosen], len(data)))
 
 
-def cut_text(text: str | None, window: int) -> tuple[bytes, list[int], np.ndarray]:
-    """The text's bytes, where its chunks begin and end (one more than chunks), and the digest of each chunk."""
-    raw = (text or "").encode("utf-8", "replace")
-    edge = [0, *chunk_ends(np.frombuffer(raw, dtype=np.uint8), window).tolist()]
-    return raw, edge, np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(edge, edge[1:])], dtype=np.uint64).view(np.int64)
+def words_begun(raw: bytes) -> np.ndarray:
+    """How many words begin before each byte, and before the end; where words aren't spaced, characters count."""
+    data = np.frombuffer(raw, dtype=np.uint8)
+    blank = _BLANK[data]
+    begins = ~blank & np.append(True, blank[:-1])[:len(blank)]
+    # First bytes of Thai, Chinese, Japanese, Korean and the like; 0xE2 begins dashes and quotation marks.
+    return np.append(0, np.cumsum(begins | (data >= 0xE0) & (data < 0xEE) & (data != 0xE2)))
 
 
-def words_begun(raw: bytes) -> np.ndarray:
-    """How many words begin before each byte, and before the end."""
-    blank = _BLANK[np.frombuffer(raw, dtype=np.uint8)]
-    return np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])[:len(blank)]))
+def cut_text(text: str | None, window: int, min_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of whole chunks with at least ``min_words`` words, one from each chunk on that has as many.
+
+    Returns the text's bytes, the words begun before each, and for each run where
+    it begins and ends and its digest.
+    """
+    raw = (text or "").encode("utf-8", "replace")
+    begun = words_begun(raw)
+    edge = np.append(0, chunk_ends(np.frombuffer(raw, dtype=np.uint8), window))
+    end = np.searchsorted(begun[edge], begun[edge] + min_words)
+    at = np.flatnonzero(end < len(edge))
+    begin, end = edge[at], edge[end[at]]
+    digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(begin.tolist(), end.tolist())], dtype=np.uint64)
+    return raw, begun, begin, end, digests.view(np.int64)
 
 
-def chunks(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, digest) for every chunk of every text."""
+def chunk_runs(docs: DataFrame, window: int, min_words: int) -> DataFrame:
+    """(doc_id, digest) for every run of chunks of every text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            digests = [cut_text(text, window)[2] for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in digests]), "digest": np.concatenate([np.zeros(0, np.int64), *digests])})
+            for at in range(0, len(batch), _TEXTS):
+                part = batch.iloc[at:at + _TEXTS]
+                digests = [cut_text(text, window, min_words)[-1] for text in part["text"]]
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(x) for x in digests]), "digest": np.concatenate([np.zeros(0, np.int64), *digests])})
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, digest long")
 
 
-def repeated_chunks(cut: DataFrame) -> DataFrame:
-    """The chunks that a document with a smaller id holds too, with that document as ``first``."""
+def repeated_runs(cut: DataFrame) -> DataFrame:
+    """The runs that a document with a smaller id holds too, with that document as ``first``."""
     known = cut.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("digest", "first")
     return cut.join(known, "digest").where("doc_id > first").select("doc_id", "digest", "first")
 
@@ -93,13 +111,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 7, min_words: int = 20
     """Removes passages of at least ``min_words`` words that an earlier document holds.
 
     A passage may keep up to two windows of words at each end, so every one of
-    ``min_words`` and four windows and a few words goes.
+    ``min_words`` and four windows and a few words goes. Passages that touch are
+    removed together; each of their words stands among ``min_words`` in a row
+    that one earlier document holds.
 
     Adds ``passages``: where each one stood (bytes from and to), its words and
-    the earliest document with its first chunk. Null texts stay null; rows
+    the earliest document that holds its beginning. Null texts stay null; rows
     without doc_id stay as they are; rows that share one are not compared.
     """
-    found = repeated_chunks(chunks(docs, window)).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list(F.struct("digest", "first")).alias("__found"))
+    found = repeated_runs(chunk_runs(docs, window, min_words)).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list(F.struct("digest", "first")).alias("__found"))
     passage = "passages array<struct<begin:long,end:long,words:long,first_doc_id:long>>"
 
     @F.pandas_udf(f"text string, {passage}")
@@ -109,18 +129,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 7, min_words: int = 20
             runs: list[list[int]] = []
             if spans is not None and len(spans):
                 held = {x["digest"]: x["first"] for x in spans}
-                raw, edge, digests = cut_text(text, window)
-                begun = words_begun(raw)
-                for begin, end, digest in zip(edge, edge[1:], digests.tolist()):
+                raw, begun, begins, ends, digests = cut_text(text, window, min_words)
+                for begin, end, digest in zip(begins.tolist(), ends.tolist(), digests.tolist()):
                     if digest in held:
-                        words = int(begun[end] - begun[begin])
-                        if runs and runs[-1][1] == begin:
+                        if runs and runs[-1][1] >= begin:
                             runs[-1][1] = end
-                            runs[-1][2] += words
                         else:
-                            runs.append([begin, end, words, held[digest]])
-            runs = [r for r in runs if r[2] >= min_words]
-            if runs:
+                            runs.append([begin, end, 0, held[digest]])
+                for run in runs:
+                    run[2] = int(begun[run[1]] - begun[run[0]])
                 text = b"".join(raw[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(raw)])).decode("utf-8", "replace")
             out.append((text, [dict(zip(("begin", "end", "words", "first_doc_id"), r)) for r in runs]))
         return pd.DataFrame(out, columns=["text", "passages"])
