@@ -16,6 +16,7 @@ their shingles, or all but a few changed, added or missing words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartrank.llm.tokens import Words, mix, pieces
+from chartrank.operators.common import materialize
 from chartrank.sources.tables import read_table
 
 _K1, _B = 1.2, 0.75
 _BLOCK = 16
 #: Texts searched at once.
 _TEXTS = 500
-#: Items indexed at once; a larger benchmark is searched in several passes over the documents.
+#: Items indexed at once; a larger benchmark is searched in several passes over the documents, with the same results.
 _INDEX_BYTES = 4 << 20
 _SHINGLE = 5
 
@@ -72,13 +74,50 @@ def share_held(part: np.ndarray, passage: np.ndarray) -> float:
     return share
 
 
+@dataclass
+class BenchmarkCounts:
+    """How many items a benchmark has, their mean length, and how many items hold each of some (sorted) words."""
+
+    items: int
+    mean_length: float
+    words: np.ndarray
+    n_items: np.ndarray
+
+
+def _words_by_part(items: DataFrame) -> DataFrame:
+    """(part, word, n_items, length): how many items of each part hold a word; a row without word sums up their lengths."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, own in batch.groupby("part"):
+                texts = own["question"].tolist() + own["answer"].tolist()
+                owner, words = words_of(texts)
+                pairs = np.unique(np.stack([(owner % len(own)).astype(np.uint64), words]), axis=1)
+                word, n = np.unique(pairs[1], return_counts=True)
+                yield pd.DataFrame({"part": part, "word": pd.array([*word.view(np.int64), None], dtype="Int64"), "n_items": [*n, len(own)], "length": [*([0] * len(n)), len(words)]})
+
+    counted = items.mapInPandas(count, "part long, word long, n_items long, length long")
+    return materialize(counted.groupBy("part", "word").agg(F.sum("n_items").alias("n_items"), F.sum("length").alias("length")))
+
+
+def _counts_of(part: int, by_part: DataFrame) -> BenchmarkCounts:
+    """The whole benchmark's figures for the words of one part."""
+    own = by_part.where((F.col("part") == part) & F.col("word").isNotNull()).select("word")
+    known = by_part.join(F.broadcast(own), "word", "left_semi").groupBy("word").agg(F.sum("n_items").alias("n")).toPandas()
+    items, length = by_part.where("word is null").agg(F.sum("n_items"), F.sum("length")).first()
+    words = known["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return BenchmarkCounts(items, length / items, words[order], known["n"].to_numpy()[order])
+
+
 class ItemIndex:
     """Inverted index of benchmark items; ``items`` has item_id, question and answer.
 
     With ``one_text``, the parts were split from one text, which may also be held as a whole.
+    ``counts`` has the figures of the whole benchmark of which ``items`` are a part.
     """
 
-    def __init__(self, items: pd.DataFrame, threshold: float, one_text: bool = False):
+    def __init__(self, items: pd.DataFrame, threshold: float, one_text: bool = False, counts: BenchmarkCounts | None = None):
         self.one_text = one_text
         self.threshold = threshold - 1e-9
         parts = zip(*[self._split(items[c].tolist()) for c in ("question", "answer")])
@@ -91,8 +130,11 @@ class ItemIndex:
         pair, tf = np.unique(term.astype(np.int64) * max(1, len(whole)) + item, return_counts=True)
         term, self.item = pair // max(1, len(whole)), pair % max(1, len(whole))
         df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(whole) - df + 0.5) / (df + 0.5))
-        weight = idf[term] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * length[self.item] / max(length.mean(), 1) if len(length) else 1))
+        n, mean = len(whole), max(length.mean(), 1) if len(length) else 1
+        if counts:
+            df, n, mean = counts.n_items[np.searchsorted(counts.words, self.terms)], counts.items, max(counts.mean_length, 1)
+        idf = np.log1p((n - df + 0.5) / (df + 0.5))
+        weight = idf[term] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * length[self.item] / mean))
         self.weight = weight / np.bincount(self.item, weight, minlength=len(whole))[self.item]
         self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.blocks = max(0, len(whole) - 1) // _BLOCK + 1
@@ -189,11 +231,13 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     items = items.select(F.col("item_id").cast("string"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")])
     held = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
     rounds = held // _INDEX_BYTES + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(rounds)))
+    by_part = _words_by_part(items) if rounds > 1 else None
     found = spark.createDataFrame([], "doc_id long, item_id long, overlap double")
     for k in range(rounds):
-        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(rounds)) == k).toPandas()
+        part = items.where(F.col("part") == k).toPandas()
         part["item_id"] = pd.array([None if pd.isna(x) else int(x) for x in part["item_id"]], dtype="Int64")
-        index = ItemIndex(part, threshold, one_text)
+        index = ItemIndex(part, threshold, one_text, _counts_of(k, by_part) if rounds > 1 and len(part) else None)
         if not len(index.terms):
             continue
 
