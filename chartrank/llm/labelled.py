@@ -15,10 +15,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """Up to ``max_rows`` labelled texts, drawn by a hash of the id, as (text, label) in one partition.
 
     Rows without an id or a label are left out. The bound makes it safe to fit
-    a model in one task; it is the only thing that the sample is used for.
+    a model in one task, and to send the labels to where the texts are; only the
+    sample's texts are moved. They come in the order of their ids, so that a
+    model learns the same each time.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .select("doc_id", F.col(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(chosen, "doc_id").select("text", "label").repartition(1)
+    drawn = texts.join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("doc_id", "label", F.xxhash64("text"))
+    return drawn.select("text", "label")
