@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartrank.operators.common import materialize
 from chartrank.session import fresh_dir
 from chartrank.sources.tables import read_table
 
@@ -23,7 +24,14 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase), 256)
 
 
-def deduplicate(docs: DataFrame, index: str, path: str, buckets: int = 64) -> DataFrame:
+def _buckets(spark, index: str, rows: int) -> int:
+    """How many buckets the index has; a new one gets a power of two, with about two million digests in each."""
+    if spark.catalog.tableExists(index):
+        return int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
+    return 8 << max(0, (rows >> 24).bit_length())
+
+
+def deduplicate(docs: DataFrame, index: str, path: str) -> DataFrame:
     """Decides which documents of a delivery stay, and adds their digests to the table ``index``.
 
     Returns, for every row, doc_id, text_sha256, group_size (equal texts in
@@ -39,7 +47,7 @@ def deduplicate(docs: DataFrame, index: str, path: str, buckets: int = 64) -> Da
     new = groups.select("digest", F.col("last.doc_id").alias("keep_id"))
     if spark.catalog.tableExists(index):
         new = new.hint("merge").join(spark.table(index), "digest", "left_anti")
-    new.write.mode("append").option("path", path).bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
+    new.write.mode("append").option("path", path).bucketBy(_buckets(spark, index, rows.count()), "digest").sortBy("digest").saveAsTable(index)
     decided = groups.join(spark.table(index).hint("merge"), "digest")
     return rows.join(decided, "digest").select(
         "doc_id", F.col("digest").alias("text_sha256"), "group_size", "keep_id",
@@ -47,6 +55,16 @@ def deduplicate(docs: DataFrame, index: str, path: str, buckets: int = 64) -> Da
 
 
 def exact_duplicates(spark, data_dir: str) -> DataFrame:
-    """Which document stays for each text, with all documents delivered to a new index."""
-    found = deduplicate(read_table(spark, data_dir, "documents"), f"text_digests_{uuid.uuid4().hex}", fresh_dir(spark, "text-digests"))
-    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    """Which document stays for each text, with all documents delivered to a new index in two parts.
+
+    The half with the larger ids comes first, so that the largest id of a text
+    stays whichever part it is in. Rows without an id come last.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index, path = f"text_digests_{uuid.uuid4().hex}", fresh_dir(spark, "text-digests")
+    middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0]
+    larger = F.coalesce(F.col("doc_id") > (middle or 0), F.lit(False))
+    found = materialize(deduplicate(docs.where(larger), index, path))
+    found = found.unionByName(materialize(deduplicate(docs.where(~larger), index, path)))
+    sizes = found.groupBy("text_sha256").agg(F.count("*").alias("group_size"))
+    return found.drop("group_size").join(sizes, "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
