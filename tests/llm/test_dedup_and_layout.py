@@ -68,6 +68,41 @@ def test_no_repeated_passage_of_over_fifty_words_stays(spark):
     assert all(r.n == (r.doc_id >= len(shared)) for r in found)
 
 
+def test_only_what_one_earlier_document_holds_is_removed(spark):
+    rng = random.Random(12)
+    phrases = [[f"{rng.choice('abcdefg')}{rng.randrange(10**6)}" for _ in range(rng.randrange(5, 45))] for _ in range(60)]
+    texts = [[w for _ in range(12) for w in rng.choice(phrases)] for _ in range(60)]
+    found = chunk_dedup.drop_repeated_passages(spark.createDataFrame([(i, " ".join(x), None, None) for i, x in enumerate(texts)], DOCS)).collect()
+    removed = 0
+    for r in found:
+        earlier = {tuple(x[i:i + 20]) for x in texts[:r.doc_id] for i in range(len(x) - 19)}
+        own = texts[r.doc_id]
+        held = {i + k for i in range(len(own) - 19) if tuple(own[i:i + 20]) in earlier for k in range(20)}
+        raw = " ".join(own).encode()
+        for passage in r.passages:
+            first = len(raw[:passage.begin].split())
+            assert set(range(first, first + passage.words)) <= held and passage.first_doc_id < r.doc_id
+            removed += passage.words
+        assert len(r.text.split()) >= len(own) - sum(p.words for p in r.passages)
+    assert removed > 1000
+
+
+def test_repeated_passages_without_blanks_go(spark):
+    rng = random.Random(13)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    shared = text(120)
+    docs = spark.createDataFrame([(i, text(40) + shared + text(40), None, None) for i in range(2)], DOCS)
+    assert [len(r.passages) for r in chunk_dedup.drop_repeated_passages(docs).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_exact_duplicates_over_two_deliveries(spark, scratch):
+    rows = [(1, "a b"), (2, "A b"), (3, None), (50, ""), (90, "a B"), (99, "c"), (100, "c "), (7, "only")]
+    spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'' lang", "'' source", "0L n_chars").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in digest_index.exact_duplicates(spark, scratch).collect()}
+    assert found == {1: (90, 3, False), 2: (90, 3, False), 90: (90, 3, True), 3: (50, 2, False), 50: (50, 2, True),
+                     99: (99, 1, True), 100: (100, 1, True), 7: (7, 1, True)}
+
+
 def test_digest_index_knows_earlier_deliveries(spark, scratch):
     index = f"digests_{uuid.uuid4().hex}"
     first = spark.createDataFrame([(1, "Ab"), (2, "aB"), (2, "ab"), (3, None), (4, ""), (5, "É")], "doc_id long, text string")

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartrank.llm import decontamination, quality, toxicity, url_filter
 
@@ -92,6 +93,30 @@ def test_url_parts_rules_and_classifier(spark):
     assert found[6][3] == "block" and found[7][3] == "allow" and found[8][:3] == ("a.org", "", None)
 
 
+def test_hosts_kept_out_of_learning_are_judged_right(spark):
+    seeds = url_filter.seed_urls(spark).withColumn("host", url_filter.url_host(F.col("url")))
+    kept_out = F.pmod(F.xxhash64("host"), F.lit(5)) == 0
+    model = url_filter.fit_url_classifier(seeds.where(~kept_out))
+    judged = url_filter.judge_urls(seeds.where(kept_out), model, rules=(("none", "/", "allow"),)).collect()
+    for label in (0.0, 1.0):
+        right = [(r.verdict == "block") == (label == 1) for r in judged if r.label == label]
+        assert len(right) > 50 and np.mean(right) > 0.9
+    empty = url_filter.judge_urls(seeds.limit(0), model)
+    assert empty.count() == 0
+
+
+def test_benchmark_in_parts_finds_the_same(spark, monkeypatch):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abc") for _ in range(rng.randrange(2, 5)))
+    items = [(i, " ".join(word() for _ in range(12)), " ".join(word() for _ in range(3))) for i in range(80)] + [(90, None, None)]
+    docs = [(i, " ".join([word(), *items[i % 80][1].split()[i % 3:], items[i % 80][2], *(word() for _ in range(40))]), None) for i in range(160)]
+    known, texts = spark.createDataFrame(items, "item_id long, question string, answer string"), spark.createDataFrame(docs, DOCS)
+    found = [sorted(map(tuple, decontamination.find_items(texts, known).collect()))]
+    monkeypatch.setattr(decontamination, "_INDEX_BYTES", 1200)
+    found.append(sorted(map(tuple, decontamination.find_items(texts, known).collect())))
+    assert found[0] == found[1] and len(found[0]) >= 100
+
+
 def test_benchmark_items_are_found_whole(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
