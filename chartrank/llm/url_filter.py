@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.sources.tables import read_table
@@ -103,7 +103,7 @@ def fit_url_classifier(labelled: DataFrame, size: int = 1 << 14) -> UrlModel:
     """Learns from a small table of URLs with label 1 (unwanted) or 0; both kinds weigh the same in all."""
     rows = labelled.where("url is not null and label is not null").select(
         "label", url_features(F.col("url"), size).cast("array<string>").alias("grams"))
-    rows = rows.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("label")))
+    rows = rows.join(F.broadcast(rows.groupBy("label").agg((1 / F.count("*")).alias("weight"))), "label")
     counted = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=size, binary=True).fit(rows)
     learner = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.001, maxIter=50)
     learnt = learner.fit(counted.transform(rows))
