@@ -23,7 +23,7 @@ from chartrank.llm.perfect_hash import HashedCounts
 from chartrank.sources.tables import read_table
 
 _BLANKS = " \t\n\x0b\x0c\r"
-#: Lines in a shard (about 10 bytes each), and tasks that serve each shard.
+#: Lines in a shard (about 14 bytes each), and how many copies of a shard serve documents at least.
 _SHARD_LINES = 1 << 20
 _SERVERS = 48
 
@@ -64,7 +64,11 @@ def _owner() -> Column:
 
 
 def probe(docs: DataFrame, shards: DataFrame, bits: int, min_documents: int, min_chars: int) -> DataFrame:
-    """(doc_id, lines): the packed hashes of each document's frequent lines, one row for each shard that holds some."""
+    """(doc_id, lines): the packed hashes of each document's frequent lines, one row for each shard that holds some.
+
+    Each shard is copied as often as it takes for all shuffle tasks to have work.
+    """
+    servers = max(_SERVERS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) >> bits)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,7 +78,7 @@ def probe(docs: DataFrame, shards: DataFrame, bits: int, min_documents: int, min
                 own = own[own > 0]
                 shard = (own >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
                 cut = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(own) else []
-                rows += [(int(shard[a]), xxhash.xxh32_intdigest(str((doc, i))) % _SERVERS, doc, part.tobytes()) for a, part in zip(cut, np.split(own, cut[1:]))]
+                rows += [(int(shard[a]), xxhash.xxh32_intdigest(str((doc, i))) % servers, doc, part.tobytes()) for a, part in zip(cut, np.split(own, cut[1:]))]
             yield pd.DataFrame(rows, columns=["shard", "server", "doc_id", "lines"]).astype({"doc_id": "int64"})
 
     def serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +98,7 @@ def probe(docs: DataFrame, shards: DataFrame, bits: int, min_documents: int, min
             yield pd.DataFrame({"doc_id": np.array(docs_found, dtype=np.int64), "lines": found})
 
     sent = docs.select(_owner(), "text").mapInPandas(send, "shard int, server int, doc_id long, lines binary").withColumn("table", F.lit(None).cast("binary"))
-    tables = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(_SERVERS - 1))).alias("server"), F.lit(0).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("lines"), "table")
+    tables = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(servers - 1))).alias("server"), F.lit(0).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("lines"), "table")
     together = tables.union(sent).repartition("shard", "server").sortWithinPartitions("shard", F.col("table").isNull())
     return together.mapInPandas(serve, "doc_id long, lines binary")
 

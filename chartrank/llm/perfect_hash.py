@@ -21,9 +21,9 @@ def _positions(keys: np.ndarray, level: int, words: int) -> np.ndarray:
 
 @dataclass
 class HashedCounts:
-    """For each key a compact fingerprint and a count, found through a minimal perfect hash.
+    """For each key a fingerprint and a count, found through a minimal perfect hash.
 
-    A key that is not in the table is taken for one that is with odds of one in 2**32.
+    The fingerprint is the key's whole 64-bit hash, so no other key is taken for it.
     """
 
     levels: list[np.ndarray]
@@ -45,9 +45,9 @@ class HashedCounts:
             levels.append(bits)
             before.append(ranks[:-1])
             taken, left = int(ranks[-1]), left[~alone]
-        table = cls(levels, before, np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.uint32))
+        table = cls(levels, before, np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint32))
         slot = table.slots(keys)
-        table.fingerprints[slot] = (keys >> np.uint64(32)).astype(np.uint32)
+        table.fingerprints[slot] = keys
         table.counts[slot] = np.minimum(counts, 2**32 - 1)
         return table
 
@@ -68,7 +68,7 @@ class HashedCounts:
         if not len(self.counts):
             return np.zeros(len(keys), dtype=np.int64)
         slot = self.slots(keys)
-        known = (slot >= 0) & (self.fingerprints[slot] == (keys >> np.uint64(32)).astype(np.uint32))
+        known = (slot >= 0) & (self.fingerprints[slot] == keys)
         return np.where(known, self.counts[slot], 0).astype(np.int64)
 
     def to_bytes(self) -> bytes:

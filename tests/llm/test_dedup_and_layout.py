@@ -30,6 +30,8 @@ def test_perfect_hash_is_minimal_and_exact():
     table = HashedCounts.from_bytes(HashedCounts.build(keys[::2], np.arange(len(keys[::2])) + 1).to_bytes())
     assert sorted(table.slots(keys[::2]).tolist()) == list(range(len(keys[::2])))
     assert table.lookup(keys[::2]).tolist() == list(range(1, len(keys[::2]) + 1)) and not table.lookup(keys[1::2]).any()
+    alike = (keys[:50, None] ^ np.arange(40, dtype=np.uint64)).ravel()  # Keys that share all but their last bits.
+    assert not HashedCounts.build(alike[::2], np.ones(1000)).lookup(alike[1::2]).any()
     assert HashedCounts.build(keys[:0], keys[:0]).lookup(keys[:3]).tolist() == [0, 0, 0]
 
 
