@@ -109,8 +109,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
     The same rows give the same mix. Equal rows are taken alike; texts without
     words cost nothing. No documents give no rows.
     """
-    mixed = with_copies(docs, plan_mix(docs, weights, budget, passes))
-    return mixed.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies")))).select(docs.columns)
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in ("source_size", "target", "copies")}
+    mixed = with_copies(docs.withColumnsRenamed(own), plan_mix(docs, weights, budget, passes))
+    repeated = mixed.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies")))).drop("source_size", "target", "copies")
+    return repeated.withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def source_mix(spark, data_dir: str) -> DataFrame:

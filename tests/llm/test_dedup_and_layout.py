@@ -129,6 +129,9 @@ def test_mix_reaches_targets(spark):
         assert abs(taken[r.source] - r.target) <= 20 and r.target <= 2 * r.source_size
     assert len(mixing.mix_sources(docs).collect()) == sum(r.copies for r in mixed)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({"target": F.lit("own"), "source_size": F.col("doc_id"), "Copies": F.lit(7)})
+    found = mixing.mix_sources(clashing)
+    assert found.columns == clashing.columns and found.where("target = 'own' and source_size = doc_id and Copies = 7").count() == found.count() > 0
 
 
 @pytest.mark.parametrize("part_rows", [1 << 18, 7])
