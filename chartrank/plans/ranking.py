@@ -22,7 +22,7 @@ from chartrank.operators.common import attach_totals, materialize, score_order,
 from chartrank.operators.geo import distances_from, market_points, reference_distances
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.tables import market_chart, read_table
-from chartrank.sources.text import read_chart_files, read_partition, write_partitioned, write_tsv
+from chartrank.sources.text import partition_folder, read_chart_files, read_partition, write_partitioned, write_tsv
 
 DEFAULT_COUNTRY = "cl"
 DEFAULT_COUNTRIES = ("cl", "us", "de", "fr")
@@ -245,7 +245,8 @@ def store_catalog(chart: DataFrame, markets: DataFrame, country: str, path: str,
     spark = chart.sparkSession
     out = country_catalog(chart, markets, country, R.weighted(weights))
     # The market's folder is replaced as a whole, so that an empty catalog replaces an older one too.
-    out.select("artist", "song", "ranking").write.mode("overwrite").parquet(f"{path}/ref_country={country}")
+    out.select("artist", "song", "ranking").write.mode("overwrite").parquet(
+        f"{path}/{partition_folder('ref_country', country)}")
     return read_catalog(spark, path, country)
 
 

@@ -70,6 +70,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def partition_folder(column: str, value: str) -> str:
+    """The folder in which Spark looks for a partition: some characters are written as % and their code."""
+    coded = "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
+    return f"{column}={coded}"
+
+
 def store_sorted(df: DataFrame, path: str, key: str, *then: str) -> None:
     """Writes ``df`` as Parquet in the order of ``key``, so that a look-up skips all row groups but the key's own."""
     df.repartitionByRange(key, *then).sortWithinPartitions(key, *then).write.mode("overwrite").parquet(path)

@@ -170,3 +170,13 @@ def test_clean_lines_report(spark, sf001, scratch):
     report = spark.read.json(path + "_report").first()
     assert report.n_changed == cleaned.filter("changed").count()
     assert spark.read.text(path).count() == cleaned.count()
+
+
+def test_catalogs_of_oddly_named_markets_read_back(spark, scratch):
+    from chartrank.plans.ranking import store_catalog
+    from chartrank.sources.tables import SCHEMAS
+    from small_tables import chart_row, day
+    for name in ("a%3Ab", "x/y:z=1", "[é]"):
+        chart = spark.createDataFrame([chart_row(name, day(1, 1), "Made Up", "Song")], SCHEMAS["chart_rows"])
+        markets = spark.createDataFrame([(name, "AA", "Aa", "country", 0.0, 0.0)], SCHEMAS["markets"])
+        assert [(r.ref_country, r.song) for r in store_catalog(chart, markets, name, f"{scratch}/catalog").collect()] == [(name, "Song")]
