@@ -38,7 +38,8 @@ def _band_keys(hashes: pd.Series) -> pd.Series:
 def similar_sets(members: DataFrame, least: float) -> DataFrame:
     """(a, b, n_common, similarity) of the sets that share at least ``least`` of all their members; a < b.
 
-    ``members`` is (id, member), repeats allowed. Equal sets count as one while
+    ``members`` is (id, member), repeats allowed; a member is a number or a text,
+    since Spark compares arrays of structs pair by pair. Equal sets count as one while
     candidates are sought, so that many of them cost no more than their pairs in
     the result. Candidates agree on a group of smallest hashes (MinHash); their
     similarity is then worked out exactly.

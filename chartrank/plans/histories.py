@@ -20,7 +20,8 @@ def similar_chart_histories(spark: SparkSession, data_dir: str, least: float = 0
     either. It is exact; about one pair in 200 of those at ``least`` may be missed.
     """
     song = F.struct("artist", F.col("track_name").alias("song"))
-    found = similar_sets(_named(spark, data_dir).select(song.alias("id"), F.struct("region", "date").alias("member")), least)
+    market_day = F.concat_ws(" ", "date", "region")
+    found = similar_sets(_named(spark, data_dir).select(song.alias("id"), market_day.alias("member")), least)
     return found.select(F.col("a.artist").alias("artist_a"), F.col("a.song").alias("song_a"),
                         F.col("b.artist").alias("artist_b"), F.col("b.song").alias("song_b"), "n_common", "similarity")
 
