@@ -41,9 +41,9 @@ def chart_totals(chart: DataFrame, keys: Sequence[str] = tuple(SONG)) -> DataFra
                  F.count("streams").alias("str_n")))
 
 
-def song_totals(song_region: DataFrame) -> DataFrame:
-    """Rolls an aggregate of ``chart_totals`` up to songs with mean position and mean streams."""
-    agg = song_region.groupBy(*SONG).agg(
+def song_totals(song_region: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Rolls an aggregate of ``chart_totals`` up to songs (of each ``per``) with mean position and mean streams."""
+    agg = song_region.groupBy(*per, *SONG).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("pos_sum").alias("pos_sum"),
         F.sum("pos_n").alias("pos_n"),

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Puts the columns of a one-row aggregate on every row (a scalar subquery)."""
-    return df.crossJoin(F.broadcast(totals))
+def attach_totals(df: DataFrame, totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Puts the columns of a one-row aggregate on every row (a scalar subquery), or of one row for each ``per``."""
+    return df.join(F.broadcast(totals), list(per)) if per else df.crossJoin(F.broadcast(totals))
 
 
 def score_order(score: str = "ranking", ties: Sequence[str] = ("artist", "song")) -> list[Column]:

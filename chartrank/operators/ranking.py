@@ -21,6 +21,9 @@ market-distance matrix (market pairs only, never chart rows), since songs
 that charted in the same markets are equally far from every market.
 Normalising sums are one-row (or one-row-per-market) aggregates attached by
 broadcast, so no step funnels rows into one task.
+
+Several charts can be ranked side by side, each on its own: ``per`` names the
+columns that tell them apart, and every sum and set is then formed within them.
 """
 
 from __future__ import annotations
@@ -87,11 +90,11 @@ def country_blend(signals: DataFrame, ref_country: str,
                     combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking")))
 
 
-def popularity_signals(song_region: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
-    """(artist, track_name, mean_position, mean_streams, P, S, pos_total, str_total) for every song."""
-    songs = song_totals(song_region)
-    totals = songs.agg(F.sum("mean_position").alias("pos_total"), F.sum("mean_streams").alias("str_total"))
-    return (attach_totals(songs, totals)
+def popularity_signals(song_region: DataFrame, chart_size: int = CHART_SIZE, per: Sequence[str] = ()) -> DataFrame:
+    """(per..., artist, track_name, mean_position, mean_streams, P, S, pos_total, str_total) for every song."""
+    songs = song_totals(song_region, per)
+    totals = songs.groupBy(*per).agg(F.sum("mean_position").alias("pos_total"), F.sum("mean_streams").alias("str_total"))
+    return (attach_totals(songs, totals, per)
             .withColumn("P", position_score(F.col("mean_position"), F.col("pos_total"), chart_size))
             .withColumn("S", share_of_total(F.col("mean_streams"), F.col("str_total"))))
 
@@ -110,17 +113,17 @@ def normalized_position_signal(song_region: DataFrame, chart_size: int = CHART_S
 
 
 
-def song_region_sets(song_region: DataFrame) -> DataFrame:
-    """(artist, track_name, regions): each song with the sorted set of regions where it charted.
+def song_region_sets(song_region: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """(per..., artist, track_name, regions): each song with the sorted set of regions where it charted.
 
     A set holds at most one entry per market, so it is bounded by the markets table.
     """
-    return song_region.groupBy(*SONG).agg(F.array_sort(F.collect_set("region")).alias("regions"))
+    return song_region.groupBy(*per, *SONG).agg(F.array_sort(F.collect_set("region")).alias("regions"))
 
 
-def set_distance_signal(song_sets: DataFrame, ref_km: DataFrame,
-                        decay: Callable[[Column], Column] = exp_decay) -> DataFrame:
-    """(regions, ref_country, dist, D) for every distinct region set and reference market.
+def set_distance_signal(song_sets: DataFrame, ref_km: DataFrame, decay: Callable[[Column], Column] = exp_decay,
+                        per: Sequence[str] = ()) -> DataFrame:
+    """(per..., regions, ref_country, dist, D) for every distinct region set and reference market.
 
     Songs that charted in the same markets are equally far from every reference
     market, so distances are worked out once per distinct set (most songs chart
@@ -128,32 +131,33 @@ def set_distance_signal(song_sets: DataFrame, ref_km: DataFrame,
     sum of ``exp(-d / 2000)`` over songs is the sum over sets weighted by how
     many songs share each set.
     """
-    sets = song_sets.groupBy("regions").agg(F.count(F.lit(1)).alias("n_songs"))
-    per_set = (sets.select("regions", "n_songs", F.explode("regions").alias("region"))
+    sets = song_sets.groupBy(*per, "regions").agg(F.count(F.lit(1)).alias("n_songs"))
+    per_set = (sets.select(*per, "regions", "n_songs", F.explode("regions").alias("region"))
                .join(ref_km, "region")
-               .groupBy("regions", "ref_country")
+               .groupBy(*per, "regions", "ref_country")
                .agg(F.min("km").alias("dist"), F.max("n_songs").alias("n_songs"))
                .withColumn("e", decay(F.col("dist"))))
-    totals = per_set.groupBy("ref_country").agg(F.sum(F.col("e") * F.col("n_songs")).alias("e_total"))
+    totals = per_set.groupBy(*per, "ref_country").agg(F.sum(F.col("e") * F.col("n_songs")).alias("e_total"))
     # One row per reference market: bounded by the markets table.
-    return (per_set.join(F.broadcast(totals), "ref_country")
-            .select("regions", "ref_country", "dist", share_of_total(F.col("e"), F.col("e_total")).alias("D")))
+    return (per_set.join(F.broadcast(totals), [*per, "ref_country"])
+            .select(*per, "regions", "ref_country", "dist", share_of_total(F.col("e"), F.col("e_total")).alias("D")))
 
 
 def multi_market_blend(signals: DataFrame, song_sets: DataFrame, set_signal: DataFrame,
-                       combine: Callable[..., Column] | None = None, songs: DataFrame | None = None) -> DataFrame:
-    """(ref_country, artist, song, ranking) for every song with artist and title and every market with a D.
+                       combine: Callable[..., Column] | None = None, songs: DataFrame | None = None,
+                       per: Sequence[str] = ()) -> DataFrame:
+    """(per..., ref_country, artist, song, ranking) for every song with artist and title and every market with a D.
 
     ``songs`` (artist, song), when given, limits the output rows to those songs
     (for example the candidates of a search) without changing any denominator.
     """
     combine = combine or weighted(TOTAL_WEIGHTS)
-    per_song = signals.select(*SONG, "P", "S").join(song_sets, SONG)
+    per_song = signals.select(*per, *SONG, "P", "S").join(song_sets, [*per, *SONG])
     if songs is not None:
         per_song = per_song.join(songs.select("artist", F.col("song").alias("track_name")).distinct(), SONG,
                                  "left_semi")
-    return (per_song.join(set_signal, "regions")
-            .select("ref_country", "artist", F.col("track_name").alias("song"),
+    return (per_song.join(set_signal, [*per, "regions"])
+            .select(*per, "ref_country", "artist", F.col("track_name").alias("song"),
                     combine(F.col("P"), F.col("S"), F.col("D")).alias("ranking")))
 
 

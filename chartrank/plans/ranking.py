@@ -52,16 +52,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def catalog_from_song_region(song_region: DataFrame, ref_km: DataFrame, combine=None, decay=R.exp_decay,
-                             songs: DataFrame | None = None) -> DataFrame:
-    """(ref_country, artist, song, ranking) from the (song, region) aggregate of a chart.
+                             songs: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
+    """(per..., ref_country, artist, song, ranking) from the (song, region) aggregate of a chart.
 
     ``ref_km`` is (ref_country, region, km); ``songs`` optionally limits the rows.
+    ``per`` names columns of ``song_region`` that tell several charts apart; each is ranked on its own.
     """
-    signals = R.popularity_signals(song_region)
-    sets = R.song_region_sets(song_region)
-    return R.multi_market_blend(signals, sets, R.set_distance_signal(sets, ref_km, decay), combine, songs)
-
-
+    signals = R.popularity_signals(song_region, per=per)
+    sets = R.song_region_sets(song_region, per)
+    return R.multi_market_blend(signals, sets, R.set_distance_signal(sets, ref_km, decay, per), combine, songs, per)
 
 
 def country_signals(chart: DataFrame, km: DataFrame, **kw) -> DataFrame:
