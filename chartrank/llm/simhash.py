@@ -8,7 +8,9 @@ and a pair is dropped as soon as it exceeds the budget.
 To spread the join over a cluster, the 64 bits are cut into two blocks more
 than the budget. Two linked fingerprints then agree in at least two blocks, so
 for each choice of two blocks there is a trie with these bits on top, whose
-subtrees below them are joined independently. Equal fingerprints are one leaf,
+subtrees below them are joined independently. A subtree with too many
+fingerprints for one task, such as the variants of one template, is divided in
+the same way again by its remaining bits. Equal fingerprints are one leaf,
 so copies cost nothing, however many there are. Within a subtree the budget
 rises step by step, and pairs of nodes that already belong together are
 skipped, so a dense group of variants is linked without comparing all its pairs.
@@ -17,6 +19,7 @@ skipped, so a dense group of variants is linked without comparing all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -25,12 +28,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartrank.operators.common import materialize
 from chartrank.operators.components import components
 from chartrank.sources.tables import read_table
 
 #: Node pairs, keys and shingles worked on at once.
 _AT_ONCE = 1 << 20
 
+#: Fingerprints that one subtree may hold before it is divided.
+SUBTREE_SIZE = 1 << 17
+
 
 def fingerprint(text: str | None, shingle_words: int, seed: int = 42) -> int:
     """64-bit SimHash of a text's lower-cased word shingles; 0 for a text without words.
@@ -62,17 +69,29 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 4, to: str = "fingerp
     return docs.withColumn(to, of("text"))
 
 
-def block_orders(max_bits: int) -> list[list[tuple[int, int]]]:
-    """For each choice of two blocks, all blocks as (shift, width) with the chosen ones first."""
-    edges = np.linspace(0, 64, max_bits + 3).astype(int)
-    blocks = [(int(a), int(b - a)) for a, b in zip(edges[:-1], edges[1:])]
-    return [[blocks[i], blocks[j]] + [x for k, x in enumerate(blocks) if k not in (i, j)] for i, j in combinations(range(len(blocks)), 2)]
-
+def deeper_tops(top: int, max_bits: int) -> list[int]:
+    """Masks of the bits on top of the tries that a trie with the bits ``top`` on top is divided into.
 
-def _arranged(prints: np.ndarray, blocks: list[tuple[int, int]]) -> np.ndarray:
-    out = np.zeros(len(prints), dtype=np.uint64)
-    for shift, width in blocks:
-        out = (out << np.uint64(width)) | ((prints >> np.uint64(shift)) & np.uint64((1 << width) - 1))
+    The other bits are cut into two blocks more than ``max_bits``; each choice of two
+    blocks joins the top. Too few bits to fill the blocks are not divided further.
+    """
+    free = [bit for bit in range(64) if not top >> bit & 1]
+    if len(free) < 2 * (max_bits + 2):
+        return []
+    blocks = [sum(1 << int(bit) for bit in block) for block in np.array_split(free, max_bits + 2)]
+    return [top | x | y for x, y in combinations(blocks, 2)]
+
+
+def _arranged(prints: np.ndarray, top: int) -> np.ndarray:
+    """The fingerprints with the bits of the mask ``top`` moved to the top, the others below."""
+    out, bits = np.zeros(len(prints), dtype=np.uint64), sorted(range(64), key=lambda bit: not top >> bit & 1)
+    at = 0
+    while at < 64:
+        width = next((w for w in range(1, 64 - at) if bits[at + w] != bits[at] + w), 64 - at)
+        if width == 64:
+            return prints
+        run = (prints >> np.uint64(bits[at])) & np.uint64((1 << width) - 1)
+        out, at = (out << np.uint64(width)) | run, at + width
     return out
 
 
@@ -132,50 +151,63 @@ def join_subtrees(keys: np.ndarray, top: int, max_bits: int) -> np.ndarray:
     return root
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_bits: int = 4, subtree_size: int = SUBTREE_SIZE) -> DataFrame:
     """Links (a, b) that join every two of the distinct fingerprints within ``max_bits`` differing bits.
 
     Each subtree returns at most one link for each of its fingerprints; pairs
-    that these links already join are not repeated.
+    that these links already join are not repeated. Subtrees with more than
+    ``subtree_size`` fingerprints are divided until they have fewer, or so few bits
+    are left that they can't have many.
     """
-    orders = block_orders(max_bits)
-
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = batch["fingerprint"].to_numpy().view(np.uint64)
-            for k, blocks in enumerate(orders):
-                top = blocks[0][1] + blocks[1][1]
-                tree = (_arranged(own, blocks) >> np.uint64(64 - top)).astype(np.int64) + (k << 40)
-                yield pd.DataFrame({"subtree": tree, "fingerprint": batch["fingerprint"]})
+            for top, rows in batch.groupby("top"):
+                for mask in deeper_tops(int(top) % 2**64, max_bits):
+                    mask = np.array([mask], np.uint64).view(np.int64)[0]
+                    yield pd.DataFrame({"top": mask, "path": rows["fingerprint"] & mask, "fingerprint": rows["fingerprint"]})
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for trees, own in _whole_subtrees(batches):
-            for k in np.unique(trees >> 40):
-                prints = own[trees >> 40 == k].view(np.uint64)
-                keys = _arranged(prints, orders[k])
+        for subtrees in _whole_subtrees(batches):
+            for top, rows in subtrees.groupby("top"):
+                top, own = int(top) % 2**64, np.unique(rows["fingerprint"].to_numpy())
+                keys = _arranged(own.view(np.uint64), top)
                 order = np.argsort(keys)
-                root = join_subtrees(keys[order], orders[k][0][1] + orders[k][1][1], max_bits)
+                root = join_subtrees(keys[order], top.bit_count(), max_bits)
                 moved = np.flatnonzero(root != np.arange(len(root)))
                 if len(moved):
-                    prints = prints[order].view(np.int64)
-                    yield pd.DataFrame({"a": prints[moved], "b": prints[root[moved]]})
-
-    placed = prints.select("fingerprint").mapInPandas(spread, "subtree long, fingerprint long")
-    return placed.repartition("subtree").sortWithinPartitions("subtree").mapInPandas(join, "a long, b long")
-
-
-def _whole_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Arrays of about _AT_ONCE rows that end where a subtree ends."""
-    trees, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
+                    yield pd.DataFrame({"a": own[order[moved]], "b": own[order[root[moved]]]})
+
+    subtree, links = ["top", "path"], []
+    whole = materialize(prints.select(F.lit(0).cast("long").alias("top"), "fingerprint"))
+    while True:
+        placed = whole.mapInPandas(spread, "top long, path long, fingerprint long")
+        large = None
+        if whole.count() > subtree_size:
+            divisible = F.bit_count("top") <= 64 - 2 * (max_bits + 2)
+            counts = placed.where(divisible).groupBy(*subtree).agg(F.count("*").alias("n"))
+            large = materialize(counts.where(F.col("n") > subtree_size).select(*subtree))
+            large = None if large.isEmpty() else large
+        small = placed if large is None else placed.join(large, subtree, "left_anti")
+        links.append(small.repartition(*subtree).sortWithinPartitions(*subtree).mapInPandas(join, "a long, b long"))
+        if large is None:
+            return reduce(DataFrame.union, links)
+        whole = materialize(placed.join(large, subtree, "left_semi").select("top", "fingerprint"))
+
+
+def _whole_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames of about _AT_ONCE rows that end where a subtree ends."""
+    held, n = [], 0
     for batch in batches:
-        trees = np.append(trees, batch["subtree"].to_numpy())
-        prints = np.append(prints, batch["fingerprint"].to_numpy())
-        cut = int(np.searchsorted(trees, trees[-1])) if len(trees) >= _AT_ONCE else 0
-        if cut:
-            yield trees[:cut], prints[:cut]
-            trees, prints = trees[cut:], prints[cut:]
-    if len(trees):
-        yield trees, prints
+        held, n = [*held, batch], n + len(batch)
+        if n >= _AT_ONCE:
+            rows = pd.concat(held, ignore_index=True)
+            before = np.flatnonzero((rows["top"] != rows["top"].iat[-1]) | (rows["path"] != rows["path"].iat[-1]))
+            cut = before[-1] + 1 if len(before) else 0
+            if cut:
+                yield rows[:cut]
+            held, n = [rows[cut:]], len(rows) - cut
+    if n:
+        yield pd.concat(held, ignore_index=True)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

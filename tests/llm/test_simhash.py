@@ -40,6 +40,29 @@ def test_trie_join_finds_the_links_of_all_pairs():
     assert dict(enumerate(found.tolist())) == expected
 
 
+def test_large_subtrees_are_divided(spark, monkeypatch):
+    """Many variants of one template, with few enough bits changed to share subtrees and enough to be different groups."""
+    rng = random.Random(8)
+    template = rng.getrandbits(64)
+    change = lambda p, most: p ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(most + 1)))
+    centres = [change(template, 10) for _ in range(60)]
+    prints = np.array(sorted({change(c, 3) for c in centres for _ in range(4)} | {0, 2**64 - 1}), np.uint64).view(np.int64).tolist()
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    levels, written = [], simhash.materialize
+    monkeypatch.setattr(simhash, "materialize", lambda df: levels.append(df.columns) or written(df))
+    links = simhash.link_fingerprints(table, 4, subtree_size=15).collect()
+    assert levels.count(["top", "fingerprint"]) > 1
+    assert all(((a ^ b) % 2**64).bit_count() for a, b in links)
+    root = {p: p for p in prints}
+    for a, b in links:
+        old, new = root[a], root[b]
+        root = {p: new if r == old else r for p, r in root.items()}
+    groups = lambda of: {frozenset(p for p in of if of[p] == r) for r in set(of.values())}
+    expected = brute_components(dict(enumerate(prints)), 4)
+    assert groups(root) == groups({prints[i]: r for i, r in expected.items()})
+    assert 1 < len(groups(root)) < len(prints)
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choice("abcdefghij") * 3 for _ in range(rng.randrange(60))) for _ in range(25)]
