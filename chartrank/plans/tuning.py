@@ -98,7 +98,7 @@ def fit_blend_weights(chart: DataFrame, markets: DataFrame, judged: DataFrame, s
     refs = market_points(markets).select("region").join(
         judged.select(F.col("ref_country").alias("region")).distinct(), "region", "left_semi")
     sets = R.song_region_sets(sr)
-    dist = (sets.join(R.set_distance_signal(sets, reference_distances(refs, markets)), "regions")
+    dist = (R.distance_signal(sets, sets, reference_distances(refs, markets))
             .select("ref_country", "artist", F.col("track_name").alias("song"), "D"))
     index = song_index(chart)
     j = judged.withColumn("q_key", S.query_key("query")).filter(F.col("q_key").isNotNull())

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chartrank.operators import ranking as R
 from chartrank.operators import search as S
 
 SONG = ("artist", "song")
@@ -38,3 +39,11 @@ def test_best_hits_equal_full_scoring(spark, songs, boosts):
     for expected, found, key in cases:
         rows = [{tuple(r)[:-1]: r.score for r in df.select(*key, "rank", *SONG, "score").collect()} for df in (expected, found)]
         assert rows[0] and rows[1] == pytest.approx(rows[0], rel=1e-12)
+
+
+def test_market_distances_keep_one_row_per_song_and_market(spark):
+    rows = spark.createDataFrame([("a", ["cl", "xx"]), ("b", ["de", "cl"]), ("c", ["xx"])], "song string, regions array<string>")
+    km = spark.createDataFrame([("cl", "cl", 0.0), ("cl", "de", 9.0), ("de", "cl", 9.0), ("de", "de", 0.0)],
+                               "ref_country string, region string, km double")
+    found = {(r.song, r.ref_country): r.dist for r in R.market_distances(rows, km).collect()}
+    assert found == {("a", "cl"): 0.0, ("a", "de"): 9.0, ("b", "cl"): 0.0, ("b", "de"): 0.0}
