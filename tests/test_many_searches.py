@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from chartrank.operators import ranking as R
 from chartrank.operators import search as S
+from chartrank.operators.common import top_k_per_group
+from chartrank.plans.ranking import best_of_markets, catalog_from_song_region, catalog_order
 
 SONG = ("artist", "song")
 
@@ -47,3 +49,19 @@ def test_market_distances_keep_one_row_per_song_and_market(spark):
                                "ref_country string, region string, km double")
     found = {(r.song, r.ref_country): r.dist for r in R.market_distances(rows, km).collect()}
     assert found == {("a", "cl"): 0.0, ("a", "de"): 9.0, ("b", "cl"): 0.0, ("b", "de"): 0.0}
+
+
+@pytest.mark.parametrize("weights", [(0.1, 0.2, 0.7), (0.5, -0.4, 0.1)])
+def test_best_of_markets_are_the_first_rows_of_the_catalogs(spark, songs, weights):
+    pick, places = random.Random(7), {"cl": 0.0, "de": 900.0, "fr": 1500.0, "jp": 9000.0}
+    totals = spark.createDataFrame([(year, a, s, r, 1, float(pick.randint(1, 200)), 1, pick.randint(1, 999), 1)
+                                    for year in ("old", "new") for a, s in songs for r in pick.sample([*places, "xx"], 2)],
+                                   "year string, artist string, track_name string, region string, n_rows long, "
+                                   "pos_sum double, pos_n long, str_sum long, str_n long")
+    km = spark.createDataFrame([(a, b, abs(x - y)) for a, x in places.items() for b, y in places.items()],
+                               "ref_country string, region string, km double")
+    full = top_k_per_group(catalog_from_song_region(totals, km, R.weighted(weights), per=["year"]),
+                           ["year", "ref_country"], catalog_order(), 4)
+    rows = [{(r.year, r.ref_country, r["rank"], r.artist, r.song) for r in df.collect()}
+            for df in (full, best_of_markets(totals, km, 4, weights, ["year"]))]
+    assert len(rows[0]) == 32 and rows[0] == rows[1]
