@@ -15,7 +15,7 @@ from chartrank.functions.scalars import parse_decimal
 from chartrank.operators.chart import song_region_totals
 from chartrank.operators.common import materialize, top_k_per_group
 from chartrank.operators.geo import charted_regions, pair_distances, reference_distances
-from chartrank.plans.ranking import catalog_from_song_region, catalog_order, charted_markets
+from chartrank.plans.ranking import best_of_markets, charted_markets
 from chartrank.session import fresh_dir, job_dir
 from chartrank.sources.tables import market_chart, read_table
 
@@ -75,9 +75,7 @@ def country_top_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     markets = read_table(spark, data_dir, "markets")
     sr = materialize(song_region_totals(chart))
     refs = charted_markets(sr, markets)
-    catalogs = catalog_from_song_region(sr, reference_distances(refs, markets))
-    tops = materialize(top_k_per_group(catalogs, ["ref_country"], catalog_order(), k)
-                       .select("ref_country", "artist", "song"))
+    tops = materialize(best_of_markets(sr, reference_distances(refs, markets), k).select("ref_country", "artist", "song"))
     a = tops.select(F.col("ref_country").alias("market_a"), "artist", "song")
     b = tops.select(F.col("ref_country").alias("market_b"), "artist", "song")
     # Each market contributes at most k songs, so this join emits at most k × markets² rows.
