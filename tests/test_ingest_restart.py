@@ -71,6 +71,11 @@ def test_only_delivered_days_are_read(spark, scratch, data):
     assert re.search(r"PartitionFilters: \[[^\]]*date", rows._jdf.queryExecution().toString())
 
 
+def test_a_table_made_for_the_run_is_written_once(spark, data, monkeypatch):
+    monkeypatch.setattr(day_table, "_put_days", lambda *_: pytest.fail("the chart was copied before the merge"))
+    assert titles(ingest.ingest_chart_files(spark, data)) == EXPECTED
+
+
 def write_files(folder: str) -> str:
     os.makedirs(folder)
     with open(f"{folder}/a.csv", "w", encoding="utf-8", newline="") as fh:
