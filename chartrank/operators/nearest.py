@@ -2,52 +2,51 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from chartrank.functions.scalars import haversine_km
+from chartrank.functions.scalars import EARTH_RADIUS_KM
 
-#: Side of a grid cell in degrees.
-CELL = 5
-
-
-def _cell(lat: Column, lon: Column) -> list[Column]:
-    """Row and column of the grid cell that holds a point; the upper edges belong to the last cells."""
-    return [F.least(F.floor((lat + 90) / CELL), F.lit(180 // CELL - 1)).cast("int").alias("row"),
-            F.least(F.floor((lon + 180) / CELL), F.lit(360 // CELL - 1)).cast("int").alias("column")]
-
-
-def cell_candidates(points: DataFrame) -> DataFrame:
-    """(row, column, candidates): for each grid cell, every point that is the nearest from somewhere in it.
-
-    No place in a cell is farther from the cell's middle than half its diagonal
-    at the equator. A point farther from the middle than the nearest one by more
-    than twice that can't be the nearest from any place there. ``points`` is
-    (region, lat, lon).
-    """
-    spark = points.sparkSession
-    cells = spark.range(180 // CELL * (360 // CELL)).select(
-        F.floor(F.col("id") / (360 // CELL)).cast("int").alias("row"), (F.col("id") % (360 // CELL)).cast("int").alias("column"))
-    listed = points.agg(F.collect_list(F.struct("region", "lat", "lon")).alias("points"))
-    middle = [(F.col(c) + 0.5) * CELL - edge for c, edge in (("row", 90), ("column", 180))]
-    away = F.transform("points", lambda p: F.struct(haversine_km(*middle, p["lat"], p["lon"]).alias("km"), p.alias("point")))
-    reach = 2 * math.hypot(CELL, CELL) / 2 * 111.2 + 1
-    near = F.filter("away", lambda p: p["km"] <= F.array_min("away")["km"] + reach)
-    return (cells.crossJoin(F.broadcast(listed)).withColumn("away", away)
-            .select("row", "column", F.transform(near, lambda p: p["point"]).alias("candidates")))
+#: Places that a task compares with all points at a time.
+PLACES_AT_ONCE = 256
+#: More than the rounding error of a product of two directions.
+SLACK = 1e-12
 
 
 def nearest_point(places: DataFrame, points: DataFrame) -> DataFrame:
     """Adds region and km of the nearest point to places with lat and lon; ties go to the smallest region.
 
-    The candidates of all cells form a table of bounded size, so places are
-    neither shuffled nor compared with every point. Without points, or without
+    ``points`` is (region, lat, lon), a short table that every task gets, so places
+    are not shuffled. The products of directions from the globe's centre find the points
+    that are nearest but for rounding, mostly one; their distances then decide. Without points, or without
     coordinates, a place has no row.
     """
-    placed = places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("*", *_cell(F.col("lat"), F.col("lon")))
-    with_candidates = placed.join(F.broadcast(cell_candidates(points)), ["row", "column"]).filter(F.size("candidates") > 0)
-    best = F.array_min(F.transform("candidates", lambda p: F.struct(
-        haversine_km(F.col("lat"), F.col("lon"), p["lat"], p["lon"]).alias("km"), p["region"].alias("region"))))
-    return with_candidates.withColumn("best", best).select(*places.columns, F.col("best.region").alias("region"), F.col("best.km").alias("km"))
+    rows = points.select("region", "lat", "lon").toPandas().sort_values("region")
+    shared = places.sparkSession.sparkContext.broadcast((rows["region"].tolist(), *np.radians(rows[["lat", "lon"]].to_numpy(float).T)))
+
+    def directions(lat: np.ndarray, lon: np.ndarray) -> list[np.ndarray]:
+        return [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regions, lats, lons = shared.value
+        ends = directions(lats, lons)
+        for batch in (b.slice(at, PLACES_AT_ONCE) for b in batches for at in range(0, b.num_rows, PLACES_AT_ONCE) if regions):
+            lat, lon = (np.radians(batch.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False)) for c in ("lat", "lon"))
+            product = sum(np.multiply.outer(own, end) for own, end in zip(directions(lat, lon), ends))
+            place, point = np.nonzero(product >= product.max(axis=1, keepdims=True) - SLACK)
+            half = (np.sin((lats[point] - lat[place]) / 2) ** 2
+                    + np.cos(lat[place]) * np.cos(lats[point]) * np.sin((lons[point] - lon[place]) / 2) ** 2)
+            km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1, np.sqrt(half)))
+            order = np.lexsort((point, km, place))
+            place, first = np.unique(place[order], return_index=True)
+            best = order[first]
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(place)).columns, pa.array([regions[i] for i in point[best]], pa.string()),
+                                              pa.array(km[best])], [*batch.schema.names, "region", "km"])
+
+    placed = places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return placed.mapInArrow(near, T.StructType([*placed.schema.fields, T.StructField("region", T.StringType()), T.StructField("km", T.DoubleType())]))
