@@ -28,6 +28,7 @@ from chartrank.operators import search as S
 from chartrank.operators.chart import song_region_totals
 from chartrank.operators.common import materialize
 from chartrank.operators.geo import market_points, reference_distances
+from chartrank.operators.standings import share_in_market, song_standings
 from chartrank.plans.search import song_index
 from chartrank.sources.tables import market_chart, read_table
 
@@ -97,16 +98,17 @@ def fit_blend_weights(chart: DataFrame, markets: DataFrame, judged: DataFrame, s
     signals = R.popularity_signals(sr).select(F.col("artist"), F.col("track_name").alias("song"), "P", "S")
     refs = market_points(markets).select("region").join(
         judged.select(F.col("ref_country").alias("region")).distinct(), "region", "left_semi")
-    sets = R.song_region_sets(sr)
-    dist = (R.distance_signal(sets, sets, reference_distances(refs, markets))
-            .select("ref_country", "artist", F.col("track_name").alias("song"), "D"))
+    standings = song_standings(sr, reference_distances(refs, markets), weights=(0.0, 0.0, 1.0))
     index = song_index(chart)
     j = judged.withColumn("q_key", S.query_key("query")).filter(F.col("q_key").isNotNull())
     weights = j.groupBy(*GROUP_KEYS).agg(F.count_distinct("search_id").alias("n_searches"))
     pool = j.groupBy(*GROUP_KEYS, "artist", "song").agg(F.avg("gain").alias("gain"))
-    rel = S.match_scores(index, pool.select("q_key").distinct())
-    rows = (pool.join(rel, ["q_key", "artist", "song"], "left")
-            .join(signals, ["artist", "song"]).join(dist, ["ref_country", "artist", "song"])
+    # Only judged songs are scored and ranked, each for the searches and markets for which it was judged.
+    judged_terms = S.query_terms(pool).join(pool.select("q_key", "artist", "song").distinct(), "q_key")
+    rel = S.relevance(index, S.score_parts(index, judged_terms))
+    placed = pool.join(standings.songs.select("artist", "song", "places"), ["artist", "song"])
+    rows = (share_in_market(placed, standings.shares).withColumnRenamed("share", "D")
+            .join(rel, ["q_key", "artist", "song"], "left").join(signals, ["artist", "song"])
             .select(*GROUP_KEYS, "artist", "song", "gain", F.coalesce("score", F.lit(0.0)).alias("relevance"),
                     "P", "S", "D"))
     grid = weight_grid(step)
