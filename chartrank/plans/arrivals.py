@@ -4,56 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.functions.scalars import exp_decay
+from chartrank.operators.arrivals import arrival_weights, best_candidates, song_travels
 from chartrank.operators.chart import SONG
-from chartrank.operators.common import materialize, top_k_per_group
+from chartrank.operators.common import materialize
 from chartrank.operators.geo import market_points, reference_distances
 from chartrank.session import fresh_dir
 from chartrank.sources.tables import market_chart, read_table
 
 log = logging.getLogger(__name__)
 
-#: What is known of a song and a market it has not reached: markets reached, their nearness, days since it last
-#: charted, chart rows, and the share of its artist's songs that reached the market.
-FEATURES = ["reach", "nearness", "idle", "presence", "artist_share"]
-
-
-def arrival_candidates(charted: DataFrame, km: DataFrame, asof: Column) -> DataFrame:
-    """(ref_country, artist, track_name, n_markets, features...): songs that charted elsewhere, but not in the market.
-
-    ``charted`` is (artist, track_name, region, n_rows, last_date), one row for each song and market.
-    Songs that charted in the same markets are equally near to every other one,
-    so nearness is worked out for each distinct set of markets.
-    """
-    songs = charted.groupBy(*SONG).agg(F.array_sort(F.collect_set("region")).alias("regions"),
-                                       F.sum("n_rows").alias("n_rows"), F.max("last_date").alias("last_date"))
-    sets = songs.select("regions").distinct()
-    near = (sets.select("regions", F.explode("regions").alias("region")).join(km, "region")
-            .groupBy("regions", "ref_country").agg(F.log1p(F.sum(exp_decay(F.col("km")))).alias("nearness"))
-            .filter(~F.array_contains("regions", F.col("ref_country"))))
-    there = charted.groupBy("artist", F.col("region").alias("ref_country")).agg(F.count(F.lit(1)).alias("n_there"))
-    catalog = songs.groupBy("artist").agg(F.count(F.lit(1)).alias("n_songs"))
-    shares = there.join(catalog, "artist").select("artist", "ref_country", (F.col("n_there") / F.col("n_songs")).alias("share"))
-    return songs.join(near, "regions").join(shares, ["artist", "ref_country"], "left").select(
-        "ref_country", *SONG, F.size("regions").alias("n_markets"), F.log(F.size("regions")).alias("reach"), "nearness",
-        F.log1p(F.datediff(asof, "last_date")).alias("idle"), F.log("n_rows").alias("presence"),
-        F.coalesce("share", F.lit(0.0)).alias("artist_share"))
-
-
-def arrival_score(candidates: DataFrame) -> Column:
-    """A score from a logistic regression on ``candidates`` with ``arrived``; songs in more markets first if it can't learn."""
-    if candidates.select("arrived").distinct().count() < 2:
-        return F.col("reach")
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        candidates.withColumn("label", F.col("arrived").cast("double")))
-    weights = LogisticRegression(maxIter=50).fit(rows.select("features", "label")).coefficients
-    return sum((F.lit(float(w)) * F.col(name) for w, name in zip(weights, FEATURES)), F.lit(0.0))
-
 
 def predict_market_arrivals(spark: SparkSession, data_dir: str, days: int = 90, k: int = 10,
                             report_dir: str | None = None) -> DataFrame:
@@ -71,22 +35,22 @@ def predict_market_arrivals(spark: SparkSession, data_dir: str, days: int = 90,
     period = F.when(F.col("date") <= before, 0).when(F.col("date") <= cutoff, 1).otherwise(2)
     seen = materialize(chart.groupBy("region", *SONG, period.alias("period")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("date").alias("last_date")))
-    km = reference_distances(seen.select("region"), markets)
-    named = seen.filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull())
-
-    def candidates(upto: int, asof: Column) -> DataFrame:
-        charted = named.filter(F.col("period") <= upto).groupBy(*SONG, "region").agg(
-            F.sum("n_rows").alias("n_rows"), F.max("last_date").alias("last_date"))
-        came = named.filter(F.col("period") == upto + 1).select(F.col("region").alias("ref_country"), *SONG, F.lit(True).alias("came"))
-        found = arrival_candidates(charted, km, asof).join(came, ["ref_country", *SONG], "left")
-        return materialize(found.withColumn("arrived", F.coalesce("came", F.lit(False))).drop("came"))
-
-    score = arrival_score(candidates(0, before))
-    now = candidates(1, cutoff)
-    best = lambda by: top_k_per_group(now.withColumn("score", by), ["ref_country"], [F.col("score").desc(), *SONG], k)
-    predicted = materialize(best(score).select("ref_country", "rank", "artist", F.col("track_name").alias("song"), "arrived"))
-    report = predicted.agg(F.count_if("arrived").alias("n_arrived")).crossJoin(
-        best(F.col("n_markets")).agg(F.count_if("arrived").alias("n_arrived_of_widest_spread")))
+    # A number for each charted market, and how near these are to each other: bounded by the markets table.
+    regions = sorted(r.region for r in seen.select("region").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(regions)), "place int, region string")
+    km = reference_distances(numbers, markets).join(F.broadcast(numbers), "region").join(
+        F.broadcast(numbers.select(F.col("place").alias("to"), F.col("region").alias("ref_country"))), "ref_country")
+    pairs = km.select("place", "to", exp_decay(F.col("km")).alias("near")).toArrow()
+    matrix = np.zeros((len(regions), len(regions)))
+    matrix[pairs["place"].to_numpy(), pairs["to"].to_numpy()] = pairs["near"].to_numpy()
+    near = spark.sparkContext.broadcast(matrix)
+    named = seen.filter(F.col("artist").isNotNull() & F.col("track_name").isNotNull()).join(F.broadcast(numbers), "region")
+    weights = arrival_weights(song_travels(named, 0, before), near)
+    best = materialize(best_candidates(song_travels(named, 1, cutoff), near, weights, k))
+    predicted = best.filter("by = 'score'").join(F.broadcast(numbers), "place").select(
+        F.col("region").alias("ref_country"), "rank", "artist", F.col("track_name").alias("song"), "arrived")
+    report = best.agg(F.count_if(F.expr("by = 'score' AND arrived")).alias("n_arrived"),
+                      F.count_if(F.expr("by = 'reach' AND arrived")).alias("n_arrived_of_widest_spread"))
     path = report_dir or fresh_dir(spark, "arrivals_report")
     report.write.mode("overwrite").json(path)
     log.info("arrivals: %s", spark.read.json(path).first())

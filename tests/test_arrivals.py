@@ -37,3 +37,19 @@ def test_few_rows_and_none(spark, scratch):
     assert {tuple(r) for r in predict_market_arrivals(spark, folder).collect()} == {
         ("de", 1, "a", "x", True), ("cl", 1, "a", "y", False)}
     assert predict_market_arrivals(spark, write_tables(spark, os.path.join(scratch, "e"), chart_rows=[])).collect() == []
+
+
+def test_no_table_has_a_row_for_each_song_and_market(spark, scratch):
+    names = [f"m{i:02d}" for i in range(20)]
+    markets = [(name, name.upper(), name, "country", float(i), float(i)) for i, name in enumerate(names)]
+    rows = [chart_row(names[(i + late) % 20], day(1 + 4 * late, 1), f"a{i % 7}", f"t{i}") for i in range(1000) for late in (0, 1)]
+    folder = write_tables(spark, os.path.join(scratch, "t"), markets=markets, chart_rows=rows)
+    work = os.path.join(scratch, "work")
+    spark.conf.set("spark.chartrank.workDir", work)
+    try:
+        assert predict_market_arrivals(spark, folder).count() == 200
+    finally:
+        spark.conf.unset("spark.chartrank.workDir")
+    stored = [spark.read.parquet(os.path.join(work, "runs", name)).count()
+              for name in os.listdir(os.path.join(work, "runs")) if name.startswith("materialized")]
+    assert max(stored) <= len(rows)
