@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,19 +35,20 @@ def _band_keys(hashes: pd.Series) -> pd.Series:
     return pd.Series(keys)
 
 
-def similar_sets(members: DataFrame, least: float) -> DataFrame:
+def similar_sets(members: DataFrame, least: float, named: Callable[[Column], Column] = lambda member: member) -> DataFrame:
     """(a, b, n_common, similarity) of the sets that share at least ``least`` of all their members; a < b.
 
     ``members`` is (id, member), repeats allowed; a member is a number or a text,
-    since Spark compares arrays of structs pair by pair. Equal sets count as one while
+    since Spark compares arrays of structs pair by pair. Numbers take much less room in the
+    shuffles; ``named`` turns one into what is hashed, if the numbers themselves may change. Equal sets count as one while
     candidates are sought, so that many of them cost no more than their pairs in
     the result. Candidates agree on a group of smallest hashes (MinHash); their
     similarity is then worked out exactly.
     """
     sets = members.groupBy("id").agg(F.array_sort(F.collect_set("member")).alias("all"))
-    sets = materialize(sets.withColumn("kind", F.sha2(F.to_json("all"), 256)))
+    sets = materialize(sets.withColumn("kind", F.unhex(F.sha2(F.to_json("all"), 256))))
     kinds = materialize(sets.groupBy("kind").agg(F.first("all").alias("all"), F.count(F.lit(1)).alias("n_sets")))
-    hashed = kinds.select("kind", F.transform("all", lambda m: F.xxhash64(m)).alias("hashes"))
+    hashed = kinds.select("kind", F.transform("all", lambda m: F.xxhash64(named(m))).alias("hashes"))
     banded = materialize(hashed.select("kind", F.posexplode(_band_keys("hashes")).alias("band", "key")))
     met = banded.alias("a").join(banded.alias("b"), ["band", "key"]).filter("a.kind < b.kind").select(
         F.col("a.kind").alias("kind_a"), F.col("b.kind").alias("kind_b")).distinct()
