refresh_search_index: read the songs of each day once per update

Symptom: Every update of the stored index read the songs noted for all days twice and shuffled them, and wrote the new notes twice.
Evidence: With 4.0 million chart rows and three deliveries, a refresh read 44.0 million rows and shuffled 1,270 MB; the step that compares old and new songs read 3.3 to 5.2 million rows per delivery.
Fix: The one marker row that each noted day has now tells which version is the latest, as a list no longer than the calendar; new notes are written straight into the index, and the touched days are listed once per delivery.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1496 -> 1369 s, shuffle 10.32 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 5.62 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6159 -> 5181 s, shuffle 87.68 -> 51.61 GB, spill 0.00 -> 0.00 GB, read 48.47 -> 42.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 390 -> 390 MB; with hot keys, at 1 GB of input CPU 1319 -> 1288 s, shuffle 10.52 -> 8.23 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 5.65 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -60,6 +60,12 @@ class LiveIndex:
             found = found.unionByName(more)
         return found
 
+    def _store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Writes a table of the next version, which counts once it is committed, and returns it read back."""
+        path = f"{self._path}/{self._versions()[1] + 1}/{table}"
+        rows.write.mode("overwrite").parquet(path)
+        return self._spark.read.schema(TABLES[table]).parquet(path)
+
     def _commit(self, tables: dict[str, DataFrame], merged: bool = False) -> None:
         first, last = self._versions()
         for name, rows in tables.items():
@@ -68,10 +74,14 @@ class LiveIndex:
             .coalesce(1).write.mode("append").parquet(f"{self._path}/versions")
 
     def _noted_days(self) -> DataFrame:
-        """(date, artist, song) as last noted for each day; a day without songs has one row without artist."""
+        """(date, artist, song) as last noted for each day; every noted day also has one row without artist.
+
+        These rows alone tell which version noted a day last. That list is as long
+        as the calendar, so the songs of all days are read once and not shuffled.
+        """
         days = self._read("days")
-        latest = days.groupBy("date").agg(F.max("version").alias("version"))
-        return days.join(latest, ["date", "version"], "left_semi")
+        latest = days.filter("artist IS NULL").groupBy("date").agg(F.max("version").alias("version"))
+        return days.join(F.broadcast(latest), ["date", "version"], "left_semi")
 
     def update(self, songs: DataFrame, dates: Sequence) -> None:
         """Takes over the days ``dates``, whose charts hold ``songs`` (date, artist, song); other days stay as they are."""
@@ -79,7 +89,7 @@ class LiveIndex:
             return
         touched = self._spark.createDataFrame([(d,) for d in dates], "date date")
         now = songs.join(F.broadcast(touched), "date", "left_semi").select("date", *SONG).distinct()
-        now = materialize(now.unionByName(touched.select("date", *[F.lit(None).cast("string").alias(c) for c in SONG])))
+        now = self._store("days", now.unionByName(touched.select("date", *[F.lit(None).cast("string").alias(c) for c in SONG])))
         before = self._noted_days().join(F.broadcast(touched), "date", "left_semi").select("date", *SONG)
         moved = (now.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
                  .filter("artist IS NOT NULL").groupBy(*SONG).agg(F.sum("n").alias("n_days")).filter("n_days <> 0"))
@@ -91,7 +101,7 @@ class LiveIndex:
         postings = materialize(S.tokenize_fields(changed.filter("sign <> 0"), SONG, SONG).join(changed.select(*SONG, "sign"), [*SONG]))
         fields = postings.select(*SONG, "field", "dl", "sign").distinct()
         self._commit({
-            "days": now, "songs": changed.select(*SONG, "n_days"),
+            "songs": changed.select(*SONG, "n_days"),
             "postings": postings.filter("sign > 0").drop("sign"), "removed": changed.filter("sign < 0").select(*SONG),
             "terms": postings.groupBy("field", "term").agg(F.sum("sign").alias("n_docs")).filter("n_docs <> 0"),
             "lengths": fields.groupBy("field").agg(F.sum("sign").alias("n_docs"), F.sum(F.col("sign") * F.col("dl")).alias("n_tokens")),

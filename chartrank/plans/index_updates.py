@@ -10,7 +10,7 @@ from chartrank.operators.live_index import LiveIndex
 from chartrank.plans.ingest import merge_into_chart_table
 from chartrank.session import fresh_dir
 from chartrank.sources.day_table import distinct_days, open_table, read_days
-from chartrank.sources.tables import CHART_SCHEMA, drop_global, read_table, table_path
+from chartrank.sources.tables import drop_global, read_table, table_path
 
 
 def charted_songs(chart: DataFrame) -> DataFrame:
@@ -25,9 +25,8 @@ def deliver(spark: SparkSession, chart_dir: str, index: LiveIndex, lines: DataFr
     Delivering the same lines again after a stop completes both.
     """
     work = fresh_dir(spark, "delivery")
-    bad = merge_into_chart_table(spark, chart_dir, lines, work)
+    bad, days = merge_into_chart_table(spark, chart_dir, lines, work)
     bad.write.parquet(f"{work}/quarantine")
-    days = distinct_days(spark.read.schema(CHART_SCHEMA).parquet(f"{work}/winners"))
     index.update(charted_songs(read_days(spark, chart_dir, days)), days)
 
 

@@ -7,6 +7,7 @@ produces the same tables (outputs are replaced, never appended to blindly).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,21 +78,22 @@ def delivered_rows(spark: SparkSession, lines: DataFrame, work: str) -> tuple[Da
     return spark.read.schema(CHART_SCHEMA).parquet(f"{work}/winners"), bad
 
 
-def merge_into_chart_table(spark: SparkSession, chart_dir: str, lines: DataFrame, work: str) -> DataFrame:
+def merge_into_chart_table(spark: SparkSession, chart_dir: str, lines: DataFrame,
+                           work: str) -> tuple[DataFrame, list[dt.date]]:
     """Merges delivered lines into the chart table at ``chart_dir`` (partitioned by date).
 
     Lines are parsed once and kept under ``work``. Only the days that a delivery
     touches are read and rewritten: the winning files' rows and the untouched
     markets of those days are stored under ``work`` first, then swapped in.
     Rerunning with the same lines rewrites the same days with the same rows.
-    Returns the quarantined lines.
+    Returns the quarantined lines and the touched days.
     """
     winners, bad = delivered_rows(spark, lines, work)
     days = distinct_days(winners)
     if days:
         C.merge_deliveries(read_days(spark, chart_dir, days), winners).write.parquet(f"{work}/merged")
         replace_days(spark, chart_dir, f"{work}/merged")
-    return bad
+    return bad, days
 
 
 def ingest_chart_files(spark: SparkSession, data_dir: str, chart_dir: str | None = None,
@@ -115,7 +117,7 @@ def ingest_chart_files(spark: SparkSession, data_dir: str, chart_dir: str | None
     else:
         chart_dir = chart_dir.rstrip("/")
         open_table(spark, chart_dir, table_path(data_dir, "chart_rows"))
-        bad = merge_into_chart_table(spark, chart_dir, lines, work)
+        bad, _ = merge_into_chart_table(spark, chart_dir, lines, work)
     bad.write.mode("overwrite").parquet(quarantine_dir or f"{work}/quarantine")
     return read_days(spark, chart_dir)
 

@@ -99,6 +99,25 @@ def test_live_index_follows_adds_removals_and_merges(spark, scratch):
         assert {tuple(r) for r in live.docs.collect()} == songs
 
 
+def test_live_index_finds_the_last_notes_without_moving_songs(spark, scratch):
+    index, first, second = LiveIndex(spark, f"{scratch}/index"), dt.date(2021, 1, 1), dt.date(2021, 1, 2)
+    update = lambda rows, dates: index.update(spark.createDataFrame(rows, "date date, artist string, song string"), dates)
+    update([(first, "A", "x"), (first, "A", "x"), (second, "B", "y"), (None, "C", "z")], [first, second, None])
+    update([(first, "A", "v")], [first])
+    update([], [second])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # As if the table of days were large.
+    try:
+        noted = index._noted_days().select("date", "artist", "song", "version")
+        plan = noted._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in noted.collect()} == {(first, "A", "v", 2), (first, None, None, 2), (second, None, None, 3)}
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan and "IsNull(artist)" in plan
+    assert [tuple(r) for r in index.read().docs.collect()] == [("A", "v")]
+
+
 def test_refreshed_index_equals_a_new_one(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     refreshed = index_updates.refresh_search_index(spark, data_dir, f"{scratch}/index", f"{scratch}/chart", batches=2)
