@@ -11,6 +11,9 @@ from chartrank.functions import scalars as X
 from chartrank.operators import cleaning as C
 from chartrank.plans.ingest import page_distance
 from chartrank.sources.catalog import load_catalog
+from chartrank.sources.tables import CHART_SCHEMA
+from compare import assert_same_rows
+from small_tables import chart_row, day
 
 T = dt.datetime(2021, 1, 2)
 
@@ -70,7 +73,6 @@ def test_csv_parsing_and_quarantine(spark):
 
 
 def test_merge_keeps_latest_file_per_market_day(spark):
-    from chartrank.sources.tables import CHART_SCHEMA
     d = dt.date(2021, 1, 1)
     chart = spark.createDataFrame([
         (1.0, "old", "a", 1, "u", d, "cl", T), (1.0, "keep", "a", 1, "u", d, "ar", T),
@@ -125,3 +127,14 @@ def test_catalog_loader(spark):
     failing, _ = load_catalog(df)
     with pytest.raises(Exception):
         failing.collect()
+
+
+def test_a_short_delivery_does_not_shuffle_the_chart(spark):
+    rows = [chart_row("cl", day(1, 1), "a", "old"), chart_row("cl", day(1, 2), "a", "kept"), chart_row("de", day(1, 1), "a", "kept"),
+            chart_row("de", day(1, 1), "a", "kept"), chart_row(None, day(1, 1), "a", "kept"), chart_row("cl", None, None, None)]
+    new = [chart_row("cl", day(1, 1), "b", "new")] * 2 + [chart_row("us", day(1, 3), "b", "new")]
+    chart, winners = (spark.createDataFrame(r, CHART_SCHEMA) for r in (rows, new))
+    merged = C.merge_deliveries(chart, winners)
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows([tuple(r) for r in merged.collect()], rows[1:] + new)
+    assert_same_rows([tuple(r) for r in C.merge_deliveries(chart, winners.limit(0)).collect()], rows)
